@@ -1,0 +1,150 @@
+"""The quote store and its candle tables, kept current batch by batch.
+
+Quotes are stored with the ``received_at`` and ``msg_id`` that made them
+current, split by week, together with one week-split candle table per width.
+A batch of feed rows (a refresh batch or a streaming micro-batch) is merged by
+rewriting only the weeks it touches:
+
+1. rows with no time or an unlisted symbol are set aside with a reason;
+2. the stored quotes of the touched weeks and the batch are reduced to the
+   current row per (symbol, time), whatever the lateness of the batch rows;
+3. for every width, the buckets the batch touches are recomputed from those
+   quotes and the other stored candles of those weeks are kept;
+4. the new weeks are written with a dynamic partition overwrite.
+
+Each step is a pure function of the stored weeks and the batch, so replaying a
+batch after a failure gives the same store.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from candlestack.functions.columns import week_of
+from candlestack.functions.frames import broadcast_if_small
+from candlestack.operators.candles import (
+    CANDLE_COLUMNS,
+    ROLLUP_CHAIN,
+    ohlc,
+    refresh_candles,
+    rollup,
+    touched_buckets,
+)
+from candlestack.operators.quotes import QUOTE_COLUMNS, current_rows
+from candlestack.schemas import CANDLE, QUOTE_FEED
+from candlestack.sources.store import materialize, overwrite_weeks, read_week_split, write_week_split
+
+STORED_QUOTE_COLUMNS = (*QUOTE_COLUMNS, "received_at", "msg_id")
+
+
+def quarantine_reason(tickers: DataFrame) -> tuple[DataFrame, F.Column]:
+    """The listed symbols (size-checked broadcast) and the reason column for a
+    feed row joined to them: null time or unknown symbol, null if accepted."""
+    listed = broadcast_if_small(
+        tickers.where(F.col("symbol").isNotNull()).select("symbol").distinct()
+    ).withColumn("_listed", F.lit(True))
+    reason = (
+        F.when(F.col("time").isNull(), F.lit("null_time"))
+        .when(F.col("_listed").isNull(), F.lit("unknown_symbol"))
+    )
+    return listed, reason
+
+
+def split_feed(batch: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted feed rows and rejected ones (with ``reason``)."""
+    listed, reason = quarantine_reason(tickers)
+    tagged = batch.join(listed, "symbol", "left").withColumn("reason", reason).drop("_listed")
+    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
+    rejected = tagged.where(F.col("reason").isNotNull())
+    return accepted, rejected
+
+
+class QuoteStore:
+    """Week-split quote and candle tables under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str, widths: Sequence[str] = ("1h",)):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.widths = tuple(widths)
+
+    @property
+    def quote_path(self) -> str:
+        return f"{self.root}/quote"
+
+    def candle_path(self, width: str) -> str:
+        return f"{self.root}/candles_{width}"
+
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine/quote"
+
+    def quotes(self) -> DataFrame:
+        fields = [QUOTE_FEED[name] for name in STORED_QUOTE_COLUMNS]
+        return read_week_split(self.spark, self.quote_path, T.StructType(fields))
+
+    def candles(self, width: str) -> DataFrame:
+        return read_week_split(self.spark, self.candle_path(width), CANDLE)
+
+    def initialize(self, feed_rows: DataFrame, tickers: DataFrame) -> None:
+        """Create the store from a first set of feed rows."""
+        accepted, rejected = split_feed(feed_rows, tickers)
+        current = materialize(
+            self.spark, current_rows(accepted).select(*STORED_QUOTE_COLUMNS), "quote-init"
+        )
+        write_week_split(current, self.quote_path, "time")
+        rejected.write.mode("append").parquet(self.quarantine_path)
+        for width, candles in self._candles_from(current).items():
+            write_week_split(candles, self.candle_path(width), "candle")
+
+    def _candles_from(self, quotes: DataFrame) -> dict[str, DataFrame]:
+        """Candles of every kept width; widths are rolled up from the finer ones
+        when the finer width is computed anyway."""
+        out: dict[str, DataFrame] = {}
+        for width, finer in ROLLUP_CHAIN:
+            if width not in self.widths:
+                continue
+            if finer is not None and finer in out:
+                out[width] = rollup(out[finer], width)
+            else:
+                out[width] = ohlc(quotes, width)
+        return out
+
+    def touched_weeks(self, rows: DataFrame) -> list:
+        """The distinct weeks a batch falls into (bounded by the calendar)."""
+        return [r.week for r in rows.select(week_of("time").alias("week")).distinct().collect()]
+
+    def merge(self, batch: DataFrame, tickers: DataFrame) -> int:
+        """Merge a batch of feed rows; returns the number of weeks rewritten."""
+        accepted, rejected = split_feed(batch, tickers)
+        rejected.write.mode("append").parquet(self.quarantine_path)
+        batch_current = materialize(
+            self.spark, current_rows(accepted).select(*STORED_QUOTE_COLUMNS), "quote-batch"
+        )
+        weeks = self.touched_weeks(batch_current)
+        if not weeks:
+            return 0
+        in_weeks = F.col("week").isin(weeks)
+        stored = self.quotes().where(in_weeks).select(*STORED_QUOTE_COLUMNS)
+        merged = materialize(
+            self.spark,
+            current_rows(stored.unionByName(batch_current)).select(*STORED_QUOTE_COLUMNS),
+            "quote-merged",
+        )
+        for width in self.widths:
+            kept = self.candles(width).where(in_weeks).select(*CANDLE_COLUMNS)
+            touched = touched_buckets(batch_current, width)
+            fresh = materialize(
+                self.spark, refresh_candles(kept, merged, touched, width), f"candles-{width}"
+            )
+            overwrite_weeks(fresh, self.candle_path(width), "candle")
+        overwrite_weeks(merged, self.quote_path, "time")
+        return len(weeks)
+
+
+def ensure_widths(widths: Iterable[str]) -> tuple[str, ...]:
+    order = [w for w, _ in ROLLUP_CHAIN]
+    return tuple(w for w in order if w in set(widths))
