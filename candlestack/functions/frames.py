@@ -33,3 +33,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The single first row per key in ``order``."""
     return top_per_group(df, keys, order, n=1)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], start: int = 0, partitions: int | None = None) -> DataFrame:
+    """Number all rows ``start + 1, start + 2, ...`` in ``order`` without
+    gathering them into one task.
+
+    The rows are range-partitioned on the order and sorted within each
+    partition, so ``monotonically_increasing_id`` grows with the order; its
+    upper bits name the partition. The result is written once (so the
+    partitioning cannot change on recomputation), per-partition counts give
+    each partition's offset (one small row per partition), and a row's number
+    is its partition's offset plus its position inside the partition."""
+    from candlestack.sources.store import materialize
+
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    fixed = materialize(spark, ranged, "numbered")
+    part = F.shiftright(F.col("_mid"), 33)
+    counts = fixed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
+    return (
+        fixed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn("_number", F.col("_offset") + local + F.lit(start + 1))
+        .drop("_mid", "_part", "_offset")
+    )
