@@ -66,8 +66,14 @@ def refresh_candles(
     every other stored candle is kept as it is. A touched bucket that no longer
     holds a quote disappears."""
     keys = touched.select("symbol", "candle")
+    kept = stored.select(*CANDLE_COLUMNS).join(keys, ["symbol", "candle"], "left_anti")
+    return kept.unionByName(recompute_buckets(quotes, keys, width))
+
+
+def recompute_buckets(quotes: DataFrame, touched: DataFrame, width: str) -> DataFrame:
+    """Candles of the ``touched`` (symbol, candle) buckets, from ``quotes``."""
+    keys = touched.select("symbol", "candle")
     bucket_quotes = quotes.withColumn("candle", bucket_start("time", width)).join(
         keys, ["symbol", "candle"], "left_semi"
     ).drop("candle")
-    kept = stored.select(*CANDLE_COLUMNS).join(keys, ["symbol", "candle"], "left_anti")
-    return kept.unionByName(ohlc(bucket_quotes, width))
+    return ohlc(bucket_quotes, width)

@@ -30,7 +30,7 @@ from candlestack.operators.candles import (
     CANDLE_COLUMNS,
     ROLLUP_CHAIN,
     ohlc,
-    refresh_candles,
+    recompute_buckets,
     rollup,
     touched_buckets,
 )
@@ -89,6 +89,16 @@ class QuoteStore:
     def candles(self, width: str) -> DataFrame:
         return read_week_split(self.spark, self.candle_path(width), CANDLE)
 
+    def update_log_path(self, width: str) -> str:
+        return f"{self.root}/candle_updates_{width}"
+
+    def create_empty(self) -> None:
+        """Create the quote and candle tables with no rows."""
+        fields = [QUOTE_FEED[name] for name in STORED_QUOTE_COLUMNS]
+        write_week_split(self.spark.createDataFrame([], T.StructType(fields)), self.quote_path, "time")
+        for width in self.widths:
+            write_week_split(self.spark.createDataFrame([], CANDLE), self.candle_path(width), "candle")
+
     def initialize(self, feed_rows: DataFrame, tickers: DataFrame) -> None:
         """Create the store from a first set of feed rows."""
         accepted, rejected = split_feed(feed_rows, tickers)
@@ -117,8 +127,12 @@ class QuoteStore:
         """The distinct weeks a batch falls into (bounded by the calendar)."""
         return [r.week for r in rows.select(week_of("time").alias("week")).distinct().collect()]
 
-    def merge(self, batch: DataFrame, tickers: DataFrame) -> int:
-        """Merge a batch of feed rows; returns the number of weeks rewritten."""
+    def merge(self, batch: DataFrame, tickers: DataFrame, batch_id: int | None = None) -> int:
+        """Merge a batch of feed rows; returns the number of weeks rewritten.
+
+        With ``batch_id`` the recomputed candles are also appended to a per-width
+        update log (``candle_updates_<width>/batch_id=N``): the upserts, keyed by
+        (symbol, candle), that downstream readers apply."""
         accepted, rejected = split_feed(batch, tickers)
         rejected.write.mode("append").parquet(self.quarantine_path)
         batch_current = materialize(
@@ -135,12 +149,18 @@ class QuoteStore:
             "quote-merged",
         )
         for width in self.widths:
-            kept = self.candles(width).where(in_weeks).select(*CANDLE_COLUMNS)
             touched = touched_buckets(batch_current, width)
-            fresh = materialize(
-                self.spark, refresh_candles(kept, merged, touched, width), f"candles-{width}"
+            updates = materialize(self.spark, recompute_buckets(merged, touched, width), f"updates-{width}")
+            kept = (
+                self.candles(width)
+                .where(in_weeks)
+                .select(*CANDLE_COLUMNS)
+                .join(touched, ["symbol", "candle"], "left_anti")
             )
+            fresh = materialize(self.spark, kept.unionByName(updates), f"candles-{width}")
             overwrite_weeks(fresh, self.candle_path(width), "candle")
+            if batch_id is not None:
+                updates.write.mode("overwrite").parquet(f"{self.update_log_path(width)}/batch_id={batch_id}")
         overwrite_weeks(merged, self.quote_path, "time")
         return len(weeks)
 
