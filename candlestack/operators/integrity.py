@@ -53,7 +53,7 @@ def check_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(broken.select(F.lit(table).alias("table_name"), "rule", "row_key"))
     if "backtests" in tables and "algorithms" in tables:
         parts.append(best_key_violations(tables["backtests"], tables["algorithms"]))
-    return _union(parts).distinct()
+    return _union(parts, tables, "table_name STRING, rule STRING, row_key STRING").distinct()
 
 
 def best_key_violations(backtests: DataFrame, algorithms: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
                     "n_rows",
                 )
             )
-    return _union(parts)
+    return _union(parts, tables, "table_name STRING, rule STRING, row_key STRING, n_rows BIGINT")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -118,7 +118,7 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col(fk.column).cast("string").alias("ref_value"),
             )
         )
-    return _union(parts).distinct()
+    return _union(parts, tables, "table_name STRING, rule STRING, row_key STRING, ref_value STRING").distinct()
 
 
 def integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -192,7 +192,10 @@ def assign_ids(rows: DataFrame, last_id: int, order: list[Column], id_col: str =
     return named.unionByName(filled.select(*rows.columns))
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def _union(parts: list[DataFrame], tables: Mapping[str, DataFrame], schema: str) -> DataFrame:
+    if not parts:
+        spark = next(iter(tables.values())).sparkSession
+        return spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

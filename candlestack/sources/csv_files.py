@@ -1,8 +1,10 @@
 """Vendor and bootstrap CSV files.
 
 Quote, symbol and user files are headerless and bound by position. An
-unquoted empty field is NULL while a quoted ``""`` is an empty string, so the
-readers set ``nullValue`` to the empty field and ``emptyValue`` to ``""``.
+unquoted empty field is NULL while a quoted ``""`` is an empty string. The CSV
+parser hands back ``nullValue`` for an unquoted empty field and ``emptyValue``
+for a quoted one, so ``nullValue`` is set to a character that never occurs in
+the files: the unquoted field still reads as NULL, and ``""`` stays text.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import types as T
 from candlestack.functions.columns import symbol_from_source_file
 from candlestack.schemas import QUOTE, RAW_BAR_FILE, TICKERS
 
+# Stands for an unquoted empty field; the NUL character never occurs in text files.
+NULL_SENTINEL = "\u0000"
+
 # Timestamps are written and read with microseconds and no zone.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -34,7 +39,7 @@ def _reader(spark: SparkSession, schema: T.StructType, header: bool, mode: str):
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", mode)
-        .option("nullValue", "")
+        .option("nullValue", NULL_SENTINEL)
         .option("emptyValue", "")
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("enforceSchema", True)

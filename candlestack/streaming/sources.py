@@ -19,8 +19,9 @@ def stream_glob(path: str) -> str:
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files under ``path`` in arrival order."""
-    reader = spark.readStream.schema(schema)
+    """Stream the Parquet files under ``path`` (sub-folders included) in
+    arrival order."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(path))
