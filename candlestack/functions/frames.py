@@ -66,3 +66,20 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int = 0, partitio
         .withColumn("_number", F.col("_offset") + local + F.lit(start + 1))
         .drop("_mid", "_part", "_offset")
     )
+
+
+def empty_frame(spark, schema) -> DataFrame:
+    """An empty DataFrame of ``schema`` built from JVM expressions only."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def literal_rows(spark, rows: Sequence[Sequence[object]], schema) -> DataFrame:
+    """A small DataFrame of literal rows built from JVM expressions only (no
+    Python worker round trip), for manifests and reports of a few rows."""
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    if not structs:
+        return empty_frame(spark, schema)
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -103,7 +103,9 @@ class SiteState:
     @classmethod
     def from_snapshot(cls, backtests: DataFrame, algorithms: DataFrame) -> "SiteState":
         spark = backtests.sparkSession
-        empty = spark.createDataFrame([], "algo BIGINT, del_seq BIGINT")
+        empty = spark.range(0).select(
+            F.lit(None).cast("long").alias("algo"), F.lit(None).cast("long").alias("del_seq")
+        )
         return cls(
             snapshot_log(backtests, BACKTEST_COLUMNS),
             snapshot_log(algorithms, ALGORITHM_COLUMNS),

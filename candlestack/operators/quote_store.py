@@ -9,7 +9,10 @@ rewriting only the weeks it touches:
 2. the stored quotes of the touched weeks and the batch are reduced to the
    current row per (symbol, time), whatever the lateness of the batch rows;
 3. for every width, the buckets the batch touches are recomputed from those
-   quotes and the other stored candles of those weeks are kept;
+   quotes; the other stored candles of those weeks are either kept as stored
+   (``rebuild_weeks=False``) or recomputed from the same quotes, which holds
+   every quote of those weeks since no bucket crosses a week, and saves
+   reading back the candle table that is being replaced;
 4. the new weeks are written with a dynamic partition overwrite.
 
 Each step is a pure function of the stored weeks and the batch, so replaying a
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlestack.functions.columns import week_of
-from candlestack.functions.frames import broadcast_if_small
+from candlestack.functions.frames import broadcast_if_small, empty_frame
 from candlestack.operators.candles import (
     CANDLE_COLUMNS,
     ROLLUP_CHAIN,
@@ -66,10 +69,17 @@ def split_feed(batch: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFra
 class QuoteStore:
     """Week-split quote and candle tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, widths: Sequence[str] = ("1h",)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        widths: Sequence[str] = ("1h",),
+        rebuild_weeks: bool = True,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.widths = tuple(widths)
+        self.rebuild_weeks = rebuild_weeks
 
     @property
     def quote_path(self) -> str:
@@ -95,9 +105,9 @@ class QuoteStore:
     def create_empty(self) -> None:
         """Create the quote and candle tables with no rows."""
         fields = [QUOTE_FEED[name] for name in STORED_QUOTE_COLUMNS]
-        write_week_split(self.spark.createDataFrame([], T.StructType(fields)), self.quote_path, "time")
+        write_week_split(empty_frame(self.spark, T.StructType(fields)), self.quote_path, "time")
         for width in self.widths:
-            write_week_split(self.spark.createDataFrame([], CANDLE), self.candle_path(width), "candle")
+            write_week_split(empty_frame(self.spark, CANDLE), self.candle_path(width), "candle")
 
     def initialize(self, feed_rows: DataFrame, tickers: DataFrame) -> None:
         """Create the store from a first set of feed rows."""
@@ -150,14 +160,17 @@ class QuoteStore:
         )
         for width in self.widths:
             touched = touched_buckets(batch_current, width)
-            updates = materialize(self.spark, recompute_buckets(merged, touched, width), f"updates-{width}")
-            kept = (
-                self.candles(width)
-                .where(in_weeks)
-                .select(*CANDLE_COLUMNS)
-                .join(touched, ["symbol", "candle"], "left_anti")
-            )
-            fresh = materialize(self.spark, kept.unionByName(updates), f"candles-{width}")
+            updates = recompute_buckets(merged, touched, width)
+            if self.rebuild_weeks:
+                fresh = ohlc(merged, width)
+            else:
+                kept = (
+                    self.candles(width)
+                    .where(in_weeks)
+                    .select(*CANDLE_COLUMNS)
+                    .join(touched, ["symbol", "candle"], "left_anti")
+                )
+                fresh = materialize(self.spark, kept.unionByName(updates), f"candles-{width}")
             overwrite_weeks(fresh, self.candle_path(width), "candle")
             if batch_id is not None:
                 updates.write.mode("overwrite").parquet(f"{self.update_log_path(width)}/batch_id={batch_id}")

@@ -171,7 +171,7 @@ def refresh_candles_1h(
     """Store hourly candles from the feed rows received before ``cutoff``, then
     merge the rows received from ``cutoff`` on as one change batch, recomputing
     only the buckets the batch touches, and return the refreshed table."""
-    qs = QuoteStore(spark, store or new_run_dir(spark, "quote-store"), widths=("1h",))
+    qs = QuoteStore(spark, store or new_run_dir(spark, "quote-store"), widths=("1h",), rebuild_weeks=False)
     feed = read_table(spark, root, "quote_feed")
     tickers = read_table(spark, root, "tickers")
     limit = ntz(cutoff)

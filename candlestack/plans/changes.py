@@ -23,7 +23,7 @@ from candlestack.operators import competitions as E
 from candlestack.operators import rankings as R
 from candlestack.plans.competitions import BUILD_COMPETITION_ENTRIES_SQL
 from candlestack.session import new_run_dir
-from candlestack.sources.store import VersionedStore, materialize
+from candlestack.sources.store import VersionedStore, materialize, new_version
 from candlestack.sources.tables import read_table
 
 # Time of the run used to stamp edited_at in touch_edited_at.
@@ -252,14 +252,22 @@ def apply_change_batch(
     entry links cleared for removed backtests and algorithms."""
     spark = store.spark
     old = _state(store)
-    new = old.merge(backtest_changes, algorithm_changes)
-    # Write the new logs once so every derived table reads files, not lineage.
-    bt_log = materialize(spark, new.backtest_log, "backtest-log")
-    algo_log = materialize(spark, new.algorithm_log, "algorithm-log")
-    dels = materialize(spark, new.algo_deletes, "algo-deletes")
-    new = X.SiteState(bt_log, algo_log, dels)
-
-    empty_ids = spark.createDataFrame([], "id BIGINT")
+    merged = old.merge(backtest_changes, algorithm_changes)
+    version = new_version()
+    # The new logs are written once, into the new version, and every derived
+    # table reads those files rather than the lineage of the merge.
+    paths = {
+        "backtest_log": store.write("backtest_log", merged.backtest_log, version),
+        "algorithm_log": store.write("algorithm_log", merged.algorithm_log, version),
+        "algo_deletes": store.write("algo_deletes", merged.algo_deletes, version),
+    }
+    new = X.SiteState(
+        spark.read.parquet(paths["backtest_log"]),
+        spark.read.parquet(paths["algorithm_log"]),
+        spark.read.parquet(paths["algo_deletes"]),
+    )
+
+    empty_ids = spark.range(0).select(F.col("id").cast("long").alias("id"))
     bt_ids = (
         X.backtest_log_rows(backtest_changes).select("id").distinct()
         if backtest_changes is not None
@@ -288,17 +296,11 @@ def apply_change_batch(
         if f is not None
     ]
     last_seq = max([s for s in seqs if s is not None], default=None)
-    return store.write_and_publish(
-        {
-            "backtest_log": bt_log,
-            "algorithm_log": algo_log,
-            "algo_deletes": dels,
-            "best_algo": best_algo,
-            "best_user": best_user,
-            "competition_entry": entries,
-        },
-        props={"last_seq": last_seq, **(props or {})},
-    )
+    paths["best_algo"] = store.write("best_algo", best_algo, version)
+    paths["best_user"] = store.write("best_user", best_user, version)
+    paths["competition_entry"] = store.write("competition_entry", entries, version)
+    store.publish(version, paths, props={"last_seq": last_seq, **(props or {})})
+    return version
 
 
 def _applied_store(spark: SparkSession, root: str, store: str | None = None) -> VersionedStore:

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from candlestack.functions.columns import symbol_from_source_file
+from candlestack.functions.frames import empty_frame, literal_rows
 from candlestack.operators import candles as C
 from candlestack.operators import loading as L
 from candlestack.operators import quotes as Q
@@ -15,7 +18,6 @@ from candlestack.session import new_run_dir
 from candlestack.sources.csv_files import read_clean_csv, write_clean_csv
 from candlestack.sources.store import VersionedStore, read_week_split
 from candlestack.sources.tables import read_table
-from candlestack.functions.columns import symbol_from_source_file
 
 LOAD_TICKERS_SQL = """
 SELECT symbol, searchable_symbol FROM tickers
@@ -80,6 +82,16 @@ SELECT 'accounts', (SELECT count(*) FROM accounts),
 """
 
 
+LOAD_REPORT = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("n_input", T.LongType()),
+        T.StructField("n_loaded", T.LongType()),
+        T.StructField("n_rejected", T.LongType()),
+    ]
+)
+
+
 def _store(spark: SparkSession, store: str | None, label: str) -> VersionedStore:
     return VersionedStore(spark, store or new_run_dir(spark, label))
 
@@ -159,9 +171,9 @@ def initialize_site_store(spark: SparkSession, root: str, store: str | None = No
     st = _store(spark, store, "site-store")
     st.write_and_publish(
         {
-            "tickers": spark.createDataFrame([], TICKERS),
-            "quote": spark.createDataFrame([], QUOTE),
-            "accounts": spark.createDataFrame([], ACCOUNTS),
+            "tickers": empty_frame(spark, TICKERS),
+            "quote": empty_frame(spark, QUOTE),
+            "accounts": empty_frame(spark, ACCOUNTS),
         },
         week_split={"quote": "time"},
     )
@@ -178,9 +190,7 @@ def initialize_site_store(spark: SparkSession, root: str, store: str | None = No
         ("quote", bars.count(), quotes.count(), st.read("quarantine_quote").count()),
         ("accounts", raw_accounts.count(), accounts.count(), account_rejects.count()),
     ]
-    return spark.createDataFrame(
-        rows, "table_name STRING, n_input BIGINT, n_loaded BIGINT, n_rejected BIGINT"
-    )
+    return literal_rows(spark, rows, LOAD_REPORT)
 
 
 def bars_to_daily_candles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

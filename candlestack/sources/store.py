@@ -8,9 +8,10 @@ published state intact, and a job that changes several tables (a cascade, a
 change batch) makes them visible together.
 
 Quotes and candles are split by week (``week=YYYY-MM-DD``, the Monday of the
-row's date) so that range reads skip other weeks, and are range-partitioned on
-(week, symbol, time) before writing so that one hot symbol or week is spread
-over many tasks and every file is sorted by symbol and time.
+row's date) so that range reads skip other weeks. Writes are rebalanced on
+``week``: adaptive execution splits a week that holds a large share of the
+rows over several tasks and merges small ones, from the shuffle's own
+statistics, and every file is sorted by symbol and time.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlestack.functions.columns import week_of
+from candlestack.functions.frames import literal_rows
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -52,11 +54,12 @@ def write_week_split(
 ) -> None:
     """Write ``df`` split into one folder per week, files sorted by symbol and time.
 
-    Range partitioning on (week, symbol, time) keeps tasks balanced even when one
-    symbol or one week holds a large share of the rows."""
+    The rebalance on ``week`` keeps tasks balanced even when one symbol or one
+    week holds a large share of the rows: a large week is split over several
+    tasks (several files in its folder), small ones are merged."""
     data = add_week(df, time_col)
     (
-        data.repartitionByRange("week", "symbol", time_col)
+        data.hint("rebalance", "week")
         .sortWithinPartitions("week", "symbol", time_col)
         .write.mode(mode)
         .partitionBy("week")
@@ -70,7 +73,7 @@ def overwrite_weeks(df: DataFrame, path: str, time_col: str) -> None:
     from ``path`` lazily: checkpoint it first."""
     data = add_week(df, time_col)
     (
-        data.repartitionByRange("week", "symbol", time_col)
+        data.hint("rebalance", "week")
         .sortWithinPartitions("week", "symbol", time_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -99,6 +102,8 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Entries this object published; with a single writer they are current.
+        self._published: dict[str, dict] = {}
 
     @property
     def manifest_path(self) -> str:
@@ -131,16 +136,26 @@ class VersionedStore:
         payload = json.dumps(dict(props or {}), sort_keys=True, default=str)
         rows = [(version, name, path, stamp, payload) for name, path in tables.items()]
         (
-            self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+            literal_rows(self.spark, rows, MANIFEST_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.manifest_path}/v={version}")
         )
+        for name, path in tables.items():
+            self._published[name] = {
+                "version": version,
+                "table_name": name,
+                "path": path,
+                "published_at": stamp,
+                "props": dict(props or {}),
+            }
 
     def _manifest(self) -> DataFrame:
         return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.manifest_path}/*")
 
     def current_entry(self, name: str) -> dict | None:
+        if name in self._published:
+            return self._published[name]
         rows = (
             self._manifest()
             .where(F.col("table_name") == name)
@@ -152,6 +167,7 @@ class VersionedStore:
             return None
         row = rows[0].asDict()
         row["props"] = json.loads(row["props"] or "{}")
+        self._published[name] = row
         return row
 
     def has(self, name: str) -> bool:

@@ -66,8 +66,12 @@ def start_change_stream(
     )
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        bt_rows, algo_rows = split_feeds(batch)
-        apply_change_batch(store, accounts, bt_rows, algo_rows, props={"batch_id": batch_id})
+        batch.persist()
+        try:
+            bt_rows, algo_rows = split_feeds(batch)
+            apply_change_batch(store, accounts, bt_rows, algo_rows, props={"batch_id": batch_id})
+        finally:
+            batch.unpersist()
 
     writer = bt.unionByName(algo).writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     if available_now:
