@@ -175,9 +175,11 @@ def visibility_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def touch_edited_at(algorithms: DataFrame, changes: DataFrame, now: Column) -> DataFrame:
-    """Apply algorithm updates (the latest per id) and stamp ``edited_at`` with
-    ``now``, even when no value changed. Updates of unknown ids are ignored."""
+def touch_edited_at(table: DataFrame, changes: DataFrame, now: Column) -> DataFrame:
+    """Apply update rows of a change feed (the latest per id) to ``table``
+    (algorithms or competitions, keyed by ``id`` with an ``edited_at`` column)
+    and stamp ``edited_at`` with ``now``, even when no value changed or the
+    update carried another stamp. Updates of unknown ids are ignored."""
     updates = latest_per_key(
         distinct_changes(changes)
         .where((F.col("op") == "update") & F.col("after.id").isNotNull())
@@ -185,16 +187,16 @@ def touch_edited_at(algorithms: DataFrame, changes: DataFrame, now: Column) -> D
         ["_id"],
         [F.desc("seq")],
     )
-    joined = algorithms.join(updates, algorithms["id"] == updates["_id"], "left")
+    joined = table.join(updates, table["id"] == updates["_id"], "left")
     hit = F.col("_id").isNotNull()
     cols = []
-    for name in ALGORITHM_COLUMNS:
+    for name in table.columns:
         if name == "id":
-            cols.append(algorithms["id"])
+            cols.append(table["id"])
         elif name == "edited_at":
-            cols.append(F.when(hit, now).otherwise(algorithms["edited_at"]).alias(name))
+            cols.append(F.when(hit, now).otherwise(table["edited_at"]).alias(name))
         else:
-            cols.append(F.when(hit, F.col(f"after.{name}")).otherwise(algorithms[name]).alias(name))
+            cols.append(F.when(hit, F.col(f"after.{name}")).otherwise(table[name]).alias(name))
     return joined.select(*cols)
 
 

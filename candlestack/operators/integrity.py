@@ -200,3 +200,43 @@ def _union(parts: list[DataFrame], tables: Mapping[str, DataFrame], schema: str)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def delete_cascade(
+    tables: Mapping[str, DataFrame], table: str, keys: DataFrame
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Delete the rows of ``table`` whose key is in ``keys`` (one column named
+    like the key column) and apply every declared reference action transitively:
+    ``cascade`` removes dependent rows, ``set_null`` clears the reference.
+
+    Returns the new tables and, per table, the removed rows. The reference
+    graph has no cycle, so following it breadth-first from the deleted table
+    reaches every dependant; each step is a semi- or anti-join on the parent's
+    removed keys."""
+    current = dict(tables)
+    removed: dict[str, DataFrame] = {}
+    key_col = keys.columns[0]
+    pending = [(table, keys.select(F.col(key_col)).distinct(), key_col)]
+    while pending:
+        name, gone_keys, column = pending.pop(0)
+        df = current[name]
+        gone_rows = df.join(gone_keys, column, "left_semi")
+        removed[name] = gone_rows if name not in removed else removed[name].unionByName(gone_rows)
+        current[name] = df.join(gone_keys, column, "left_anti")
+        for fk in FOREIGN_KEYS:
+            if fk.parent != name or fk.child not in current:
+                continue
+            parent_values = gone_rows.select(F.col(fk.parent_column).alias(fk.column)).distinct()
+            if fk.on_delete == "cascade":
+                pending.append((fk.child, parent_values, fk.column))
+            elif fk.on_delete == "set_null":
+                flagged = parent_values.withColumn("_gone", F.lit(True))
+                child = current[fk.child]
+                joined = child.join(flagged, fk.column, "left")
+                current[fk.child] = joined.select(
+                    *[
+                        F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c == fk.column else F.col(c)
+                        for c in child.columns
+                    ]
+                )
+    return current, removed

@@ -130,6 +130,13 @@ def owners_missing_best(backtests: DataFrame, algorithms: DataFrame, accounts: D
     return _count_without_complete(rows, "owner", "owner")
 
 
+def keys_missing_best(backtests: DataFrame, best: DataFrame, key: str, best_key: str) -> DataFrame:
+    """Non-null ``key`` values of backtests that have no row in the ``best``
+    table (keyed by ``best_key``): the keys a best table fails to cover."""
+    present = best.select(F.col(best_key).alias(key))
+    return backtests.where(F.col(key).isNotNull()).select(key).distinct().join(present, key, "left_anti")
+
+
 def best_user_algorithm(best_user: DataFrame) -> DataFrame:
     """The algorithm behind each user's best public backtest."""
     return best_user.select("owner", "backtest_id", "algo")

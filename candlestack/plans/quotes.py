@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlestack.functions.columns import symbol_from_source_file
 from candlestack.operators import quotes as Q
+from candlestack.operators.quote_store import split_feed
 from candlestack.session import new_run_dir
 from candlestack.sources.csv_files import read_clean_csv, write_clean_csv
 from candlestack.sources.store import VersionedStore, read_week_split
@@ -62,6 +63,16 @@ HAVING count(DISTINCT (open, high, low, close)) > 1
 """
 
 
+QUOTE_FEED_REJECTS_SQL = """
+SELECT symbol,
+       CASE WHEN time IS NULL THEN 'null_time' ELSE 'unknown_symbol' END AS reason,
+       count(DISTINCT msg_id) AS n_messages, count(*) AS n_rows
+FROM quote_feed
+WHERE time IS NULL OR symbol NOT IN (SELECT symbol FROM tickers WHERE symbol IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
 def first_symbols(tickers: DataFrame, n: int = 2) -> list[str]:
     """The ``n`` smallest listed symbols in binary order (a bounded read)."""
     rows = (
@@ -109,6 +120,15 @@ def write_quotes_partitioned(spark: SparkSession, root: str, store: str | None =
     return read_week_split(spark, entry["path"]).select(*Q.QUOTE_COLUMNS, "week")
 
 
+def quote_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """How many feed messages (and delivered rows) are set aside per symbol and
+    reason: no event time, or a symbol that is not exactly a listed ticker."""
+    _, rejected = split_feed(read_table(spark, root, "quote_feed"), read_table(spark, root, "tickers"))
+    return rejected.groupBy("symbol", "reason").agg(
+        F.count_distinct("msg_id").alias("n_messages"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
 def normalize_bars(spark: SparkSession, root: str) -> DataFrame:
     """Reshape raw minute bars into dated, symbol-tagged rows, keeping every row."""
     return Q.normalize_bars(read_table(spark, root, "minute_bars"))

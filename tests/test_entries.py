@@ -100,3 +100,32 @@ def test_restricted_keys(spark, tables):
     tickers = spark.createDataFrame([("AAA", "X:AAA"), ("BBB", "X:BBB")], "symbol STRING, searchable_symbol STRING")
     got = {tuple(r) for r in I.restricted_keys(tickers, quotes, t["accounts"], t["competitions"], t["submissions"]).collect()}
     assert got == {("tickers", "AAA"), ("accounts", "u1"), ("accounts", "u2")}
+
+
+def test_delete_user_cascades_and_clears(spark, tables):
+    """Deleting user 1 removes their algorithms, backtests and entries, and
+    keeps their competition with the owner cleared."""
+    t = dict(tables)
+    t["competition_entry"] = entries(tables)
+    keys = spark.createDataFrame([(1,)], "id BIGINT")
+    after, removed = I.delete_cascade(t, "accounts", keys)
+    assert {r.id for r in after["algorithms"].collect()} == {20}
+    assert {r.id for r in after["backtests"].collect()} == {200, 201, 202}
+    assert {r.owner for r in after["competition_entry"].collect()} == {"u2"}
+    assert [r.owner for r in after["competitions"].collect()] == [None]
+    assert {r.submission_id for r in removed["submissions"].collect()} == {1, 2, 3, 4}
+    assert {r.id for r in removed["backtests"].collect()} == {100, 101, 102, 103, 104}
+
+
+def test_delete_competition_cascades_entries(spark, tables):
+    t = dict(tables)
+    t["competition_entry"] = entries(tables)
+    after, _ = I.delete_cascade(t, "competitions", spark.createDataFrame([(1,)], "id BIGINT"))
+    assert after["competition_entry"].count() == 0
+    assert after["submissions"].where("comp_id = 1").count() == 0
+
+
+def test_restricted_rename(spark, tables):
+    names = spark.createDataFrame([("u2",), ("zoe",)], "owner STRING")
+    refused = I.check_restricted(names, tables["submissions"], "owner", "owner")
+    assert [r.owner for r in refused.collect()] == ["u2"]

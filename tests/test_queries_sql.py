@@ -14,6 +14,7 @@ JOBS = [
     (quotes.quote_range, quotes.QUOTE_RANGE_SQL),
     (quotes.write_quotes_partitioned, quotes.WRITE_QUOTES_PARTITIONED_SQL),
     (quotes.normalize_bars, quotes.NORMALIZE_BARS_SQL),
+    (quotes.quote_feed_rejects, quotes.QUOTE_FEED_REJECTS_SQL),
     (quotes.quote_key_conflicts, quotes.QUOTE_KEY_CONFLICTS_SQL),
     (quotes.clean_bar_files, quotes.NORMALIZE_BARS_SQL),
     (candles.candles_1m, candles.CANDLES_1M_SQL),
@@ -81,7 +82,7 @@ def test_small_scale(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sf_small, sql) >= 0
 
 
-ODD = {"current_quotes", "candles_1w", "best_user_backtest", "apply_backtest_changes", "refresh_best_tables",
+ODD = {"current_quotes", "quote_feed_rejects", "candles_1w", "best_user_backtest", "apply_backtest_changes", "refresh_best_tables",
        "build_competition_entries", "integrity_report", "load_quote_files", "initialize_site_store"}
 
 
