@@ -97,21 +97,29 @@ def classify_submissions(
     )
 
 
+def valid_snapshots(classified: DataFrame) -> DataFrame:
+    """The entry snapshots of classified submissions that are valid."""
+    return classified.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
+
+
+def refused(classified: DataFrame) -> DataFrame:
+    """Classified submissions that are refused, with the reason."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "submission_id", "comp_id", "owner", "backtest_id", "created", "reason"
+    )
+
+
 def snapshot_entries(
     submissions: DataFrame, competitions: DataFrame, backtests: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """One entry snapshot per valid submission."""
-    classified = classify_submissions(submissions, competitions, backtests, accounts)
-    return classified.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
+    return valid_snapshots(classify_submissions(submissions, competitions, backtests, accounts))
 
 
 def rejected_submissions(
     submissions: DataFrame, competitions: DataFrame, backtests: DataFrame, accounts: DataFrame
 ) -> DataFrame:
-    classified = classify_submissions(submissions, competitions, backtests, accounts)
-    return classified.where(F.col("reason").isNotNull()).select(
-        "submission_id", "comp_id", "owner", "backtest_id", "created", "reason"
-    )
+    return refused(classify_submissions(submissions, competitions, backtests, accounts))
 
 
 def keep_latest(snapshots: DataFrame) -> DataFrame:

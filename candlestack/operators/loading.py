@@ -41,6 +41,11 @@ def classify_tickers(tickers: DataFrame) -> DataFrame:
     return tagged.select("symbol", "searchable_symbol", reason.alias("reason"))
 
 
+def split_classified(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows (without ``reason``) and rejected rows of a classified table."""
+    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+
+
 def load_tickers(tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted ticker rows (values unchanged) and rejected ones."""
     tagged = classify_tickers(tickers)
@@ -70,11 +75,14 @@ def classify_accounts(accounts: DataFrame) -> DataFrame:
     return tagged.select(*ACCOUNT_COLUMNS, reason.alias("reason"))
 
 
-def load_accounts(accounts: DataFrame, last_id: int = 0) -> tuple[DataFrame, DataFrame]:
+def load_accounts(
+    accounts: DataFrame, last_id: int = 0, tagged: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Accepted accounts with new ids for those that had none (greater than
     every id in the input and than ``last_id``, increasing by username), and
-    the rejected rows."""
-    tagged = classify_accounts(accounts)
+    the rejected rows. ``tagged`` may pass an already classified (and stored)
+    copy of ``accounts``."""
+    tagged = tagged if tagged is not None else classify_accounts(accounts)
     accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     present = accounts.agg(F.max("id")).first()[0]
     base = max(int(last_id or 0), int(present or 0))
@@ -109,11 +117,17 @@ def classify_quotes(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     return tagged.select(*QUOTE_COLUMNS, reason.alias("reason"))
 
 
-def load_quotes(rows: DataFrame, tickers: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def load_quotes(
+    rows: DataFrame,
+    tickers: DataFrame,
+    stored: DataFrame | None = None,
+    tagged: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Accepted quotes, one row per (symbol, time), and the rejected input rows.
     Keys already in ``stored`` are skipped, so loading the same files again
-    adds nothing."""
-    tagged = classify_quotes(rows, tickers)
+    adds nothing. ``tagged`` may pass an already classified (and stored) copy
+    of ``rows``."""
+    tagged = tagged if tagged is not None else classify_quotes(rows, tickers)
     accepted = tagged.where(F.col("reason").isNull()).select(*QUOTE_COLUMNS).distinct()
     if stored is not None:
         accepted = accepted.join(stored.select("symbol", "time"), ["symbol", "time"], "left_anti")

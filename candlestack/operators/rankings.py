@@ -155,22 +155,33 @@ def user_public_bests(algorithms: DataFrame, best_algo: DataFrame, accounts: Dat
     )
 
 
-def usernames(accounts: DataFrame) -> DataFrame:
-    """One username per account id (the smallest, should an id repeat)."""
-    return (
-        accounts.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("owner"))
-        .agg(F.min("username").alias("username"))
-    )
+def usernames(accounts: DataFrame, owners: DataFrame | None = None) -> DataFrame:
+    """One username per account id (the smallest, should an id repeat),
+    optionally only for the ids in ``owners`` (column ``owner``)."""
+    rows = accounts.where(F.col("id").isNotNull()).withColumnRenamed("id", "owner")
+    if owners is not None:
+        rows = rows.join(owners.select("owner"), "owner", "left_semi")
+    return rows.groupBy("owner").agg(F.min("username").alias("username"))
+
+
+def leaderboard_order() -> list:
+    return [F.desc("score"), F.desc("created"), F.asc("owner")]
+
+
+def top_users(best_user: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of the per-user best table in leaderboard order."""
+    return best_user.orderBy(*leaderboard_order()).limit(k)
 
 
 def leaderboard(best_user: DataFrame, accounts: DataFrame, k: int = 100) -> DataFrame:
     """Top ``k`` users by the score of their best public backtest, then its
     ``created`` (latest first), then owner. The top-k is taken before the
     username join, so only ``k`` rows are joined and numbered."""
-    order = [F.desc("score"), F.desc("created"), F.asc("owner")]
-    top = best_user.orderBy(*order).limit(k)
+    order = leaderboard_order()
+    top = top_users(best_user, k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.join(usernames(accounts), "owner", "left").select(
+    # At most k owners: a broadcast with a size bound given by k itself.
+    names = usernames(accounts, F.broadcast(top.select("owner")))
+    return ranked.join(names, "owner", "left").select(
         "rank", "owner", "username", "backtest_id", "algo", "score", "created"
     )

@@ -333,7 +333,8 @@ def refresh_best_tables(spark: SparkSession, root: str, store: str | None = None
 def refresh_leaderboard(spark: SparkSession, root: str, store: str | None = None, k: int = 100) -> DataFrame:
     """The top-``k`` leaderboard published after a change batch."""
     st = _applied_store(spark, root, store)
-    return R.leaderboard(st.read("best_user"), read_table(spark, root, "accounts"), k).select(
+    top = materialize(spark, R.top_users(st.read("best_user"), k), "leaderboard-top")
+    return R.leaderboard(top, read_table(spark, root, "accounts"), k).select(
         "rank", "owner", "username", "backtest_id", "score", "created"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from candlestack.functions.columns import ntz
 from candlestack.operators import competitions as E
 from candlestack.session import new_run_dir
-from candlestack.sources.store import VersionedStore
+from candlestack.sources.store import VersionedStore, materialize
 from candlestack.sources.tables import read_table
 
 # Submissions before this time form the stored entries; later ones arrive as a batch.
@@ -66,11 +66,11 @@ def build_competition_entries(spark: SparkSession, root: str, store: str | None
     """Validate all submissions, set the refused ones aside with a reason, keep
     one entry per competition and user, and store both tables together."""
     st = VersionedStore(spark, store or new_run_dir(spark, "entry-store"))
-    inputs = _inputs(spark, root)
+    classified = materialize(spark, E.classify_submissions(*_inputs(spark, root)), "submissions-classified")
     st.write_and_publish(
         {
-            "competition_entry": E.build_entries(*inputs),
-            "rejected_submissions": E.rejected_submissions(*inputs),
+            "competition_entry": E.keep_latest(E.valid_snapshots(classified)),
+            "rejected_submissions": E.refused(classified),
         }
     )
     return st.read("competition_entry")
@@ -93,5 +93,7 @@ def replace_entries(
 
 
 def competition_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Each competition's entries ranked by score; equal scores share a rank."""
-    return E.standings(E.build_entries(*_inputs(spark, root)))
+    """Each competition's entries ranked by score; equal scores share a rank.
+    The entries are written once and read twice (the rows and the per-score
+    counts)."""
+    return E.standings(materialize(spark, E.build_entries(*_inputs(spark, root)), "entries"))

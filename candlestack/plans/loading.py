@@ -16,7 +16,7 @@ from candlestack.operators.integrity import IntegrityError, assign_ids
 from candlestack.schemas import ACCOUNTS, QUOTE, TICKERS
 from candlestack.session import new_run_dir
 from candlestack.sources.csv_files import read_clean_csv, write_clean_csv
-from candlestack.sources.store import VersionedStore, read_week_split
+from candlestack.sources.store import VersionedStore, materialize, read_week_split
 from candlestack.sources.tables import read_table
 
 LOAD_TICKERS_SQL = """
@@ -113,7 +113,9 @@ def load_accounts(spark: SparkSession, root: str, store: str | None = None) -> D
     """Store accepted user rows, new users getting ids, and record the last id
     given so that ids are never reused."""
     st = _store(spark, store, "site-store")
-    accepted, rejected = L.load_accounts(read_table(spark, root, "accounts"), _last_id(st))
+    accounts = read_table(spark, root, "accounts")
+    tagged = materialize(spark, L.classify_accounts(accounts), "accounts-classified")
+    accepted, rejected = L.load_accounts(accounts, _last_id(st), tagged)
     last = accepted.agg(F.max("id")).first()[0]
     st.write_and_publish(
         {"accounts": accepted, "quarantine_accounts": rejected}, props={"last_id": last}
@@ -143,7 +145,8 @@ def store_quotes(
     and new rows, split by week) with the quarantined rows."""
     spark = st.spark
     stored = st.read("quote", QUOTE).select(*Q.QUOTE_COLUMNS) if st.has("quote") else None
-    accepted, rejected = L.load_quotes(rows, tickers, stored)
+    tagged = materialize(spark, L.classify_quotes(rows, tickers), "quotes-classified")
+    accepted, rejected = L.load_quotes(rows, tickers, stored, tagged)
     if strict and rejected.limit(1).count() > 0:
         raise IntegrityError("quote batch refused: it holds rejected rows")
     table = accepted if stored is None else stored.unionByName(accepted)

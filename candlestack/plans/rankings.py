@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlestack.operators import rankings as R
+from candlestack.sources.store import materialize
 from candlestack.sources.tables import read_table
 
 COMPLETED_BACKTESTS_SQL = """
@@ -177,5 +178,8 @@ def user_public_bests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """Top ``k`` users by their best public backtest."""
-    return R.leaderboard(best_user_backtest(spark, root), read_table(spark, root, "accounts"), k)
+    """Top ``k`` users by their best public backtest. The top ``k`` best rows are
+    written once, so the ranking and the username lookup both read them
+    instead of ranking every user twice."""
+    top = R.top_users(best_user_backtest(spark, root), k)
+    return R.leaderboard(materialize(spark, top, "leaderboard-top"), read_table(spark, root, "accounts"), k)
