@@ -1,33 +1,40 @@
 """The quote store and its candle tables, kept current batch by batch.
 
 Quotes are stored with the ``received_at`` and ``msg_id`` that made them
-current, split by week, together with one week-split candle table per width.
+current, split into parts by ``split``: ``hour`` (``hour=yyyyMMddHH``), ``day``
+(the default) or ``week``. Candles of widths up to one hour use the same
+split, daily candles are split by day (by week when quotes are), weekly
+candles by week, so no bucket ever crosses a part. The split is a deployment
+choice: a part should hold enough rows to be worth a file (an hour of a
+large live feed, a day of a smaller one).
+
 A batch of feed rows (a refresh batch or a streaming micro-batch) is merged by
-rewriting only the weeks it touches:
+rewriting only the parts it touches:
 
 1. rows with no time or an unlisted symbol are set aside with a reason;
-2. the stored quotes of the touched weeks and the batch are reduced to the
+2. the stored quotes of the touched parts and the batch are reduced to the
    current row per (symbol, time), whatever the lateness of the batch rows;
-3. for every width, the buckets the batch touches are recomputed from those
-   quotes; the other stored candles of those weeks are either kept as stored
-   (``rebuild_weeks=False``) or recomputed from the same quotes, which holds
-   every quote of those weeks since no bucket crosses a week, and saves
-   reading back the candle table that is being replaced;
-4. the new weeks are written with a dynamic partition overwrite.
-
-Each step is a pure function of the stored weeks and the batch, so replaying a
+3. candles of widths up to one hour are recomputed for the touched parts from
+   those quotes, which hold every quote of those parts;
+4. daily candles of the touched days are rolled up from the stored hourly
+   candles, and weekly candles of the touched weeks from the stored daily ones;
+5. each part is written with a dynamic partition overwrite, and the candles
+   of the buckets the batch touched are emitted as upserts.
+
+A live micro-batch therefore rewrites the current part, not the table. Each
+step is a pure function of the stored parts and the batch, so replaying a
 batch after a failure gives the same store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlestack.functions.columns import week_of
 from candlestack.functions.frames import broadcast_if_small, empty_frame
 from candlestack.operators.candles import (
     CANDLE_COLUMNS,
@@ -39,9 +46,18 @@ from candlestack.operators.candles import (
 )
 from candlestack.operators.quotes import QUOTE_COLUMNS, current_rows
 from candlestack.schemas import CANDLE, QUOTE_FEED
-from candlestack.sources.store import materialize, overwrite_weeks, read_week_split, write_week_split
+from candlestack.sources.store import materialize, read_split, split_value, write_split
 
 STORED_QUOTE_COLUMNS = (*QUOTE_COLUMNS, "received_at", "msg_id")
+HOURLY_WIDTHS = ("1m", "5m", "15m", "30m", "1h")
+SPLITS = ("hour", "day", "week")
+# Session setting that picks the split of stores the jobs create.
+SPLIT_CONF = "candlestack.quoteStore.split"
+
+
+def configured_split(spark: SparkSession) -> str:
+    """The split named by ``candlestack.quoteStore.split`` (``day`` if unset)."""
+    return spark.conf.get(SPLIT_CONF, "day")
 
 
 def quarantine_reason(tickers: DataFrame) -> tuple[DataFrame, F.Column]:
@@ -66,20 +82,53 @@ def split_feed(batch: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFra
     return accepted, rejected
 
 
+def kept_widths(widths: Sequence[str]) -> tuple[str, ...]:
+    """The widths to store: the requested ones plus those the daily and weekly
+    roll-ups read (hourly for daily, daily for weekly), in chain order."""
+    wanted = set(widths)
+    if "1w" in wanted:
+        wanted.add("1d")
+    if "1d" in wanted:
+        wanted.add("1h")
+    return tuple(w for w, _ in ROLLUP_CHAIN if w in wanted)
+
+
+def _days_of_weeks(weeks: Sequence[dt.date]) -> list[dt.date]:
+    return sorted({w + dt.timedelta(days=i) for w in weeks for i in range(7)})
+
+
+def _part_filter(split: str, days: Sequence[dt.date]) -> F.Column:
+    """A partition filter selecting the parts of a ``split`` table that hold
+    the given days."""
+    if split == "hour":
+        return F.col("hour").substr(1, 8).isin([d.strftime("%Y%m%d") for d in days])
+    if split == "day":
+        return F.col("day").isin(list(days))
+    return F.col("week").isin(sorted({d - dt.timedelta(days=d.weekday()) for d in days}))
+
+
 class QuoteStore:
-    """Week-split quote and candle tables under one folder."""
+    """Quote and candle tables under one folder, each split so that a batch
+    rewrites only the parts it touches."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        widths: Sequence[str] = ("1h",),
-        rebuild_weeks: bool = True,
+        self, spark: SparkSession, root: str, widths: Sequence[str] = ("1h",), split: str = "day"
     ):
+        if split not in SPLITS:
+            raise ValueError(f"split must be one of {SPLITS}")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.widths = tuple(widths)
-        self.rebuild_weeks = rebuild_weeks
+        self.widths = kept_widths(widths)
+        self.split = split
+
+    def width_split(self, width: str) -> str:
+        """The split of a candle table: that of the quotes up to one hour, days
+        (or weeks) for daily candles, weeks for weekly ones."""
+        if width in HOURLY_WIDTHS:
+            return self.split
+        if width == "1d":
+            return "week" if self.split == "week" else "day"
+        return "week"
 
     @property
     def quote_path(self) -> str:
@@ -88,26 +137,27 @@ class QuoteStore:
     def candle_path(self, width: str) -> str:
         return f"{self.root}/candles_{width}"
 
+    def update_log_path(self, width: str) -> str:
+        return f"{self.root}/candle_updates_{width}"
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine/quote"
 
+    def _quote_schema(self) -> T.StructType:
+        return T.StructType([QUOTE_FEED[name] for name in STORED_QUOTE_COLUMNS])
+
     def quotes(self) -> DataFrame:
-        fields = [QUOTE_FEED[name] for name in STORED_QUOTE_COLUMNS]
-        return read_week_split(self.spark, self.quote_path, T.StructType(fields))
+        return read_split(self.spark, self.quote_path, self._quote_schema(), self.split)
 
     def candles(self, width: str) -> DataFrame:
-        return read_week_split(self.spark, self.candle_path(width), CANDLE)
-
-    def update_log_path(self, width: str) -> str:
-        return f"{self.root}/candle_updates_{width}"
+        return read_split(self.spark, self.candle_path(width), CANDLE, self.width_split(width))
 
     def create_empty(self) -> None:
         """Create the quote and candle tables with no rows."""
-        fields = [QUOTE_FEED[name] for name in STORED_QUOTE_COLUMNS]
-        write_week_split(empty_frame(self.spark, T.StructType(fields)), self.quote_path, "time")
+        write_split(empty_frame(self.spark, self._quote_schema()), self.quote_path, "time", self.split)
         for width in self.widths:
-            write_week_split(empty_frame(self.spark, CANDLE), self.candle_path(width), "candle")
+            write_split(empty_frame(self.spark, CANDLE), self.candle_path(width), "candle", self.width_split(width))
 
     def initialize(self, feed_rows: DataFrame, tickers: DataFrame) -> None:
         """Create the store from a first set of feed rows."""
@@ -115,69 +165,68 @@ class QuoteStore:
         current = materialize(
             self.spark, current_rows(accepted).select(*STORED_QUOTE_COLUMNS), "quote-init"
         )
-        write_week_split(current, self.quote_path, "time")
+        write_split(current, self.quote_path, "time", self.split)
         rejected.write.mode("append").parquet(self.quarantine_path)
-        for width, candles in self._candles_from(current).items():
-            write_week_split(candles, self.candle_path(width), "candle")
-
-    def _candles_from(self, quotes: DataFrame) -> dict[str, DataFrame]:
-        """Candles of every kept width; widths are rolled up from the finer ones
-        when the finer width is computed anyway."""
-        out: dict[str, DataFrame] = {}
-        for width, finer in ROLLUP_CHAIN:
-            if width not in self.widths:
-                continue
-            if finer is not None and finer in out:
-                out[width] = rollup(out[finer], width)
+        previous: str | None = None
+        for width in self.widths:
+            if width in HOURLY_WIDTHS:
+                table = ohlc(current, width)
             else:
-                out[width] = ohlc(quotes, width)
-        return out
+                table = rollup(self.candles(previous).select(*CANDLE_COLUMNS), width)
+            write_split(table, self.candle_path(width), "candle", self.width_split(width))
+            previous = width
+
+    def _distinct(self, rows: DataFrame, split: str, time_col: str = "time") -> list:
+        """Distinct part values a batch falls into (bounded by the calendar)."""
+        return [r[0] for r in rows.select(split_value(time_col, split).alias("p")).distinct().collect()]
 
-    def touched_weeks(self, rows: DataFrame) -> list:
-        """The distinct weeks a batch falls into (bounded by the calendar)."""
-        return [r.week for r in rows.select(week_of("time").alias("week")).distinct().collect()]
+    def _emit(self, width: str, updates: DataFrame, batch_id: int | None) -> None:
+        if batch_id is not None:
+            updates.write.mode("overwrite").parquet(f"{self.update_log_path(width)}/batch_id={batch_id}")
 
     def merge(self, batch: DataFrame, tickers: DataFrame, batch_id: int | None = None) -> int:
-        """Merge a batch of feed rows; returns the number of weeks rewritten.
+        """Merge a batch of feed rows; returns the number of parts rewritten.
 
-        With ``batch_id`` the recomputed candles are also appended to a per-width
-        update log (``candle_updates_<width>/batch_id=N``): the upserts, keyed by
-        (symbol, candle), that downstream readers apply."""
+        With ``batch_id`` the recomputed candles of the touched buckets are also
+        written to a per-width update log (``candle_updates_<width>/batch_id=N``):
+        the upserts, keyed by (symbol, candle), that downstream readers apply."""
         accepted, rejected = split_feed(batch, tickers)
         rejected.write.mode("append").parquet(self.quarantine_path)
         batch_current = materialize(
             self.spark, current_rows(accepted).select(*STORED_QUOTE_COLUMNS), "quote-batch"
         )
-        weeks = self.touched_weeks(batch_current)
-        if not weeks:
+        parts = self._distinct(batch_current, self.split)
+        if not parts:
             return 0
-        in_weeks = F.col("week").isin(weeks)
-        stored = self.quotes().where(in_weeks).select(*STORED_QUOTE_COLUMNS)
+        stored = self.quotes().where(F.col(self.split).isin(parts)).select(*STORED_QUOTE_COLUMNS)
         merged = materialize(
             self.spark,
             current_rows(stored.unionByName(batch_current)).select(*STORED_QUOTE_COLUMNS),
             "quote-merged",
         )
         for width in self.widths:
+            if width not in HOURLY_WIDTHS:
+                continue
+            write_split(ohlc(merged, width), self.candle_path(width), "candle", self.split, overwrite_parts=True)
             touched = touched_buckets(batch_current, width)
-            updates = recompute_buckets(merged, touched, width)
-            if self.rebuild_weeks:
-                fresh = ohlc(merged, width)
-            else:
-                kept = (
-                    self.candles(width)
-                    .where(in_weeks)
-                    .select(*CANDLE_COLUMNS)
-                    .join(touched, ["symbol", "candle"], "left_anti")
-                )
-                fresh = materialize(self.spark, kept.unionByName(updates), f"candles-{width}")
-            overwrite_weeks(fresh, self.candle_path(width), "candle")
-            if batch_id is not None:
-                updates.write.mode("overwrite").parquet(f"{self.update_log_path(width)}/batch_id={batch_id}")
-        overwrite_weeks(merged, self.quote_path, "time")
-        return len(weeks)
-
-
-def ensure_widths(widths: Iterable[str]) -> tuple[str, ...]:
-    order = [w for w, _ in ROLLUP_CHAIN]
-    return tuple(w for w in order if w in set(widths))
+            self._emit(width, recompute_buckets(merged, touched, width), batch_id)
+        write_split(merged, self.quote_path, "time", self.split, overwrite_parts=True)
+        if "1d" in self.widths:
+            days = self._distinct(batch_current, "day")
+            if self.width_split("1d") == "week":
+                days = _days_of_weeks(self._distinct(batch_current, "week"))
+            hourly = self.candles("1h").where(_part_filter(self.split, days))
+            hourly = hourly.where(F.to_date("candle").isin(days))
+            daily = materialize(self.spark, rollup(hourly.select(*CANDLE_COLUMNS), "1d"), "candles-1d")
+            write_split(daily, self.candle_path("1d"), "candle", self.width_split("1d"), overwrite_parts=True)
+            touched = touched_buckets(batch_current, "1d")
+            self._emit("1d", daily.join(touched, ["symbol", "candle"], "left_semi"), batch_id)
+        if "1w" in self.widths:
+            weeks = self._distinct(batch_current, "week")
+            week_days = _days_of_weeks(weeks)
+            days_in = self.candles("1d").where(_part_filter(self.width_split("1d"), week_days))
+            weekly = materialize(self.spark, rollup(days_in.select(*CANDLE_COLUMNS), "1w"), "candles-1w")
+            write_split(weekly, self.candle_path("1w"), "candle", "week", overwrite_parts=True)
+            touched = touched_buckets(batch_current, "1w")
+            self._emit("1w", weekly.join(touched, ["symbol", "candle"], "left_semi"), batch_id)
+        return len(parts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlestack.functions.columns import ntz
 from candlestack.operators import candles as C
 from candlestack.operators import quotes as Q
-from candlestack.operators.quote_store import QuoteStore
+from candlestack.operators.quote_store import QuoteStore, configured_split
 from candlestack.plans.quotes import CURRENT_QUOTES_SQL, RANGE_END, RANGE_START, first_symbols
 from candlestack.session import new_run_dir
 from candlestack.sources.store import VersionedStore, new_version, read_week_split
@@ -171,7 +171,9 @@ def refresh_candles_1h(
     """Store hourly candles from the feed rows received before ``cutoff``, then
     merge the rows received from ``cutoff`` on as one change batch, recomputing
     only the buckets the batch touches, and return the refreshed table."""
-    qs = QuoteStore(spark, store or new_run_dir(spark, "quote-store"), widths=("1h",), rebuild_weeks=False)
+    qs = QuoteStore(
+        spark, store or new_run_dir(spark, "quote-store"), widths=("1h",), split=configured_split(spark)
+    )
     feed = read_table(spark, root, "quote_feed")
     tickers = read_table(spark, root, "tickers")
     limit = ntz(cutoff)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlestack.operators import best_tables as B
 from candlestack.operators.candles import CANDLE_COLUMNS, ROLLUP_CHAIN
-from candlestack.operators.quote_store import STORED_QUOTE_COLUMNS, QuoteStore
+from candlestack.operators.quote_store import STORED_QUOTE_COLUMNS, QuoteStore, configured_split
 from candlestack.plans.changes import open_site_store
 from candlestack.session import new_run_dir
 from candlestack.sources.tables import read_table, table_path
@@ -17,7 +17,9 @@ from candlestack.streaming.quotes import run_quote_ingest
 
 
 def _ingest(spark: SparkSession, root: str, widths, store: str | None) -> QuoteStore:
-    qs = QuoteStore(spark, store or new_run_dir(spark, "quote-store"), widths=widths)
+    qs = QuoteStore(
+        spark, store or new_run_dir(spark, "quote-store"), widths=widths, split=configured_split(spark)
+    )
     qs.create_empty()
     run_quote_ingest(
         spark,

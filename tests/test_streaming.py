@@ -79,3 +79,36 @@ def test_change_stream_equals_batch(spark, sf_small, scratch):
         R.best_user_backtest(state.backtests(), state.algorithms(), accounts),
     )
     assert rows(B.scoped(store.read("best_algo"), store.read("best_user"))) == rows(want)
+
+
+def test_every_split_merges_to_batch_result(spark, scratch):
+    """Two batches over a Sunday/Monday edge, the second with a late correction
+    and a late new quote, merged into stores of each split."""
+    from candlestack.schemas import QUOTE_FEED, TICKERS
+    from helpers import ts
+
+    def row(msg, t, price, received):
+        return (msg, "AAA", ts(t), price, price + 1, price - 1, price + 0.5, ts(received))
+
+    first = [
+        row(1, "2024-01-07 23:59:00", 10.0, "2024-01-07 23:59:01"),
+        row(2, "2024-01-08 00:00:30", 11.0, "2024-01-08 00:00:31"),
+        row(3, "2024-01-08 09:30:00", 12.0, "2024-01-08 09:30:01"),
+    ]
+    second = [
+        row(4, "2024-01-07 23:59:00", 9.0, "2024-01-09 08:00:00"),  # correction, two days late
+        row(5, "2024-01-07 12:00:00", 8.0, "2024-01-09 08:00:00"),  # new quote, late
+        row(6, "2024-01-08 09:30:00", 13.0, "2024-01-08 09:30:05"),
+    ]
+    tickers = spark.createDataFrame([("AAA", "X:AAA")], TICKERS)
+    feed = spark.createDataFrame(first + second, QUOTE_FEED)
+    current = Q.current_quotes(feed, tickers)
+    for split in ("hour", "day", "week"):
+        store = QuoteStore(spark, os.path.join(scratch, split), widths=("1m", "1h", "1d", "1w"), split=split)
+        store.create_empty()
+        store.merge(spark.createDataFrame(first, QUOTE_FEED), tickers, batch_id=0)
+        store.merge(spark.createDataFrame(second, QUOTE_FEED), tickers, batch_id=1)
+        assert rows(store.quotes().select(*current.columns)) == rows(current), split
+        for width in ("1m", "1h", "1d", "1w"):
+            got = rows(store.candles(width).select(*C.CANDLE_COLUMNS))
+            assert got == rows(C.ohlc(current, width)), (split, width)
