@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlestack.functions.columns import symbol_from_source_file
-from candlestack.schemas import QUOTE, RAW_BAR_FILE, TICKERS
+from candlestack.schemas import CLEAN_BARS, QUOTE, RAW_BAR_FILE, TICKERS
 
 # Stands for an unquoted empty field; the NUL character never occurs in text files.
 NULL_SENTINEL = "\u0000"
@@ -104,6 +104,5 @@ def write_clean_csv(
 
 
 def read_clean_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    from candlestack.schemas import CLEAN_BARS
-
+    """Clean bar files (``write_clean_csv`` output, sub-folders included)."""
     return _reader(spark, CLEAN_BARS, header, "PERMISSIVE").option("recursiveFileLookup", True).csv(path)
