@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.functions.frames import latest_per_key
+from candlestack.functions.frames import broadcast_if_small, latest_per_key
 from candlestack.schemas import ALGORITHMS, BACKTESTS
 
 BACKTEST_COLUMNS = tuple(BACKTESTS.fieldNames())
@@ -82,6 +82,17 @@ def compact(log: DataFrame) -> DataFrame:
     return latest_per_key(log, ["id"], [F.desc_nulls_last("last_seq")])
 
 
+def fold(log: DataFrame, events: DataFrame) -> DataFrame:
+    """``log`` with a batch of event rows folded in. Only the ids the batch
+    touches are ranked again; the other rows pass through an anti-join on those
+    ids (broadcast when a count shows them small), so the whole log is scanned
+    but not shuffled."""
+    touched = broadcast_if_small(events.select("id").distinct())
+    untouched = log.join(touched, "id", "left_anti")
+    contested = log.join(touched, "id", "left_semi").unionByName(events)
+    return untouched.unionByName(compact(contested))
+
+
 def algorithm_deletes(feed: DataFrame) -> DataFrame:
     """The latest delete ``seq`` per algorithm id."""
     return (
@@ -116,9 +127,9 @@ class SiteState:
         """Fold a batch of feed rows into the state (commutative and idempotent)."""
         bt_log, algo_log, dels = self.backtest_log, self.algorithm_log, self.algo_deletes
         if backtest_changes is not None:
-            bt_log = compact(bt_log.unionByName(backtest_log_rows(backtest_changes)))
+            bt_log = fold(bt_log, backtest_log_rows(backtest_changes))
         if algorithm_changes is not None:
-            algo_log = compact(algo_log.unionByName(algorithm_log_rows(algorithm_changes)))
+            algo_log = fold(algo_log, algorithm_log_rows(algorithm_changes))
             dels = (
                 dels.unionByName(algorithm_deletes(algorithm_changes))
                 .groupBy("algo")
