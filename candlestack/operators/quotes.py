@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.functions.columns import ntz, symbol_from_source_file, week_bounds, week_of
+from candlestack.functions.columns import ntz, symbol_from_source_file, week_bounds
 from candlestack.functions.frames import broadcast_if_small, latest_per_key
 from candlestack.schemas import PRICES
 
@@ -61,11 +61,6 @@ def quote_range(
     return quotes.where(cond)
 
 
-def with_week(quotes: DataFrame, time_col: str = "time") -> DataFrame:
-    """Add ``week``, the Monday of each row's date, used to split stored tables."""
-    return quotes.withColumn("week", week_of(time_col))
-
-
 def normalize_bars(bars: DataFrame) -> DataFrame:
     """Raw minute bars to (date, symbol, open, high, low, close), taking the
     symbol from each row's file name. Nothing is filtered, sorted or de-duplicated."""

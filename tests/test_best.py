@@ -158,3 +158,10 @@ def test_another_users_backtest_is_never_chosen(spark):
     algos = algorithms_df(spark, [(10, 1, True)])
     acc = accounts_df(spark, [(1, "u1"), (2, "u2")])
     assert as_map(R.best_user_backtest(bt, algos, acc), "owner") == {1: 301, 2: 300}
+
+
+def test_keys_missing_best(spark, base):
+    bt, algos, acc = base
+    best = R.best_algo_backtest(bt, algos).where("algo_id <> 12")
+    got = [r.algo for r in R.keys_missing_best(bt, best, "algo", "algo_id").collect()]
+    assert got == [12]

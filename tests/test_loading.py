@@ -141,3 +141,19 @@ def test_strict_report_refuses(spark):
     assert {r.rule for r in report.collect()} == {"not_null:searchable_symbol", "unique:symbol"}
     with pytest.raises(I.IntegrityError):
         I.require_clean(report)
+
+
+def test_symbols_csv_without_final_newline(spark, scratch):
+    path = os.path.join(scratch, "symbols.csv")
+    write(path, "AAA,EXCH:AAA\nBBB,EXCH:BBB")
+    assert [tuple(r) for r in CSV.load_symbols_csv(spark, path).orderBy("symbol").collect()] == [
+        ("AAA", "EXCH:AAA"),
+        ("BBB", "EXCH:BBB"),
+    ]
+
+
+def test_quote_csv_failfast_refuses_bad_price(spark, scratch):
+    path = os.path.join(scratch, "bad.csv")
+    write(path, "2024-01-08 09:30:00,AAA,not-a-number,2,1,1.5\n")
+    with pytest.raises(Exception):
+        CSV.load_quotes_csv(spark, path, mode="FAILFAST").collect()
