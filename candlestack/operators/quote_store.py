@@ -19,7 +19,8 @@ rewriting only the parts it touches:
 4. daily candles of the touched days are rolled up from the stored hourly
    candles, and weekly candles of the touched weeks from the stored daily ones;
 5. each part is written with a dynamic partition overwrite, and the candles
-   of the buckets the batch touched are emitted as upserts.
+   of the buckets the batch touched, at every width, are emitted as upserts in
+   one update log file set per batch.
 
 A live micro-batch therefore rewrites the current part, not the table. Each
 step is a pure function of the stored parts and the batch, so replaying a
@@ -137,8 +138,13 @@ class QuoteStore:
     def candle_path(self, width: str) -> str:
         return f"{self.root}/candles_{width}"
 
-    def update_log_path(self, width: str) -> str:
-        return f"{self.root}/candle_updates_{width}"
+    @property
+    def update_log_path(self) -> str:
+        return f"{self.root}/candle_updates"
+
+    def updates(self) -> DataFrame:
+        """Every emitted candle upsert, with ``width`` and ``batch_id``."""
+        return self.spark.read.parquet(self.update_log_path)
 
     @property
     def quarantine_path(self) -> str:
@@ -180,16 +186,23 @@ class QuoteStore:
         """Distinct part values a batch falls into (bounded by the calendar)."""
         return [r[0] for r in rows.select(split_value(time_col, split).alias("p")).distinct().collect()]
 
-    def _emit(self, width: str, updates: DataFrame, batch_id: int | None) -> None:
-        if batch_id is not None:
-            updates.write.mode("overwrite").parquet(f"{self.update_log_path(width)}/batch_id={batch_id}")
+    def _emit(self, updates: list[DataFrame], batch_id: int | None) -> None:
+        """Write the batch's candle upserts of all widths at once; the folder is
+        named by the batch, so a replayed batch overwrites its own output."""
+        if batch_id is None or not updates:
+            return
+        out = updates[0]
+        for more in updates[1:]:
+            out = out.unionByName(more)
+        out.write.mode("overwrite").parquet(f"{self.update_log_path}/batch_id={batch_id}")
 
     def merge(self, batch: DataFrame, tickers: DataFrame, batch_id: int | None = None) -> int:
         """Merge a batch of feed rows; returns the number of parts rewritten.
 
         With ``batch_id`` the recomputed candles of the touched buckets are also
-        written to a per-width update log (``candle_updates_<width>/batch_id=N``):
-        the upserts, keyed by (symbol, candle), that downstream readers apply."""
+        written to the update log (``candle_updates/batch_id=N``, with a
+        ``width`` column): the upserts, keyed by (width, symbol, candle), that
+        downstream readers apply."""
         accepted, rejected = split_feed(batch, tickers)
         rejected.write.mode("append").parquet(self.quarantine_path)
         batch_current = materialize(
@@ -204,12 +217,17 @@ class QuoteStore:
             current_rows(stored.unionByName(batch_current)).select(*STORED_QUOTE_COLUMNS),
             "quote-merged",
         )
+        emitted: list[DataFrame] = []
+
+        def upserts(width: str, candles: DataFrame) -> DataFrame:
+            return candles.select(F.lit(width).alias("width"), *CANDLE_COLUMNS)
+
         for width in self.widths:
             if width not in HOURLY_WIDTHS:
                 continue
             write_split(ohlc(merged, width), self.candle_path(width), "candle", self.split, overwrite_parts=True)
             touched = touched_buckets(batch_current, width)
-            self._emit(width, recompute_buckets(merged, touched, width), batch_id)
+            emitted.append(upserts(width, recompute_buckets(merged, touched, width)))
         write_split(merged, self.quote_path, "time", self.split, overwrite_parts=True)
         if "1d" in self.widths:
             days = self._distinct(batch_current, "day")
@@ -220,7 +238,7 @@ class QuoteStore:
             daily = materialize(self.spark, rollup(hourly.select(*CANDLE_COLUMNS), "1d"), "candles-1d")
             write_split(daily, self.candle_path("1d"), "candle", self.width_split("1d"), overwrite_parts=True)
             touched = touched_buckets(batch_current, "1d")
-            self._emit("1d", daily.join(touched, ["symbol", "candle"], "left_semi"), batch_id)
+            emitted.append(upserts("1d", daily.join(touched, ["symbol", "candle"], "left_semi")))
         if "1w" in self.widths:
             weeks = self._distinct(batch_current, "week")
             week_days = _days_of_weeks(weeks)
@@ -228,5 +246,6 @@ class QuoteStore:
             weekly = materialize(self.spark, rollup(days_in.select(*CANDLE_COLUMNS), "1w"), "candles-1w")
             write_split(weekly, self.candle_path("1w"), "candle", "week", overwrite_parts=True)
             touched = touched_buckets(batch_current, "1w")
-            self._emit("1w", weekly.join(touched, ["symbol", "candle"], "left_semi"), batch_id)
+            emitted.append(upserts("1w", weekly.join(touched, ["symbol", "candle"], "left_semi")))
+        self._emit(emitted, batch_id)
         return len(parts)

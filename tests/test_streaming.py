@@ -53,8 +53,16 @@ def test_quote_stream_equals_batch_with_restart(spark, sf_small, scratch):
     assert rows(store.quotes().select(*current.columns)) == rows(current)
     for width in ("1m", "1h"):
         assert rows(store.candles(width).select(*C.CANDLE_COLUMNS)) == rows(C.ohlc(current, width))
-    updates = spark.read.parquet(store.update_log_path("1h"))
+    updates = store.updates()
     assert updates.select("batch_id").distinct().count() == 4
+    assert {r.width for r in updates.select("width").distinct().collect()} == {"1m", "1h"}
+    # The last upsert of every (width, symbol, candle) is the stored candle.
+    from pyspark.sql import Window
+
+    last = updates.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("width", "symbol", "candle").orderBy(F.desc("batch_id")))
+    ).where("_r = 1")
+    assert rows(last.where("width = '1h'").select(*C.CANDLE_COLUMNS)) == rows(C.ohlc(current, "1h"))
 
 
 def test_change_stream_equals_batch(spark, sf_small, scratch):
