@@ -251,16 +251,26 @@ def apply_change_batch(
     new logs, both best tables with only the affected keys recomputed, and
     entry links cleared for removed backtests and algorithms."""
     spark = store.spark
+    if backtest_changes is not None and backtest_changes.limit(1).count() == 0:
+        backtest_changes = None
+    if algorithm_changes is not None and algorithm_changes.limit(1).count() == 0:
+        algorithm_changes = None
+    if backtest_changes is None and algorithm_changes is None:
+        return store.current_entry("backtest_log")["version"]
     old = _state(store)
     merged = old.merge(backtest_changes, algorithm_changes)
     version = new_version()
-    # The new logs are written once, into the new version, and every derived
-    # table reads those files rather than the lineage of the merge.
-    paths = {
-        "backtest_log": store.write("backtest_log", merged.backtest_log, version),
-        "algorithm_log": store.write("algorithm_log", merged.algorithm_log, version),
-        "algo_deletes": store.write("algo_deletes", merged.algo_deletes, version),
-    }
+    # New logs are written once, into the new version, and derived tables read
+    # those files. A table the batch cannot change keeps its current files: the
+    # new version's manifest points at them.
+    paths = {"backtest_log": store.current_entry("backtest_log")["path"]}
+    if backtest_changes is not None:
+        paths["backtest_log"] = store.write("backtest_log", merged.backtest_log, version)
+    for name, table in (("algorithm_log", merged.algorithm_log), ("algo_deletes", merged.algo_deletes)):
+        if algorithm_changes is not None:
+            paths[name] = store.write(name, table, version)
+        else:
+            paths[name] = store.current_entry(name)["path"]
     new = X.SiteState(
         spark.read.parquet(paths["backtest_log"]),
         spark.read.parquet(paths["algorithm_log"]),
@@ -289,7 +299,11 @@ def apply_change_batch(
         algo_keys,
         owner_keys,
     )
-    entries = E.clear_links(store.read("competition_entry"), new_backtests, new_algorithms)
+    deletes = [
+        f.where(F.col("op") == "delete").limit(1).count() > 0
+        for f in (backtest_changes, algorithm_changes)
+        if f is not None
+    ]
     seqs = [
         f.agg(F.max("seq")).first()[0]
         for f in (backtest_changes, algorithm_changes)
@@ -298,7 +312,11 @@ def apply_change_batch(
     last_seq = max([s for s in seqs if s is not None], default=None)
     paths["best_algo"] = store.write("best_algo", best_algo, version)
     paths["best_user"] = store.write("best_user", best_user, version)
-    paths["competition_entry"] = store.write("competition_entry", entries, version)
+    if any(deletes):
+        entries = E.clear_links(store.read("competition_entry"), new_backtests, new_algorithms)
+        paths["competition_entry"] = store.write("competition_entry", entries, version)
+    else:
+        paths["competition_entry"] = store.current_entry("competition_entry")["path"]
     store.publish(version, paths, props={"last_seq": last_seq, **(props or {})})
     return version
 
