@@ -71,6 +71,8 @@ JOBS = [
     (browse.list_open_competitions, browse.LIST_OPEN_COMPETITIONS_SQL),
     (browse.search_algorithms, browse.SEARCH_ALGORITHMS_SQL),
     (browse.search_competitions, browse.SEARCH_COMPETITIONS_SQL),
+    (browse.list_user_algorithms, browse.LIST_USER_ALGORITHMS_SQL),
+    (browse.list_competition_entries, browse.LIST_COMPETITION_ENTRIES_SQL),
     (streams.stream_candles_1h, candles.CANDLES_1H_SQL),
     (streams.stream_ingest_quotes, quotes.CURRENT_QUOTES_SQL),
     (streams.stream_best_backtests, changes.REFRESH_BEST_TABLES_SQL),
