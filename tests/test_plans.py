@@ -36,3 +36,13 @@ def test_quote_range_pushes_filters(spark, sf_small):
     text = plan(PQ.quote_range(spark, sf_small))
     assert "PushedFilters: [IsNotNull(time), IsNotNull(symbol), In(symbol" in text or "In(symbol" in text
     assert "GreaterThanOrEqual(time" in text
+
+
+def test_fold_does_not_shuffle_the_log(spark):
+    from candlestack.operators import changes as X
+    from helpers import backtest_changes_df, backtests_df
+
+    log = X.snapshot_log(backtests_df(spark, [(1, 10, 1, 5, "ok", "2024-01-01")]), X.BACKTEST_COLUMNS)
+    events = X.backtest_log_rows(backtest_changes_df(spark, [(1, "insert", None, (2, 10, 1, 6, "ok", "2024-01-02"))]))
+    text = plan(X.fold(log, events))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text
