@@ -251,9 +251,18 @@ def apply_change_batch(
     new logs, both best tables with only the affected keys recomputed, and
     entry links cleared for removed backtests and algorithms."""
     spark = store.spark
-    if backtest_changes is not None and backtest_changes.limit(1).count() == 0:
+    # One small aggregate per feed: its size, last seq and whether it deletes.
+    summary = {}
+    for name, feed in (("backtest", backtest_changes), ("algorithm", algorithm_changes)):
+        if feed is not None:
+            summary[name] = feed.agg(
+                F.count(F.lit(1)).alias("n"),
+                F.max("seq").alias("last_seq"),
+                F.max((F.col("op") == "delete").cast("int")).alias("deletes"),
+            ).first()
+    if backtest_changes is not None and summary["backtest"].n == 0:
         backtest_changes = None
-    if algorithm_changes is not None and algorithm_changes.limit(1).count() == 0:
+    if algorithm_changes is not None and summary["algorithm"].n == 0:
         algorithm_changes = None
     if backtest_changes is None and algorithm_changes is None:
         return store.current_entry("backtest_log")["version"]
@@ -299,17 +308,9 @@ def apply_change_batch(
         algo_keys,
         owner_keys,
     )
-    deletes = [
-        f.where(F.col("op") == "delete").limit(1).count() > 0
-        for f in (backtest_changes, algorithm_changes)
-        if f is not None
-    ]
-    seqs = [
-        f.agg(F.max("seq")).first()[0]
-        for f in (backtest_changes, algorithm_changes)
-        if f is not None
-    ]
-    last_seq = max([s for s in seqs if s is not None], default=None)
+    live = [summary[n] for n, f in (("backtest", backtest_changes), ("algorithm", algorithm_changes)) if f is not None]
+    deletes = [bool(row.deletes) for row in live]
+    last_seq = max([row.last_seq for row in live if row.last_seq is not None], default=None)
     paths["best_algo"] = store.write("best_algo", best_algo, version)
     paths["best_user"] = store.write("best_user", best_user, version)
     if any(deletes):
