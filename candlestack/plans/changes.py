@@ -392,16 +392,12 @@ def touch_edited_at(spark: SparkSession, root: str, now: dt.datetime = TOUCH_NOW
     )
 
 
-def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    return materialize(spark, df, label)
-
-
 def best_algo_on_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Best backtest per algorithm after the feed's inserts and updates."""
     backtests = read_table(spark, root, "backtests")
     algorithms = read_table(spark, root, "algorithms")
-    upserts = _stored(spark, X.upserted_backtests(read_table(spark, root, "backtest_changes")), "upserts")
-    best = _stored(spark, R.best_algo_backtest(backtests, algorithms), "best-algo")
+    upserts = materialize(spark, X.upserted_backtests(read_table(spark, root, "backtest_changes")), "upserts")
+    best = materialize(spark, R.best_algo_backtest(backtests, algorithms), "best-algo")
     out = B.best_algo_on_upsert(best, X.with_upserts(backtests, upserts), algorithms, upserts)
     return out.select("algo_id", "backtest_id", "score")
 
@@ -411,7 +407,7 @@ def best_algo_on_delete(spark: SparkSession, root: str) -> DataFrame:
     backtests = read_table(spark, root, "backtests")
     algorithms = read_table(spark, root, "algorithms")
     deleted = X.deleted_backtest_ids(read_table(spark, root, "backtest_changes"))
-    best = _stored(spark, R.best_algo_backtest(backtests, algorithms), "best-algo")
+    best = materialize(spark, R.best_algo_backtest(backtests, algorithms), "best-algo")
     remaining = backtests.join(deleted, "id", "left_anti")
     return B.best_algo_on_delete(best, remaining, algorithms, deleted).select("algo_id", "backtest_id", "score")
 
@@ -421,8 +417,8 @@ def best_user_on_upsert(spark: SparkSession, root: str) -> DataFrame:
     backtests = read_table(spark, root, "backtests")
     algorithms = read_table(spark, root, "algorithms")
     accounts = read_table(spark, root, "accounts")
-    upserts = _stored(spark, X.upserted_backtests(read_table(spark, root, "backtest_changes")), "upserts")
-    best = _stored(spark, R.best_user_backtest(backtests, algorithms, accounts), "best-user")
+    upserts = materialize(spark, X.upserted_backtests(read_table(spark, root, "backtest_changes")), "upserts")
+    best = materialize(spark, R.best_user_backtest(backtests, algorithms, accounts), "best-user")
     out = B.best_user_on_upsert(best, X.with_upserts(backtests, upserts), algorithms, accounts, upserts)
     return out.select("owner", "backtest_id", "score")
 
@@ -433,7 +429,7 @@ def best_user_on_delete(spark: SparkSession, root: str) -> DataFrame:
     algorithms = read_table(spark, root, "algorithms")
     accounts = read_table(spark, root, "accounts")
     deleted = X.deleted_backtest_ids(read_table(spark, root, "backtest_changes"))
-    best = _stored(spark, R.best_user_backtest(backtests, algorithms, accounts), "best-user")
+    best = materialize(spark, R.best_user_backtest(backtests, algorithms, accounts), "best-user")
     remaining = backtests.join(deleted, "id", "left_anti")
     out = B.best_user_on_delete(best, remaining, algorithms, accounts, deleted)
     return out.select("owner", "backtest_id", "score")
@@ -445,7 +441,7 @@ def best_user_on_publish(spark: SparkSession, root: str) -> DataFrame:
     algorithms = read_table(spark, root, "algorithms")
     accounts = read_table(spark, root, "accounts")
     flips = X.published_ids(read_table(spark, root, "algorithm_changes"), public=True)
-    best = _stored(spark, R.best_user_backtest(backtests, algorithms, accounts), "best-user")
+    best = materialize(spark, R.best_user_backtest(backtests, algorithms, accounts), "best-user")
     now_public = X.set_public(algorithms, flips, True)
     out = B.best_user_on_publish(best, backtests, now_public, accounts, flips)
     return out.select("owner", "backtest_id", "score")
@@ -457,7 +453,7 @@ def best_user_on_unpublish(spark: SparkSession, root: str) -> DataFrame:
     algorithms = read_table(spark, root, "algorithms")
     accounts = read_table(spark, root, "accounts")
     flips = X.published_ids(read_table(spark, root, "algorithm_changes"), public=False)
-    best = _stored(spark, R.best_user_backtest(backtests, algorithms, accounts), "best-user")
+    best = materialize(spark, R.best_user_backtest(backtests, algorithms, accounts), "best-user")
     now_private = X.set_public(algorithms, flips, False)
     out = B.best_user_on_unpublish(best, backtests, now_private, accounts, flips)
     return out.select("owner", "backtest_id", "score")
