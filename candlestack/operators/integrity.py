@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestack.functions.columns import is_complete
-from candlestack.functions.frames import broadcast_if_small, number_rows
+from candlestack.functions.frames import number_rows
 from candlestack.schemas import DEFAULTS, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, ROW_KEY, UNIQUE
 
 
@@ -96,13 +96,15 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null references with no parent row. The parent keys are reduced to
-    their distinct values first, and broadcast when a count shows them small."""
+    their distinct values first; parent key sets grow with the data, so the
+    join strategy is left to adaptive execution, which broadcasts a side only
+    once its shuffled size is known to be small (no extra counting pass)."""
     parts = []
     for fk in FOREIGN_KEYS:
         if fk.child not in tables or fk.parent not in tables:
             continue
         child, parent = tables[fk.child], tables[fk.parent]
-        keys = broadcast_if_small(
+        keys = (
             parent.where(F.col(fk.parent_column).isNotNull())
             .select(F.col(fk.parent_column).alias("_ref"))
             .distinct()
