@@ -161,9 +161,11 @@ class QuoteStore:
 
     def create_empty(self) -> None:
         """Create the quote and candle tables with no rows."""
-        write_split(empty_frame(self.spark, self._quote_schema()), self.quote_path, "time", self.split)
+        empty_quotes = empty_frame(self.spark, self._quote_schema())
+        write_split(empty_quotes, self.quote_path, "time", self.split, balance=False)
         for width in self.widths:
-            write_split(empty_frame(self.spark, CANDLE), self.candle_path(width), "candle", self.width_split(width))
+            empty = empty_frame(self.spark, CANDLE)
+            write_split(empty, self.candle_path(width), "candle", self.width_split(width), balance=False)
 
     def initialize(self, feed_rows: DataFrame, tickers: DataFrame) -> None:
         """Create the store from a first set of feed rows."""

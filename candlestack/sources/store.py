@@ -65,18 +65,22 @@ SPLIT_TYPES = {"week": T.DateType(), "day": T.DateType(), "hour": T.StringType()
 
 
 def write_split(
-    df: DataFrame, path: str, time_col: str, split: str, overwrite_parts: bool = False
+    df: DataFrame,
+    path: str,
+    time_col: str,
+    split: str,
+    overwrite_parts: bool = False,
+    balance: bool = True,
 ) -> None:
     """Write ``df`` into one folder per ``split`` value, files sorted by symbol
     and time, rebalanced on the split so a large part is spread over several
     tasks and small ones are merged. With ``overwrite_parts`` only the parts
-    present in ``df`` are replaced (dynamic partition overwrite)."""
+    present in ``df`` are replaced (dynamic partition overwrite). ``balance=False``
+    skips the rebalance, for frames known to be empty or tiny."""
     data = df if split in df.columns else df.withColumn(split, split_value(time_col, split))
-    writer = (
-        data.hint("rebalance", split)
-        .sortWithinPartitions(split, "symbol", time_col)
-        .write.partitionBy(split)
-    )
+    if balance:
+        data = data.hint("rebalance", split)
+    writer = data.sortWithinPartitions(split, "symbol", time_col).write.partitionBy(split)
     if overwrite_parts:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
