@@ -14,8 +14,10 @@ rewriting only the parts it touches:
 1. rows with no time or an unlisted symbol are set aside with a reason;
 2. the stored quotes of the touched parts and the batch are reduced to the
    current row per (symbol, time), whatever the lateness of the batch rows;
-3. candles of widths up to one hour are recomputed for the touched parts from
-   those quotes, which hold every quote of those parts;
+3. candles of widths up to one hour are recomputed from those quotes, which
+   hold every quote of the touched parts: either whole parts, or (with
+   ``keep_untouched``) only the touched buckets, the other stored candles of
+   those parts being kept as they are;
 4. daily candles of the touched days are rolled up from the stored hourly
    candles, and weekly candles of the touched weeks from the stored daily ones;
 5. each part is written with a dynamic partition overwrite, and the candles
@@ -113,14 +115,24 @@ class QuoteStore:
     rewrites only the parts it touches."""
 
     def __init__(
-        self, spark: SparkSession, root: str, widths: Sequence[str] = ("1h",), split: str = "day"
+        self,
+        spark: SparkSession,
+        root: str,
+        widths: Sequence[str] = ("1h",),
+        split: str = "day",
+        keep_untouched: bool = False,
     ):
+        """With ``keep_untouched`` only the candles of the buckets a batch
+        touches are recomputed and every other stored candle of the rewritten
+        parts is kept as stored; otherwise the parts' candles are rebuilt from
+        their quotes (same values, one read fewer)."""
         if split not in SPLITS:
             raise ValueError(f"split must be one of {SPLITS}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.widths = kept_widths(widths)
         self.split = split
+        self.keep_untouched = keep_untouched
 
     def width_split(self, width: str) -> str:
         """The split of a candle table: that of the quotes up to one hour, days
@@ -227,9 +239,20 @@ class QuoteStore:
         for width in self.widths:
             if width not in HOURLY_WIDTHS:
                 continue
-            write_split(ohlc(merged, width), self.candle_path(width), "candle", self.split, overwrite_parts=True)
             touched = touched_buckets(batch_current, width)
-            emitted.append(upserts(width, recompute_buckets(merged, touched, width)))
+            recomputed = recompute_buckets(merged, touched, width)
+            if self.keep_untouched:
+                kept = (
+                    self.candles(width)
+                    .where(F.col(self.split).isin(parts))
+                    .select(*CANDLE_COLUMNS)
+                    .join(touched, ["symbol", "candle"], "left_anti")
+                )
+                fresh = materialize(self.spark, kept.unionByName(recomputed), f"candles-{width}")
+            else:
+                fresh = ohlc(merged, width)
+            write_split(fresh, self.candle_path(width), "candle", self.split, overwrite_parts=True)
+            emitted.append(upserts(width, recomputed))
         write_split(merged, self.quote_path, "time", self.split, overwrite_parts=True)
         if "1d" in self.widths:
             days = self._distinct(batch_current, "day")

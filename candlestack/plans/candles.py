@@ -172,7 +172,11 @@ def refresh_candles_1h(
     merge the rows received from ``cutoff`` on as one change batch, recomputing
     only the buckets the batch touches, and return the refreshed table."""
     qs = QuoteStore(
-        spark, store or new_run_dir(spark, "quote-store"), widths=("1h",), split=configured_split(spark)
+        spark,
+        store or new_run_dir(spark, "quote-store"),
+        widths=("1h",),
+        split=configured_split(spark),
+        keep_untouched=True,
     )
     feed = read_table(spark, root, "quote_feed")
     tickers = read_table(spark, root, "tickers")

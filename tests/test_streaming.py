@@ -111,8 +111,9 @@ def test_every_split_merges_to_batch_result(spark, scratch):
     tickers = spark.createDataFrame([("AAA", "X:AAA")], TICKERS)
     feed = spark.createDataFrame(first + second, QUOTE_FEED)
     current = Q.current_quotes(feed, tickers)
-    for split in ("hour", "day", "week"):
-        store = QuoteStore(spark, os.path.join(scratch, split), widths=("1m", "1h", "1d", "1w"), split=split)
+    for split, keep in (("hour", False), ("day", False), ("week", False), ("day", True)):
+        folder = os.path.join(scratch, f"{split}-{keep}")
+        store = QuoteStore(spark, folder, widths=("1m", "1h", "1d", "1w"), split=split, keep_untouched=keep)
         store.create_empty()
         store.merge(spark.createDataFrame(first, QUOTE_FEED), tickers, batch_id=0)
         store.merge(spark.createDataFrame(second, QUOTE_FEED), tickers, batch_id=1)
