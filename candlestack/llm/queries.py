@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestack.llm.lm_score import score_texts
+from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import pack_documents
 from candlestack.llm.sharding import interleave_shards
 from candlestack.llm.token_store import read_token_store, with_ids_crc32, write_token_store
@@ -65,3 +66,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("held_out", ~F.col("learned")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents whose two-word shingles are at least 80 % alike."""
+    return near_duplicates(read_corpus(spark, root), width=2, percent=80)
