@@ -13,6 +13,7 @@ from candlestack.llm.lm_score import score_texts
 from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import pack_documents
 from candlestack.llm.sharding import interleave_shards
+from candlestack.llm.suffix_dedup import remove_repeats
 from candlestack.llm.token_store import read_token_store, with_ids_crc32, write_token_store
 from candlestack.session import new_run_dir
 from candlestack.sources.tables import table_path
@@ -71,3 +72,12 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose two-word shingles are at least 80 % alike."""
     return near_duplicates(read_corpus(spark, root), width=2, percent=80)
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove what any 400 bytes of the documents repeat, and describe the rest."""
+    cut = remove_repeats(read_corpus(spark, root), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -126,6 +126,11 @@ class SpanHasher:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._shift[start])
 
+    def every(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from each position that has so many."""
+        n = max(0, len(self._sums) - length)
+        return mix((self._sums[length:] - self._sums[:n]) * self._shift[:n])
+
 
 def row_slices(row: np.ndarray, n: int) -> np.ndarray:
     """Where each row's entries begin in an array sorted by row (n + 1 bounds)."""
