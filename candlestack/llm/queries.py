@@ -6,15 +6,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlestack.llm.lm_score import score_texts
 from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import pack_documents
+from candlestack.llm.quality import fit_quality, score_quality
+from candlestack.llm.rule_cascade import apply_rules
 from candlestack.llm.sharding import interleave_shards
 from candlestack.llm.suffix_dedup import remove_repeats
 from candlestack.llm.token_store import read_token_store, with_ids_crc32, write_token_store
+from candlestack.llm.toxicity import fit_toxicity, score_toxicity
 from candlestack.session import new_run_dir
 from candlestack.sources.tables import table_path
 
@@ -33,6 +36,11 @@ def vocabulary_text(name: str = "word_bpe_49k.json", folder: str | None = None)
         return f.read()
 
 
+def _remainder(n: int) -> Column:
+    """The checksum of a document's id modulo ``n``, which sets texts apart for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
 def token_ids_stored(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents into a token store and report what its files hold:
     each document's position in the stream of ids, its size and a checksum."""
@@ -62,8 +70,7 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents under a byte model of nine tenths of them."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
-    scored = score_texts(read_corpus(spark, root), learn=~held_out)
+    scored = score_texts(read_corpus(spark, root), learn=_remainder(10) != 0)
     return scored.withColumn("held_out", ~F.col("learned")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
@@ -81,3 +88,40 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents for toxicity; a quarter's labels are never learned from."""
+    docs = read_corpus(spark, root)
+    learn = read_corpus(spark, root, "labels").where(_remainder(4) != 2).select("doc_id", "toxic")
+    weights = fit_toxicity(docs.select("doc_id", "text").join(learn, "doc_id"))
+    return score_toxicity(docs, weights).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents for quality; a fifth's labels are never learned from."""
+    docs = read_corpus(spark, root)
+    trusted = read_corpus(spark, root, "labels").where((_remainder(5) != 0) & (F.col("quality") == 1)).select("doc_id")
+    model = fit_quality(docs.select("doc_id", "text").join(trusted, "doc_id"), docs)
+    return score_quality(docs, model).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Judge all documents by size, repetition and the rule cascade."""
+    judged = apply_rules(read_corpus(spark, root).select("doc_id", "text"))
+    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & F.col("failed_rule").isNull()).alias("kept"),
+        "failed_rule",
+    )
