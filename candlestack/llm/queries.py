@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlestack.llm.decontaminate import find_leaks
 from candlestack.llm.lm_score import score_texts
 from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import pack_documents
@@ -125,3 +126,8 @@ def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
         (~failed & F.col("failed_rule").isNull()).alias("kept"),
         "failed_rule",
     )
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """All pairs of documents and benchmark items that they hold."""
+    return find_leaks(read_corpus(spark, root), read_corpus(spark, root, "benchmark"))

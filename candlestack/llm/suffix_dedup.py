@@ -18,7 +18,7 @@ blocks is merged on its own, so a passage found everywhere has no task to itself
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -227,7 +227,7 @@ def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suff
         # An anchor's stretches start fewer than ``length`` bytes apart, so what they cover is one span.
         return pa.table({"key": key, "start": (base + start[new]).astype(np.int32), "end": (base + start[last] + length).astype(np.int32)})
 
-    sent = keyed.join(wanted, "key").select("id", "key", "text", "at", "first", "last", "seed", "n").mapInArrow(send, _RUN)
+    sent = keyed.join(wanted, "key").select("key", "text", "at", "first", "last", "seed", "n").mapInArrow(send, _RUN)
     return sent.groupBy("bucket").applyInArrow(merge, "key long, start int, end int")
 
 
@@ -248,18 +248,19 @@ def _runs(held: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names=names)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (), block: int = BLOCK, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """Remove every byte that lies in a stretch of ``length`` bytes which also
     starts anywhere else, in the same text or another.
 
-    Returns the id, ``n_bytes``, ``spans`` (the removed runs as start and end in
+    Returns the id, the columns named in ``keep``, ``n_bytes``, ``spans`` (the removed runs as start and end in
     bytes, in order) and ``kept`` (the remaining bytes). Texts are judged as given, so all
     places of a repeat go. A null text is empty; matches never cross texts; repeated rows
     repeat each other's text."""
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    keyed = rows.select("id", F.xxhash64("id", "text").alias("key"), "text")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    others = F.struct(*(F.col(c) for c in keep), F.lit(0).alias("_"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("key"), text.alias("text"), others.alias("others"))
     spans = repeated_spans(keyed, length, block, group_suffixes).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
-    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"id {keyed.schema['id'].dataType.simpleString()}, others {keyed.schema['others'].dataType.simpleString()}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
@@ -277,7 +278,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 spans_.append(merged)
                 kept.append(b"".join([*rest, text[at:]]))
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.record_batch([batch.column(0), pa.array(np.diff(texts.bounds)), pa.array(spans_, kind), pa.array(kept, pa.binary())], names=["id", "n_bytes", "spans", "kept"])
-
-    joined = keyed.join(spans, "key", "left").select("id", "text", "found")
-    return joined.mapInArrow(cut, f"id {id_type}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary").withColumnRenamed("id", id_col)
+            yield pa.record_batch(
+                [batch.column(0), batch.column(3), pa.array(np.diff(texts.bounds)), pa.array(spans_, kind), pa.array(kept, pa.binary())],
+                names=["id", "others", "n_bytes", "spans", "kept"],
+            )
+
+    joined = keyed.join(spans, "key", "left").select("id", "text", "found", "others")
+    return joined.mapInArrow(cut, f"{schema}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary").select(
+        F.col("id").alias(id_col), *(F.col("others")[c].alias(c) for c in keep), "n_bytes", "spans", "kept"
+    )

@@ -103,12 +103,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_powers: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i < n."""
-    out = np.full(n, base, np.uint64)
-    if n:
+    """``base ** i`` modulo 2**64 for i < n; up to a slice's length they are kept."""
+    if len(_powers.get(base, ())) < n:
+        out = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         out[0] = 1
-    return np.multiply.accumulate(out)
+        np.multiply.accumulate(out, out=out)
+        if n > SLICE_BYTES + 1:
+            return out
+        _powers[base] = out
+    return _powers[base][:n]
 
 
 class SpanHasher:

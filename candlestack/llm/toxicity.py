@@ -8,7 +8,7 @@ name that merely goes along with toxic labels gets no weight.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -158,16 +158,39 @@ def _fit_logistic(label: np.ndarray, own: list, twins: list, features: int, pena
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, score`` (0 to 1) of every whole text; a null text counts as empty."""
-    parts = np.flatnonzero(weights[:-1])
-    values, intercept = weights[parts].astype(np.float64), float(weights[-1])
+    score = _scorer(weights)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.full(1 << BITS, -1, np.int64)
-        place[parts] = np.arange(len(parts))
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
-            row, feature = _chosen(texts, place)
-            total = np.bincount(row, values[feature], len(texts)) + intercept
-            yield pa.record_batch([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], names=["id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(score(texts))], names=["id", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(score, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(describe, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+
+
+def drop_toxic(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores less than ``threshold``, with all their columns."""
+    score = _scorer(weights)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches, text_col):
+            yield batch.filter(pa.array(score(texts) < threshold))
+
+    return docs.mapInArrow(sift, docs.schema)
+
+
+def _scorer(weights: np.ndarray) -> Callable[[Texts], np.ndarray]:
+    """The model as a function that takes little room when it is sent to tasks."""
+    parts = np.flatnonzero(weights[:-1])
+    values, intercept = weights[parts].astype(np.float64), float(weights[-1])
+    place: list[np.ndarray] = []
+
+    def score(texts: Texts) -> np.ndarray:
+        if not place:
+            place.append(np.full(1 << BITS, -1, np.int64))
+            place[0][parts] = np.arange(len(parts))
+        row, feature = _chosen(texts, place[0])
+        total = np.bincount(row, values[feature], len(texts)) + intercept
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+    return score
