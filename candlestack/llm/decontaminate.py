@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -72,14 +73,23 @@ def _passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row, start, np.minimum(start + PASSAGE, bounds[row + 1])
 
 
-def _vectors(buckets: np.ndarray, start: np.ndarray, end: np.ndarray, weight: np.ndarray, space: np.ndarray) -> np.ndarray:
-    """The passages' weighed words, summed in ``space`` (a row for each bucket)."""
-    out = np.empty((len(start), space.shape[1]), np.float32)
+@dataclass
+class Space:
+    """Directions for word buckets: ``rows[place[bucket]]``. Buckets without words
+    in the benchmark share the last row, which is zero."""
+
+    place: np.ndarray
+    rows: np.ndarray
+
+
+def _vectors(buckets: np.ndarray, start: np.ndarray, end: np.ndarray, weight: np.ndarray, space: Space) -> np.ndarray:
+    """The passages' weighed words, summed in ``space``."""
+    out = np.empty((len(start), space.rows.shape[1]), np.float32)
     for i in range(0, len(start), 1000):
         a, b = start[i : i + 1000], end[i : i + 1000]
         size = b - a
         at = buckets[np.repeat(a - (np.cumsum(size) - size), size) + np.arange(size.sum())]
-        out[i : i + 1000] = np.add.reduceat(space[at] * weight[at, None], np.cumsum(size) - size, axis=0) if len(at) else 0
+        out[i : i + 1000] = np.add.reduceat(space.rows[space.place[at]] * weight[at, None], np.cumsum(size) - size, axis=0) if len(at) else 0
     return out
 
 
@@ -106,45 +116,54 @@ def word_weights(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
     return np.log((df[-1] + 2) / (df[:-1] + 1)).astype(np.float32)
 
 
-def latent_space(items: DataFrame, weight: np.ndarray, rank: int = RANK, rounds: int = 2, seed: int = 5) -> np.ndarray:
+def latent_space(items: DataFrame, weight: np.ndarray, rank: int = RANK, rounds: int = 2, seed: int = 5) -> Space:
     """The leading right singular vectors of the TF-IDF matrix of all passages of
-    ``items.text``, one row for each word bucket.
+    ``items.text``.
 
     Randomised range finding: tasks multiply their passages with a thin matrix and
-    back, and only the sums, whose size doesn't depend on the number of passages,
-    reach the driver."""
+    back, and only the sums, at most a row for each bucket, reach the driver."""
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in slices(batches):
+            yield pa.record_batch([pa.array(np.unique(_bucket(word_keys(texts)[0])))], names=["bucket"])
+
+    used = np.sort(items.select("text").mapInArrow(hold, "bucket long").distinct().toPandas()["bucket"].to_numpy())
+    place = np.full(1 << BITS, len(used), np.int32)
+    place[used] = np.arange(len(used))
+
+    def product(rows: np.ndarray) -> np.ndarray:
+        space = Space(place, np.vstack([rows, np.zeros_like(rows[:1])]).astype(np.float32))
 
-    def product(space: np.ndarray) -> np.ndarray:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(space)
+            total = np.zeros_like(space.rows)
             for _, texts in slices(batches):
                 keys, bounds = word_keys(texts)
                 buckets = _bucket(keys)
                 _, start, end = _passages(bounds)
-                thin = _vectors(buckets, start, end, weight, space)
-                for a, b, v in zip(start, end, thin):
-                    np.add.at(total, buckets[a:b], weight[buckets[a:b], None] * v)
+                for a, b, v in zip(start, end, _vectors(buckets, start, end, weight, space)):
+                    np.add.at(total, space.place[buckets[a:b]], weight[buckets[a:b], None] * v)
             at = np.flatnonzero(total.any(1))
-            yield pa.record_batch([pa.array(at), pa.array(at >> 6), pa.array([total[i].tobytes() for i in at], pa.binary())], names=["bucket", "part", "sums"])
+            yield pa.record_batch([pa.array(at), pa.array(at >> 8), pa.array([total[i].tobytes() for i in at], pa.binary())], names=["row", "part", "sums"])
 
         def add(table: pa.Table) -> pa.Table:
-            rows = np.stack([np.frombuffer(x, np.float32) for x in table["sums"].to_pylist()])
-            at, which = np.unique(table["bucket"].to_numpy(), return_inverse=True)
-            sums = np.zeros((len(at), rows.shape[1]), np.float32)
-            np.add.at(sums, which, rows)
-            return pa.table({"bucket": at, "sums": pa.array([s.tobytes() for s in sums], pa.binary())})
-
-        summed = items.select("text").mapInArrow(multiply, "bucket long, part long, sums binary").groupBy("part").applyInArrow(add, "bucket long, sums binary").collect()
-        out = np.zeros_like(space)
-        for r in summed:
-            out[r["bucket"]] = np.frombuffer(r["sums"], np.float32)
+            sums = np.stack([np.frombuffer(x, np.float32) for x in table["sums"].to_pylist()])
+            at, which = np.unique(table["row"].to_numpy(), return_inverse=True)
+            total = np.zeros((len(at), sums.shape[1]), np.float32)
+            np.add.at(total, which, sums)
+            return pa.table({"row": at, "sums": pa.array([s.tobytes() for s in total], pa.binary())})
+
+        out = np.zeros(rows.shape, np.float32)
+        for r in items.select("text").mapInArrow(multiply, "row long, part long, sums binary").groupBy("part").applyInArrow(add, "row long, sums binary").collect():
+            out[r["row"]] = np.frombuffer(r["sums"], np.float32)
         return out
 
-    space = np.random.default_rng(seed).standard_normal((1 << BITS, rank + 8)).astype(np.float32)
-    for _ in range(rounds):
-        space = np.linalg.qr(product(space))[0].astype(np.float32)
-    _, turn = np.linalg.eigh(space.T @ product(space))
-    return np.ascontiguousarray((space @ turn[:, ::-1])[:, :rank], np.float32)
+    rank = min(rank, len(used))
+    rows = np.random.default_rng(seed).standard_normal((len(used), min(rank + 8, len(used)))).astype(np.float32)
+    if len(used):
+        for _ in range(rounds):
+            rows = np.linalg.qr(product(rows))[0]
+        rows = rows @ np.linalg.eigh(rows.T @ product(rows))[1][:, ::-1]
+    return Space(place, np.vstack([rows[:, :rank], np.zeros((1, rank))]).astype(np.float32))
 
 
 def find_leaks(
@@ -170,6 +189,7 @@ def find_leaks(
     types = [df.schema[c].dataType.simpleString() for df, c in ((rows, "id"), (wanted, "item"))]
     schema = f"id {types[0]}, item {types[1]}, cosine double, overlap double"
     weight = word_weights(rows.select("text"))
+    # Items are searched for in turns, so what a task is sent has a bound.
     turns = int(wanted.count() // items_at_once + 1)
     found = []
     for turn in range(turns):
@@ -189,7 +209,7 @@ def _text_array(values: list[str | None]) -> Texts:
     return Texts(np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in raw])]).astype(np.int64))
 
 
-def _search(items, weight: np.ndarray, space: np.ndarray, cosine: float, overlap: float):
+def _search(items, weight: np.ndarray, space: Space, cosine: float, overlap: float):
     """The task that looks for ``items`` in batches of documents."""
     keys, bounds = word_keys(_text_array(items["text"].tolist()))
     buckets = _bucket(keys)
