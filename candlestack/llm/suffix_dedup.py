@@ -12,7 +12,8 @@ how far it agrees with the last one taken, and never compares those bytes again.
 The merged order gives every suffix its longest match, and with it the
 stretches that may repeat; hashes of whole stretches then settle which do.
 
-A seed with more than ``BLOCK`` suffixes is cut into blocks, and each pair of
+Anchors amid equal bytes, as in whole copies of a text, are settled by a hash of
+those bytes, and one of them is sorted for all. A seed with more than ``BLOCK`` suffixes is cut into blocks, and each pair of
 blocks is merged on its own, so a passage found everywhere has no task to itself.
 """
 
@@ -41,12 +42,14 @@ _RUN = "bucket long, keys binary, places binary, shared binary, tails binary, le
 def anchors(texts: Texts, length: int, seed: int = SEED) -> tuple[np.ndarray, ...]:
     """The anchors of all stretches of ``length`` bytes: the row of each, its
     position, the first and last start of the stretches it stands for (positions
-    within the text), and the hash of its seed. Shorter texts have none."""
-    none = (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
+    within the text), the hash of its seed, and that of all the bytes it stands for.
+    Shorter texts have none."""
+    none = (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     rows = np.flatnonzero(np.diff(texts.bounds) >= length)
     if not len(rows):
         return none
-    hashes = SpanHasher(texts.data).every(seed)
+    hasher = SpanHasher(texts.data)
+    hashes = hasher.every(seed)
     width = length - seed + 1
     keyed = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
     padded = np.full(-(-len(keyed) // width) * width, np.iinfo(np.uint64).max, np.uint64)
@@ -61,7 +64,8 @@ def anchors(texts: Texts, length: int, seed: int = SEED) -> tuple[np.ndarray, ..
     new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (row[1:] != row[:-1])]))
     last = np.append(new[1:], len(at)) - 1
     base = texts.bounds[row[new]]
-    return row[new], at[new] - base, start[new] - base, start[last] - base, hashes[at[new]]
+    around = mix(hasher(start[new], start[last] + length) + (at[new] - start[new]).astype(np.uint64))
+    return row[new], at[new] - base, start[new] - base, start[last] - base, hashes[at[new]], around
 
 
 def agreement(a: bytes, b: bytes, known: int) -> int:
@@ -148,16 +152,20 @@ def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suff
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
-            row, at, first, last, seed = anchors(texts, length)
-            columns = [batch.column(0).take(pa.array(row)), *(pa.array(x.astype(np.int32)) for x in (at, first, last)), pa.array(seed.view(np.int64))]
-            yield pa.record_batch(columns, names=["key", "at", "first", "last", "seed"])
-
-    found = materialize(spark, keyed.select("key", "text").mapInArrow(find, "key long, at int, first int, last int, seed long"), "anchors")
-    again = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            row, *places, seed, around = anchors(texts, length)
+            columns = [batch.column(0).take(pa.array(row)), *(pa.array(x.astype(np.int32)) for x in places), *(pa.array(x.view(np.int64)) for x in (seed, around))]
+            yield pa.record_batch(columns, names=["key", "at", "first", "last", "seed", "around"])
+
+    found = materialize(spark, keyed.select("key", "text").mapInArrow(find, "key long, at int, first int, last int, seed long, around long"), "anchors")
+    # Anchors amid equal bytes repeat each other whole; one of them is sorted for all.
+    kinds = materialize(spark, found.groupBy("seed", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "at", "first", "last")).alias("one")), "kinds")
+    copied = found.join(kinds.where("copies > 1").select("seed", "around"), ["seed", "around"]).select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    again = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     total = again.agg(F.sum("n")).first()[0] or 0
     buckets = int(total // group_suffixes + 1)
     wanted = (
-        found.join(again, "seed")
+        kinds.select("seed", "one.*")
+        .join(again, "seed")
         .groupBy("key")
         .agg(*(F.collect_list(c).alias(c) for c in ("at", "first", "last", "seed", "n")))
     )
@@ -228,7 +236,7 @@ def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suff
         return pa.table({"key": key, "start": (base + start[new]).astype(np.int32), "end": (base + start[last] + length).astype(np.int32)})
 
     sent = keyed.join(wanted, "key").select("key", "text", "at", "first", "last", "seed", "n").mapInArrow(send, _RUN)
-    return sent.groupBy("bucket").applyInArrow(merge, "key long, start int, end int")
+    return sent.groupBy("bucket").applyInArrow(merge, "key long, start int, end int").unionByName(copied)
 
 
 def _runs(held: list[tuple]) -> pa.RecordBatch:
