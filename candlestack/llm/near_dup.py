@@ -34,6 +34,9 @@ COORDINATES = 64
 MATCHES = 40
 BLOCK = 4096
 
+# Size of the bitmap that marks which documents have near ones.
+_BITMAP = 1 << 25
+
 _STEP = 0xD6E8FEB86659FD93
 
 
@@ -222,14 +225,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     lists = _blocked(rarest.join(classes.select("id", "sig"), "id"), "pair", "n", block)
     families = materialize(spark, connected_components(_linked(lists, "sig", _colliding)), "families")
 
+    # A bitmap of fixed size keeps most other documents' shingles out of the exchange.
+    place = F.pmod(F.xxhash64("id"), F.lit(_BITMAP))
+    marked = families.groupBy(F.bitmap_bucket_number(place + 1).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits"))
+    marks = np.zeros(_BITMAP // 8, np.uint8)
+    for r in marked.collect():
+        marks[(r["part"] - 1) * 4096 : r["part"] * 4096] = np.frombuffer(r["bits"], np.uint8)
+
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
-            found, bounds = shingles(texts, width)
-            sets = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.record_batch([*(batch.column(c) for c in ("id", "root", "n")), pa.array(sets, pa.binary())], names=["id", "root", "n", "shingles"])
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((marks[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+            for part, texts in slices(iter([batch])):
+                found, bounds = shingles(texts, width)
+                sets = [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.record_batch([part.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
     sized = families.join(families.groupBy("root").agg(F.count(F.lit(1)).alias("n")), "root")
-    sets = rows.join(sized, "id").select("id", "root", "n", "text").mapInArrow(collect_sets, "id long, root long, n long, shingles binary")
+    sets = rows.where("id is not null").select("id", "text", place.alias("place")).mapInArrow(collect_sets, "id long, shingles binary").join(sized, "id")
     linked = connected_components(_linked(_blocked(sets, "root", "n", block), "shingles", _similar(percent)))
     roots = classes.join(linked, "id", "left").select("n_shingles", "d1", "d2", F.coalesce("root", "id").alias("component_id"))
     return (
