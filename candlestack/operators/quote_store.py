@@ -49,7 +49,7 @@ from candlestack.operators.candles import (
 )
 from candlestack.operators.quotes import QUOTE_COLUMNS, current_rows
 from candlestack.schemas import CANDLE, QUOTE_FEED
-from candlestack.sources.store import materialize, read_split, split_value, write_split
+from candlestack.sources.store import materialize, path_exists, read_split, split_value, write_split
 
 STORED_QUOTE_COLUMNS = (*QUOTE_COLUMNS, "received_at", "msg_id")
 HOURLY_WIDTHS = ("1m", "5m", "15m", "30m", "1h")
@@ -172,12 +172,14 @@ class QuoteStore:
         return read_split(self.spark, self.candle_path(width), CANDLE, self.width_split(width))
 
     def create_empty(self) -> None:
-        """Create the quote and candle tables with no rows."""
+        """Create the quote and candle tables that don't exist yet, with no rows; stored ones stay."""
         empty_quotes = empty_frame(self.spark, self._quote_schema())
-        write_split(empty_quotes, self.quote_path, "time", self.split, balance=False)
+        if not path_exists(self.spark, self.quote_path):
+            write_split(empty_quotes, self.quote_path, "time", self.split, balance=False)
         for width in self.widths:
-            empty = empty_frame(self.spark, CANDLE)
-            write_split(empty, self.candle_path(width), "candle", self.width_split(width), balance=False)
+            if not path_exists(self.spark, self.candle_path(width)):
+                empty = empty_frame(self.spark, CANDLE)
+                write_split(empty, self.candle_path(width), "candle", self.width_split(width), balance=False)
 
     def initialize(self, feed_rows: DataFrame, tickers: DataFrame) -> None:
         """Create the store from a first set of feed rows."""

@@ -48,9 +48,11 @@ def public_backtests(backtests: DataFrame, algorithms: DataFrame) -> DataFrame:
 
 
 def top_score_backtests(backtests: DataFrame) -> DataFrame:
-    """Every complete backtest reaching its algorithm's top score, ties included."""
+    """Every complete backtest reaching its algorithm's top score, ties included.
+    Top scores are taken first and joined back, so the ties of one algorithm can be split over tasks."""
     done = completed_backtests(backtests).where(F.col("algo").isNotNull())
-    return top_per_group(done, ["algo"], [F.desc("score")], n=1, ties=True)
+    top = done.groupBy("algo").agg(F.max("score").alias("score"))
+    return done.join(top, ["algo", "score"], "left_semi").select(done.columns)
 
 
 def best_per(candidates: DataFrame, key: str) -> DataFrame:
@@ -73,8 +75,10 @@ def user_candidates(backtests: DataFrame, algorithms: DataFrame, accounts: DataF
 
 
 def best_algo_backtest(backtests: DataFrame, algorithms: DataFrame) -> DataFrame:
-    """Every algorithm, public or not, with its best complete backtest."""
-    best = best_per(algo_candidates(backtests, algorithms), "algo")
+    """Every algorithm, public or not, with its best complete backtest. The best are
+    picked before the join, so an algorithm's backtests are cut down where they are read."""
+    done = completed_backtests(backtests).where(F.col("algo").isNotNull())
+    best = best_per(done, "algo").join(existing_algorithm_ids(algorithms), "algo", "left_semi")
     return best.select(
         F.col("algo").alias("algo_id"), F.col("id").alias("backtest_id"), "score", "created"
     )
@@ -83,7 +87,8 @@ def best_algo_backtest(backtests: DataFrame, algorithms: DataFrame) -> DataFrame
 def best_user_backtest(backtests: DataFrame, algorithms: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every user with their best complete backtest on a public algorithm,
     grouped by the backtest's own owner."""
-    best = best_per(user_candidates(backtests, algorithms, accounts), "owner")
+    public = completed_backtests(backtests).join(public_algorithm_ids(algorithms), "algo", "left_semi")
+    best = best_per(public.where(F.col("owner").isNotNull()), "owner").join(account_ids(accounts), "owner", "left_semi")
     return best.select("owner", F.col("id").alias("backtest_id"), "algo", "score", "created")
 
 
@@ -120,14 +125,14 @@ def _count_without_complete(rows: DataFrame, key: str, out: str) -> DataFrame:
 
 def algorithms_missing_best(backtests: DataFrame, algorithms: DataFrame) -> DataFrame:
     """Existing algorithms that have backtests but no complete one."""
-    rows = backtests.join(existing_algorithm_ids(algorithms), "algo", "left_semi")
-    return _count_without_complete(rows, "algo", "algo_id")
+    none = _count_without_complete(backtests.where(F.col("algo").isNotNull()), "algo", "algo_id")
+    return none.join(existing_algorithm_ids(algorithms).withColumnRenamed("algo", "algo_id"), "algo_id", "left_semi")
 
 
 def owners_missing_best(backtests: DataFrame, algorithms: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts owning backtests of public algorithms, none of them complete."""
-    rows = public_backtests(backtests, algorithms).join(account_ids(accounts), "owner", "left_semi")
-    return _count_without_complete(rows, "owner", "owner")
+    rows = public_backtests(backtests, algorithms).where(F.col("owner").isNotNull())
+    return _count_without_complete(rows, "owner", "owner").join(account_ids(accounts), "owner", "left_semi")
 
 
 def keys_missing_best(backtests: DataFrame, best: DataFrame, key: str, best_key: str) -> DataFrame:

@@ -258,15 +258,16 @@ def apply_change_batch(
             summary[name] = feed.agg(
                 F.count(F.lit(1)).alias("n"),
                 F.max("seq").alias("last_seq"),
-                F.max((F.col("op") == "delete").cast("int")).alias("deletes"),
             ).first()
     if backtest_changes is not None and summary["backtest"].n == 0:
         backtest_changes = None
     if algorithm_changes is not None and summary["algorithm"].n == 0:
         algorithm_changes = None
-    if backtest_changes is None and algorithm_changes is None:
-        return store.current_entry("backtest_log")["version"]
     old = _state(store)
+    if backtest_changes is None and algorithm_changes is None:
+        entries = E.clear_links(store.read("competition_entry"), old.backtests(), old.algorithms())
+        kept = {k: v for k, v in store.props("backtest_log").items() if k == "last_seq"}
+        return store.write_and_publish({"competition_entry": entries}, props={**kept, **(props or {})})
     merged = old.merge(backtest_changes, algorithm_changes)
     version = new_version()
     # New logs are written once, into the new version, and derived tables read
@@ -308,16 +309,14 @@ def apply_change_batch(
         algo_keys,
         owner_keys,
     )
-    live = [summary[n] for n, f in (("backtest", backtest_changes), ("algorithm", algorithm_changes)) if f is not None]
-    deletes = [bool(row.deletes) for row in live]
-    last_seq = max([row.last_seq for row in live if row.last_seq is not None], default=None)
+    # A batch may be older than what was applied before; the record never goes back.
+    seqs = [row.last_seq for row in summary.values()] + [store.props("backtest_log").get("last_seq")]
+    last_seq = max((int(s) for s in seqs if s is not None), default=None)
     paths["best_algo"] = store.write("best_algo", best_algo, version)
     paths["best_user"] = store.write("best_user", best_user, version)
-    if any(deletes):
-        entries = E.clear_links(store.read("competition_entry"), new_backtests, new_algorithms)
-        paths["competition_entry"] = store.write("competition_entry", entries, version)
-    else:
-        paths["competition_entry"] = store.current_entry("competition_entry")["path"]
+    # Links may point nowhere without any delete in the batch, so they are always checked.
+    entries = E.clear_links(store.read("competition_entry"), new_backtests, new_algorithms)
+    paths["competition_entry"] = store.write("competition_entry", entries, version)
     store.publish(version, paths, props={"last_seq": last_seq, **(props or {})})
     return version
 
@@ -353,9 +352,9 @@ def refresh_leaderboard(spark: SparkSession, root: str, store: str | None = None
     """The top-``k`` leaderboard published after a change batch."""
     st = _applied_store(spark, root, store)
     top = materialize(spark, R.top_users(st.read("best_user"), k), "leaderboard-top")
-    return R.leaderboard(top, read_table(spark, root, "accounts"), k).select(
-        "rank", "owner", "username", "backtest_id", "score", "created"
-    )
+    board = R.leaderboard(top, read_table(spark, root, "accounts"), k)
+    st.write_and_publish({"leaderboard": board.select("rank", "owner", "username", "backtest_id", "score", "created")})
+    return st.read("leaderboard")
 
 
 def entries_after_deletes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

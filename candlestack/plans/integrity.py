@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlestack.operators import integrity as I
 from candlestack.schemas import MAX_LENGTH, NOT_NULL, ROW_KEY, UNIQUE
+from candlestack.session import new_run_dir
+from candlestack.sources.store import VersionedStore
 from candlestack.sources.tables import read_table
 
 CHECKED_TABLES = (
@@ -102,9 +104,16 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return I.check_foreign_keys(site_tables(spark, root))
 
 
-def integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    """All checks over the site tables in one report."""
-    return I.integrity_report(site_tables(spark, root))
+def integrity_report(spark: SparkSession, root: str, store: str | None = None, strict: bool = False) -> DataFrame:
+    """All checks over the site tables in one report, published in the store.
+    With ``strict`` a report with violations is published and then refused with
+    an error, for jobs that write only clean tables."""
+    st = VersionedStore(spark, store or new_run_dir(spark, "site-store"))
+    st.write_and_publish({"integrity_report": I.integrity_report(site_tables(spark, root))})
+    report = st.read("integrity_report")
+    if strict:
+        I.require_clean(report)
+    return report
 
 
 def restricted_keys(spark: SparkSession, root: str) -> DataFrame:

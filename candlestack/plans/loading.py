@@ -106,6 +106,7 @@ def load_tickers(spark: SparkSession, root: str, store: str | None = None) -> Da
 
 
 def _last_id(st: VersionedStore) -> int:
+    """The largest id ever given to an account of this store; it never falls."""
     return int(st.props("accounts").get("last_id") or 0) if st.has("accounts") else 0
 
 
@@ -115,8 +116,9 @@ def load_accounts(spark: SparkSession, root: str, store: str | None = None) -> D
     st = _store(spark, store, "site-store")
     accounts = read_table(spark, root, "accounts")
     tagged = materialize(spark, L.classify_accounts(accounts), "accounts-classified")
-    accepted, rejected = L.load_accounts(accounts, _last_id(st), tagged)
-    last = accepted.agg(F.max("id")).first()[0]
+    given = _last_id(st)
+    accepted, rejected = L.load_accounts(accounts, given, tagged)
+    last = max(given, accepted.agg(F.max("id")).first()[0] or 0)
     st.write_and_publish(
         {"accounts": accepted, "quarantine_accounts": rejected}, props={"last_id": last}
     )
@@ -127,8 +129,9 @@ def assign_account_ids(spark: SparkSession, root: str, store: str | None = None)
     """Every user row with its id, null ids filled with new increasing ones."""
     st = _store(spark, store, "site-store")
     accounts = read_table(spark, root, "accounts")
-    filled = assign_ids(accounts, _last_id(st), [F.col("username"), F.col("email")])
-    last = filled.agg(F.max("id")).first()[0]
+    given = _last_id(st)
+    filled = assign_ids(accounts, given, [F.col("username"), F.col("email")])
+    last = max(given, filled.agg(F.max("id")).first()[0] or 0)
     st.write_and_publish({"accounts": filled}, props={"last_id": last})
     return st.read("accounts", ACCOUNTS)
 
@@ -179,6 +182,7 @@ def initialize_site_store(spark: SparkSession, root: str, store: str | None = No
             "accounts": empty_frame(spark, ACCOUNTS),
         },
         week_split={"quote": "time"},
+        props={"last_id": _last_id(st)},
     )
     raw_tickers = read_table(spark, root, "tickers")
     tickers = load_tickers(spark, root, st.root)

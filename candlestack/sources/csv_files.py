@@ -47,10 +47,10 @@ def _reader(spark: SparkSession, schema: T.StructType, header: bool, mode: str):
 
 
 def load_quotes_csv(
-    spark: SparkSession, path: str | Sequence[str], header: bool = False, mode: str = "PERMISSIVE"
+    spark: SparkSession, path: str | Sequence[str], header: bool = False, mode: str = "FAILFAST"
 ) -> DataFrame:
-    """Quote rows (time, symbol, four prices) by position. With ``mode='FAILFAST'``
-    one malformed row fails the read; note that Spark only parses the columns a
+    """Quote rows (time, symbol, four prices) by position. One
+    malformed row fails the read, unless ``mode`` says otherwise; note that Spark only parses the columns a
     query uses, so validate all columns before storing."""
     return _reader(spark, QUOTE, header, mode).csv(path)
 

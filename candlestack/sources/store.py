@@ -22,6 +22,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -201,10 +202,14 @@ class VersionedStore:
         return row
 
     def has(self, name: str) -> bool:
+        """Whether a table was published. Only a missing manifest folder means that
+        none was; any other failure is raised, so state is never taken for absent."""
         try:
             return self.current_entry(name) is not None
-        except Exception:
-            return False
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current published version of a table."""
@@ -237,6 +242,17 @@ class VersionedStore:
         return version
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds anything at ``path``; failures other than a missing path are raised."""
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
