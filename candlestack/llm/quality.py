@@ -91,13 +91,16 @@ def _binned(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.stack([np.searchsorted(c, values[:, i], "right") + i * (BINS + 1) for i, c in enumerate(cuts)], axis=1)
 
 
-def _descend(good: np.ndarray, mixed: np.ndarray, width: int, prior: float | None, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def _descend(good: np.ndarray, mixed: np.ndarray, width: int, prior: float | None, steps: int = 600, rate: float = 0.05, pull: float = 3.0) -> tuple[np.ndarray, float]:
     """Fit bin weights: good against unlabelled texts if ``prior`` is None, else by
     the non-negative unbiased risk for that share of good texts."""
-    w, m, v = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
+    # What is learned are the jumps from one bin to the next, so a bin with few texts
+    # follows its neighbour, and jumps stay small until enough texts speak for them.
+    jumps, m, v = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
+    w, decay = jumps, pull / len(mixed)
 
-    def slope(at: np.ndarray, pull: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(at.ravel(), np.repeat(pull, at.shape[1]), width), pull.sum())
+    def slope(at: np.ndarray, error: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(at.ravel(), np.repeat(error, at.shape[1]), width), error.sum())
 
     for step in range(1, steps + 1):
         zg, zu = (np.clip(w[at].sum(1) + w[-1], -30, 30) for at in (good, mixed))
@@ -107,11 +110,12 @@ def _descend(good: np.ndarray, mixed: np.ndarray, width: int, prior: float | Non
         else:
             bad_risk = np.log1p(np.exp(zu)).mean() - prior * np.log1p(np.exp(zg)).mean()
             bad = slope(mixed, pu / len(zu)) - prior * slope(good, pg / len(zg))
-            # A negative risk of bad texts means overfitting: step back from it.
-            grad = prior * slope(good, (pg - 1) / len(zg)) + bad if bad_risk >= 0 else -bad
-        grad[:-1] += decay * w[:-1]
+            # The risk on bad texts can't be negative; where its estimate is, it counts as zero.
+            grad = prior * slope(good, (pg - 1) / len(zg)) + bad * (bad_risk >= 0)
+        grad[:-1] = grad[:-1].reshape(-1, BINS + 1)[:, ::-1].cumsum(1)[:, ::-1].ravel() + decay * jumps[:-1]
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
-        w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+        jumps -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+        w = np.append(jumps[:-1].reshape(-1, BINS + 1).cumsum(1).ravel(), jumps[-1])
     return w[:-1], float(w[-1])
 
 
