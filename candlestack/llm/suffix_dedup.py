@@ -151,7 +151,7 @@ def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suff
     spark = keyed.sparkSession
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=1 << 20):
             row, *places, seed, around = anchors(texts, length)
             columns = [batch.column(0).take(pa.array(row)), *(pa.array(x.astype(np.int32)) for x in places), *(pa.array(x.view(np.int64)) for x in (seed, around))]
             yield pa.record_batch(columns, names=["key", "at", "first", "last", "seed", "around"])
