@@ -23,7 +23,9 @@ def write(path, text):
 def test_quote_csv_null_and_header(spark, scratch):
     path = os.path.join(scratch, "quotes.csv")
     write(path, '2024-01-08 09:30:00,AAA,1.5,,1.0,""\n2024-01-08 09:31:00.250000,AAA,2,3,1,2\n')
-    rows = CSV.load_quotes_csv(spark, path).orderBy("time").collect()
+    with pytest.raises(Exception):  # a quoted empty price is malformed, not a null
+        CSV.load_quotes_csv(spark, path).collect()
+    rows = CSV.load_quotes_csv(spark, path, mode="PERMISSIVE").orderBy("time").collect()
     assert rows[0].price_high is None and rows[0].price_close is None
     assert rows[1].time == ts("2024-01-08 09:31:00.250000")
     with_header = os.path.join(scratch, "quotes_header.csv")
