@@ -13,12 +13,13 @@ from candlestack.llm.decontaminate import find_leaks
 from candlestack.llm.lm_score import score_texts
 from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import pack_documents
-from candlestack.llm.quality import fit_quality, score_quality
+from candlestack.llm.quality import EXAMPLES, fit_quality, score_quality
 from candlestack.llm.rule_cascade import apply_rules
+from candlestack.llm.samples import labelled_texts
 from candlestack.llm.sharding import interleave_shards
 from candlestack.llm.suffix_dedup import remove_repeats
 from candlestack.llm.token_store import read_token_store, with_ids_crc32, write_token_store
-from candlestack.llm.toxicity import fit_toxicity, score_toxicity
+from candlestack.llm.toxicity import LABELLED, fit_toxicity, score_toxicity
 from candlestack.session import new_run_dir
 from candlestack.sources.tables import table_path
 
@@ -95,7 +96,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents for toxicity; a quarter's labels are never learned from."""
     docs = read_corpus(spark, root)
     learn = read_corpus(spark, root, "labels").where(_remainder(4) != 2).select("doc_id", "toxic")
-    weights = fit_toxicity(docs.select("doc_id", "text").join(learn, "doc_id"))
+    weights = fit_toxicity(labelled_texts(docs, learn, LABELLED))
     return score_toxicity(docs, weights).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
@@ -105,7 +106,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents for quality; a fifth's labels are never learned from."""
     docs = read_corpus(spark, root)
     trusted = read_corpus(spark, root, "labels").where((_remainder(5) != 0) & (F.col("quality") == 1)).select("doc_id")
-    model = fit_quality(docs.select("doc_id", "text").join(trusted, "doc_id"), docs)
+    model = fit_quality(labelled_texts(docs, trusted, EXAMPLES), docs)
     return score_quality(docs, model).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

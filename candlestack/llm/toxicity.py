@@ -31,7 +31,8 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
 
 BITS = 20
 FEATURES = 3_000  # word parts the model may weigh
-EXAMPLES = 20_000  # labelled texts it is fitted on, about; the parts are chosen on all of them
+LABELLED = 200_000  # labelled texts to draw for the choice of parts, about
+EXAMPLES = 20_000  # of these, texts the weights are fitted on, about
 PENALTY = 4.0
 _PREFIXES = (4, 5, 6, 8)
 

@@ -14,15 +14,16 @@ from candlestack.llm.decontaminate import find_leaks
 from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import pack_documents
 from candlestack.llm.queries import WINDOW, read_corpus, vocabulary_text
+from candlestack.llm.samples import labelled_texts
 from candlestack.llm.suffix_dedup import remove_repeats
-from candlestack.llm.toxicity import drop_toxic, fit_toxicity
+from candlestack.llm.toxicity import LABELLED, drop_toxic, fit_toxicity
 from candlestack.sources.store import materialize
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on all labels finds toxic."""
+    """Drop the documents that a classifier fitted on the labels finds toxic."""
     labels = read_corpus(spark, root, "labels").select("doc_id", "toxic")
-    return drop_toxic(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return drop_toxic(docs, fit_toxicity(labelled_texts(docs, labels, LABELLED)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

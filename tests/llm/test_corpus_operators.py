@@ -15,6 +15,7 @@ from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import fill_windows
 from candlestack.llm.quality import fit_quality, score_quality
 from candlestack.llm.rule_cascade import apply_rules, with_text_counts
+from candlestack.llm.samples import labelled_texts
 from candlestack.llm.sharding import interleave_shards
 from candlestack.llm.suffix_dedup import front_code, front_decode, merge_runs, remove_repeats
 from candlestack.llm.toxicity import fit_toxicity, score_toxicity, swap_terms
@@ -136,6 +137,17 @@ def test_finds_reworded_benchmark_items_with_their_answers(spark, docs):
     assert common_subsequence([1, 2, 3, 4], [2, 9, 4, 1]) == 2
 
 
+def test_labels_find_their_texts_without_an_exchange_of_texts(spark, docs):
+    labels = spark.createDataFrame([(0, 1), (1, 0), (8, None), (9, 1), (9, 1), (999, 1), (None, 0)], "doc_id long, toxic int")
+    got = labelled_texts(docs, labels, 100)
+    assert "hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    text = {r.doc_id: r.text for r in docs.collect()}
+    expected = [(0, text[0], 1), (1, text[1], 0), (8, text[8], None), (9, text[9], 1), (9, text[9], 1)]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[0]) == expected
+    many = spark.range(30).selectExpr("id as doc_id", "1 as toxic")
+    assert 0 < labelled_texts(docs, many, 10).count() < 25
+
+
 def test_toxicity_ignores_group_names(spark):
     """Made-up sentences: the group name goes along with the label but isn't its cause."""
     rng = random.Random(4)
