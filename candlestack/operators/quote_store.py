@@ -49,7 +49,7 @@ from candlestack.operators.candles import (
 )
 from candlestack.operators.quotes import QUOTE_COLUMNS, current_rows
 from candlestack.schemas import CANDLE, QUOTE_FEED
-from candlestack.sources.store import materialize, path_exists, read_split, split_value, write_split
+from candlestack.sources.store import materialize, new_version, path_exists, read_split, split_value, write_split
 
 STORED_QUOTE_COLUMNS = (*QUOTE_COLUMNS, "received_at", "msg_id")
 HOURLY_WIDTHS = ("1m", "5m", "15m", "30m", "1h")
@@ -188,7 +188,7 @@ class QuoteStore:
             self.spark, current_rows(accepted).select(*STORED_QUOTE_COLUMNS), "quote-init"
         )
         write_split(current, self.quote_path, "time", self.split)
-        rejected.write.mode("append").parquet(self.quarantine_path)
+        self._set_aside(rejected)
         previous: str | None = None
         for width in self.widths:
             if width in HOURLY_WIDTHS:
@@ -202,6 +202,16 @@ class QuoteStore:
         """Distinct part values a batch falls into (bounded by the calendar)."""
         return [r[0] for r in rows.select(split_value(time_col, split).alias("p")).distinct().collect()]
 
+    def _set_aside(self, rejected: DataFrame, batch_id: int | None = None) -> None:
+        """Store refused feed rows in a folder of their own; it is named by the
+        batch, if there is one, so a replayed batch overwrites its own rows."""
+        folder = f"load-{new_version()}" if batch_id is None else f"batch-{batch_id}"
+        rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/{folder}")
+
+    def rejected(self) -> DataFrame:
+        """All refused feed rows, with the ``reason``."""
+        return self.spark.read.option("recursiveFileLookup", True).parquet(self.quarantine_path)
+
     def _emit(self, updates: list[DataFrame], batch_id: int | None) -> None:
         """Write the batch's candle upserts of all widths at once; the folder is
         named by the batch, so a replayed batch overwrites its own output."""
@@ -220,7 +230,7 @@ class QuoteStore:
         ``width`` column): the upserts, keyed by (width, symbol, candle), that
         downstream readers apply."""
         accepted, rejected = split_feed(batch, tickers)
-        rejected.write.mode("append").parquet(self.quarantine_path)
+        self._set_aside(rejected, batch_id)
         batch_current = materialize(
             self.spark, current_rows(accepted).select(*STORED_QUOTE_COLUMNS), "quote-batch"
         )

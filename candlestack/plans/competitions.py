@@ -94,6 +94,7 @@ def replace_entries(
 
 def competition_standings(spark: SparkSession, root: str) -> DataFrame:
     """Each competition's entries ranked by score; equal scores share a rank.
-    The entries are written once and read twice (the rows and the per-score
-    counts)."""
-    return E.standings(materialize(spark, E.build_entries(*_inputs(spark, root)), "entries"))
+    The entries' columns that the standings show are written once and read twice
+    (the rows and the per-score counts)."""
+    entries = E.build_entries(*_inputs(spark, root)).select("comp_id", "owner", "backtest_id", "score", "created")
+    return E.standings(materialize(spark, entries, "entries"))

@@ -15,8 +15,8 @@ from candlestack.operators import quotes as Q
 from candlestack.operators.integrity import IntegrityError, assign_ids
 from candlestack.schemas import ACCOUNTS, QUOTE, TICKERS
 from candlestack.session import new_run_dir
-from candlestack.sources.csv_files import read_clean_csv, write_clean_csv
-from candlestack.sources.store import VersionedStore, materialize, read_week_split
+from candlestack.sources.csv_files import load_quotes_csv, load_symbols_csv, load_users_csv, read_clean_csv, write_clean_csv
+from candlestack.sources.store import VersionedStore, materialize, new_version, read_week_split
 from candlestack.sources.tables import read_table
 
 LOAD_TICKERS_SQL = """
@@ -96,11 +96,12 @@ def _store(spark: SparkSession, store: str | None, label: str) -> VersionedStore
     return VersionedStore(spark, store or new_run_dir(spark, label))
 
 
-def load_tickers(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def load_tickers(spark: SparkSession, root: str, store: str | None = None, files: str | None = None) -> DataFrame:
     """Store the listed symbols that keep the key and NOT NULL rules; refused
-    rows go to a quarantine table with the rule they broke."""
+    rows go to a quarantine table with the rule they broke. ``files`` names CSV
+    files without a header to load in place of the tickers table."""
     st = _store(spark, store, "site-store")
-    accepted, rejected = L.load_tickers(read_table(spark, root, "tickers"))
+    accepted, rejected = L.load_tickers(load_symbols_csv(spark, files) if files else read_table(spark, root, "tickers"))
     st.write_and_publish({"tickers": accepted, "quarantine_tickers": rejected})
     return st.read("tickers", TICKERS)
 
@@ -110,11 +111,15 @@ def _last_id(st: VersionedStore) -> int:
     return int(st.props("accounts").get("last_id") or 0) if st.has("accounts") else 0
 
 
-def load_accounts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def load_accounts(spark: SparkSession, root: str, store: str | None = None, files: str | None = None) -> DataFrame:
     """Store accepted user rows, new users getting ids, and record the last id
-    given so that ids are never reused."""
+    given so that ids are never reused. ``files`` names CSV files of new users
+    (six fields, no header) to load in place of the accounts table."""
     st = _store(spark, store, "site-store")
-    accounts = read_table(spark, root, "accounts")
+    if files:
+        accounts = load_users_csv(spark, files).withColumn("id", F.lit(None).cast("long"))
+    else:
+        accounts = read_table(spark, root, "accounts")
     tagged = materialize(spark, L.classify_accounts(accounts), "accounts-classified")
     given = _last_id(st)
     accepted, rejected = L.load_accounts(accounts, given, tagged)
@@ -160,13 +165,16 @@ def store_quotes(
 
 
 def load_quote_files(
-    spark: SparkSession, root: str, store: str | None = None, strict: bool = False
+    spark: SparkSession, root: str, store: str | None = None, strict: bool = False, files: str | None = None
 ) -> DataFrame:
     """Load the cleaned vendor bars into the quote store: validate, collapse exact
     repeats, refuse null times, unknown symbols and conflicting keys, and store
-    the accepted quotes split by week."""
+    the accepted quotes split by week. ``files`` names CSV files of quotes (time,
+    symbol, four prices, no header) to load in place of the bars; a malformed
+    field fails the load before anything is published."""
     st = _store(spark, store, "site-store")
-    quotes, _ = store_quotes(st, _vendor_quotes(spark, root), read_table(spark, root, "tickers"), strict)
+    rows = load_quotes_csv(spark, files) if files else _vendor_quotes(spark, root)
+    quotes, _ = store_quotes(st, rows, read_table(spark, root, "tickers"), strict)
     return quotes.select(*Q.QUOTE_COLUMNS)
 
 
@@ -206,7 +214,7 @@ def bars_to_daily_candles(spark: SparkSession, root: str, store: str | None = No
     are stored as well."""
     st = _store(spark, store, "site-store")
     bars = read_table(spark, root, "minute_bars")
-    clean_dir = f"{st.root}/clean_bars"
+    clean_dir = f"{st.root}/clean_bars/{new_version()}"
     file_name = F.regexp_replace(F.substring_index("source_file", "/", -1), r"\.csv$", "")
     clean = bars.select(
         "date",

@@ -7,7 +7,8 @@ import os
 import pytest
 from oracle import assert_same_rows
 
-from candlestack.plans import accounts, changes, loading, streams
+from candlestack.operators.quote_store import QuoteStore
+from candlestack.plans import accounts, candles, changes, loading, streams
 from candlestack.sources.store import VersionedStore
 
 
@@ -48,3 +49,42 @@ def test_delete_users_cascade(spark, sf_small, scratch):
     gone = report.where("table_name = 'accounts'").selectExpr("id as owner")
     assert st.read("algorithms").join(gone, "owner", "left_semi").count() == 0
     assert st.read("best_user").join(gone, "owner", "left_semi").count() == 0
+
+
+def test_a_replayed_batch_sets_its_refused_rows_aside_once(spark, sf_small, scratch):
+    qs = QuoteStore(spark, scratch, widths=("1h",))
+    qs.create_empty()
+    feed = changes.read_table(spark, sf_small, "quote_feed").limit(50).selectExpr("* except (symbol)", "'no such symbol' as symbol")
+    tickers = changes.read_table(spark, sf_small, "tickers")
+    for _ in range(2):
+        qs.merge(feed, tickers, batch_id=4)
+        assert qs.rejected().count() == 50
+    qs.merge(feed, tickers, batch_id=5)
+    assert qs.rejected().count() == 100
+
+
+def test_refresh_and_daily_candles_run_again_on_their_store(spark, sf_small, scratch):
+    for job in (candles.refresh_candles_1h, loading.bars_to_daily_candles):
+        first = {tuple(r) for r in job(spark, sf_small, store=f"{scratch}/{job.__name__}").collect()}
+        assert {tuple(r) for r in job(spark, sf_small, store=f"{scratch}/{job.__name__}").collect()} == first != set()
+
+
+def test_jobs_load_csv_files(spark, sf_small, scratch):
+    def written(name: str, text: str) -> str:
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(text)
+        return f"{scratch}/{name}"
+
+    # Made-up rows: a symbol without a name, a user given twice, a price that is no number.
+    symbol = changes.read_table(spark, sf_small, "tickers").first()["symbol"]
+    tickers = loading.load_tickers(spark, sf_small, f"{scratch}/a", written("tickers.csv", "AAA,X:AAA\nBBB,\n"))
+    assert [tuple(r) for r in tickers.collect()] == [("AAA", "X:AAA")]
+    users = written("users.csv", "ann,a@x,h1,Ann,,\nbob,b@x,h2,,,\nbob,c@x,h3,,,\n")
+    assert [(r.id, r.username, r.lastname) for r in loading.load_accounts(spark, sf_small, f"{scratch}/b", users).collect()] == [(1, "ann", None)]
+    good = written("quotes.csv", f"2024-01-02 10:00:00,{symbol},1.5,2,1,\n2024-01-02 10:01:00,no such,1,1,1,1\n")
+    for _ in range(2):
+        quotes = loading.load_quote_files(spark, sf_small, f"{scratch}/c", files=good).collect()
+        assert [(r.symbol, float(r.price_open), r.price_close) for r in quotes] == [(symbol, 1.5, None)]
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        loading.load_quote_files(spark, sf_small, f"{scratch}/d", files=written("bad.csv", f"2024-01-02 10:00:00,{symbol},1x,2,1,1\n"))
+    assert not VersionedStore(spark, f"{scratch}/d").has("quote")
