@@ -3,9 +3,10 @@
 1. Texts are cut into passages of ``PASSAGE`` words, half overlapping, weighed by
    TF-IDF over hashed words. A distributed randomised SVD of the benchmark's
    passages gives a latent space of ``RANK`` dimensions.
-2. Every passage of every document is projected into it; those close to a
-   benchmark passage by cosine are candidates. Passages whose words are mostly
-   foreign to the benchmark lie outside that space and are passed over.
+2. A text that shares enough words with an item must hold several of the item's
+   rarest ones close together. Wherever it does, the words that would stand for the
+   benchmark's passage are projected into that space, in as long a window as the
+   passage itself; those close to it by cosine are candidates.
 3. A candidate counts if the longest common subsequence of words covers enough of
    the benchmark item and, where items have answers, the answer stands there too.
 """
@@ -34,9 +35,9 @@ ITEMS = 20_000  # benchmark items searched for at once; more are taken in turns
 
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b".,;:!?\"'()[]{}*#$%&-_")] = True
-# A passage must have this share of its squared weight in words of the benchmark.
-_FAMILIAR = 0.5
-_FAMILIAR_BITS = 22
+# So many of an item's rarest words must stand together.
+_TOGETHER = 3
+_MARK_BITS = 22
 
 
 def word_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -209,6 +210,49 @@ def _text_array(values: list[str | None]) -> Texts:
     return Texts(np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in raw])]).astype(np.int64))
 
 
+class Anchors:
+    """Finds where texts may hold enough of an item's words.
+
+    If ``need`` of an item's n words stand in a place, so do at least k of any
+    n - need + k of them. The rarest are looked up, so no place is missed."""
+
+    def __init__(self, keys: np.ndarray, bounds: np.ndarray, weight: np.ndarray, overlap: float):
+        n = np.diff(bounds)
+        need = np.clip(np.ceil(overlap * n - 1e-9), 1, None).astype(np.int64)
+        self._together = np.minimum(need, _TOGETHER)
+        self._reach = 2 * (PASSAGE + n)
+        item = np.repeat(np.arange(len(n)), n)
+        order = np.lexsort((-weight[_bucket(keys)], item))
+        order = order[np.arange(len(order)) - bounds[item] < (n - need + self._together)[item]]
+        order = order[np.argsort(keys[order], kind="stable")]
+        self._keys, self._item, self._at = keys[order], item[order], order
+        self._marked = np.zeros(1 << _MARK_BITS, bool)
+        self._marked[self._mark(self._keys)] = True
+
+    @staticmethod
+    def _mark(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - _MARK_BITS)).astype(np.int64)
+
+    def __call__(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row and place of words found, and the place of each among the items' words."""
+        word = np.flatnonzero(self._marked[self._mark(keys)])
+        first, last = (np.searchsorted(self._keys, keys[word], side) for side in ("left", "right"))
+        size = last - first
+        hit = np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        word = np.repeat(word, size)
+        row, item = np.searchsorted(bounds, word, "right") - 1, self._item[hit]
+        order = np.lexsort((word, item, row))
+        row, item, word, hit = row[order], item[order], word[order], hit[order]
+        end = np.arange(len(word)) + self._together[item] - 1
+        inside = np.minimum(end, len(word) - 1)
+        near = (end == inside) & (row[inside] == row) & (item[inside] == item) & (word[inside] - word < self._reach[item])
+        change = np.zeros(len(word) + 1, np.int64)
+        np.add.at(change, np.flatnonzero(near), 1)
+        np.add.at(change, end[near] + 1, -1)
+        use = np.cumsum(change[:-1]) > 0
+        return row[use], word[use], self._at[hit[use]]
+
+
 def _search(items, weight: np.ndarray, space: Space, cosine: float, overlap: float):
     """The task that looks for ``items`` in batches of documents."""
     keys, bounds = word_keys(_text_array(items["text"].tolist()))
@@ -216,9 +260,14 @@ def _search(items, weight: np.ndarray, space: Space, cosine: float, overlap: flo
     owner, start, end = _passages(bounds)
     latent = _vectors(buckets, start, end, weight, space)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    known = np.zeros(1 << _FAMILIAR_BITS, np.float32)
-    known[(keys >> np.uint64(64 - _FAMILIAR_BITS)).astype(np.int64)] = 1
+    anchors = Anchors(keys, bounds, weight, overlap)
+    # The passage in whose middle each of the items' words stands, or the nearest to that.
+    count = np.bincount(owner, minlength=len(items))
+    item = np.repeat(np.arange(len(items)), np.diff(bounds))
+    middle = (np.arange(len(keys)) - bounds[item] - PASSAGE // 4) // (PASSAGE // 2)
+    passage = (np.cumsum(count) - count)[item] + np.clip(middle, 0, count[item] - 1)
     words = [keys[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+    distinct = [set(w) for w in words]
     answer_keys, answer_bounds = word_keys(_text_array(items["answer"].tolist()))
     answers = [answer_keys[a:b].tolist() for a, b in zip(answer_bounds[:-1], answer_bounds[1:])]
     names = items["item"].tolist()
@@ -228,25 +277,28 @@ def _search(items, weight: np.ndarray, space: Space, cosine: float, overlap: flo
         for batch, texts in slices(batches):
             keys, bounds = word_keys(texts)
             buckets = _bucket(keys)
-            row, start, end = _passages(bounds)
-            energy = weight[buckets] ** 2
-            total, own = (np.concatenate([[0], np.cumsum(e, dtype=np.float64)]) for e in (energy, energy * known[(keys >> np.uint64(64 - _FAMILIAR_BITS)).astype(np.int64)]))
-            near = np.flatnonzero(own[end] - own[start] > _FAMILIAR * (total[end] - total[start]))
+            row, word, at = anchors(keys, bounds)
+            # Windows lie as the passage would if the word found were the passage's own.
+            place = np.stack([row, passage[at], word - at + start[passage[at]]])
+            place = place[:, np.lexsort(place)]
+            place = place[:, np.append(True, (place[:, 1:] != place[:, :-1]).any(0))[: place.shape[1]]]
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for i in range(0, len(near), 4000):
-                at = near[i : i + 4000]
-                v = _vectors(buckets, start[at], end[at], weight, space)
-                v /= np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-9)
-                alike = v @ latent.T
-                for p, q in zip(*np.nonzero(alike >= cosine)):
-                    r, item = int(row[at[p]]), int(owner[q])
+            for i in range(0, place.shape[1], 4000):
+                row, q, first = place[:, i : i + 4000]
+                last = first + end[q] - start[q]
+                v = _vectors(buckets, np.maximum(first, bounds[row]), np.minimum(last, bounds[row + 1]), weight, space)
+                alike = (v * latent[q]).sum(1) / np.maximum(np.linalg.norm(v, axis=1), 1e-9)
+                for p in np.flatnonzero(alike >= cosine).tolist():
+                    r, item = int(row[p]), int(owner[q[p]])
                     want = words[item]
-                    a = max(int(bounds[r]), int(start[at[p]]) - len(want))
-                    place = keys[a : min(int(bounds[r + 1]), int(end[at[p]]) + len(want))].tolist()
-                    share = common_subsequence(want, place) / len(want)
-                    if share >= overlap and set(answers[item]) <= set(place):
+                    a = max(int(bounds[r]), min(int(first[p]), int(last[p]) - PASSAGE) - len(want))
+                    near = keys[a : min(int(bounds[r + 1]), max(int(last[p]), int(first[p]) + PASSAGE) + len(want))].tolist()
+                    if len(want) - len(distinct[item].difference(near)) < overlap * len(want):
+                        continue  # More words are missing than may be.
+                    share = common_subsequence(want, near) / len(want)
+                    if share >= overlap and set(answers[item]) <= set(near):
                         old = best.get((r, item), (0.0, 0.0))
-                        best[r, item] = (max(old[0], float(alike[p, q])), max(old[1], share))
+                        best[r, item] = (max(old[0], float(alike[p])), max(old[1], share))
             ids = batch.column(0).take(pa.array([r for r, _ in best], pa.int64()))
             items_found = pa.array([names[i] for _, i in best], item_type)
             yield pa.record_batch(

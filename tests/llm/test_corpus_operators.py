@@ -137,6 +137,16 @@ def test_finds_reworded_benchmark_items_with_their_answers(spark, docs):
     assert common_subsequence([1, 2, 3, 4], [2, 9, 4, 1]) == 2
 
 
+def test_finds_short_benchmark_items_at_every_place(spark):
+    """Made-up items of 15 to 20 words, unchanged, amid words that no item has."""
+    rng = random.Random(11)
+    items = [(n, _words(rng, n)) for n in range(15, 21)]
+    foreign = [f"z{i}" for i in range(5000)]
+    rows = [(100 * n + at, " ".join([*rng.sample(foreign, 40 + at), item, *rng.sample(foreign, 60)])) for n, item in items for at in range(32)]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i // 100) for i, _ in rows]
+
+
 def test_labels_find_their_texts_without_an_exchange_of_texts(spark, docs):
     labels = spark.createDataFrame([(0, 1), (1, 0), (8, None), (9, 1), (9, 1), (999, 1), (None, 0)], "doc_id long, toxic int")
     got = labelled_texts(docs, labels, 100)
