@@ -27,9 +27,12 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    others = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """Keep one row of each group of near-duplicates, one with the smallest id. Rows
+    that came twice are a group like any other, whether their texts are equal or near."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, id_col="_key").select("_key", "component_id").distinct()
+    first = keyed.select("_key", "doc_id").distinct().join(groups, "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+    return keyed.join(first.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

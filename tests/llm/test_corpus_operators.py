@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from candlestack.llm.decontaminate import common_subsequence, find_leaks
 from candlestack.llm.lm_score import score_texts, sequence_scores
 from candlestack.llm.near_dup import near_duplicates
@@ -203,3 +204,16 @@ def test_token_store_round_trip(spark, docs, scratch):
         ids = [*whole.encode(r.text or "", add_special_tokens=False).ids, 1]
         assert tuple(stored[r.doc_id]) == (r.doc_id, at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         at += len(ids)
+
+
+def test_rows_that_came_twice_stay_once(spark):
+    """Made-up documents; one came twice, one twice with another word, and one id has two texts."""
+    rng = random.Random(6)
+    a, b, c, d = (_words(rng, 150) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, b + " more"), (3, c), (3, d), (4, d), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars int")
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    left = sorted((r.doc_id, (r.text or "")[:200]) for r in single.collect())
+    assert left == sorted([(1, a[:200]), (2, b[:200]), (3, c[:200]), (3, d[:200]), (5, "")])
+    cut = corpus_pipeline.cut_repeated_passages(spark, single, "")
+    assert {r.text for r in cut.where("doc_id = 1").collect()} == {a}
