@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.llm.text import SpanHasher, Texts, mix, slices, texts_of
+from candlestack.llm.text import SpanHasher, Texts, find_words, mix, slices, texts_of
 from candlestack.sources.store import materialize
 
 SEED = 48
@@ -34,6 +34,9 @@ BLOCK = 20_000
 # Suffixes merged in one group, and bytes of suffixes a task gathers into one run.
 GROUP_SUFFIXES = 20_000
 RUN_BYTES = 32 << 20
+# Words of an anchor where passages are measured in words, and bits of the map of repeated anchors.
+ANCHOR_WORDS = 8
+MAP_BITS = 27
 
 _PLACE = np.uint64((1 << 31) - 1)
 _RUN = "bucket long, keys binary, places binary, shared binary, tails binary, lefts binary"
@@ -239,6 +242,57 @@ def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suff
     return sent.groupBy("bucket").applyInArrow(merge, "key long, start int, end int").unionByName(copied)
 
 
+def _word_stretches(texts: Texts, words: int) -> tuple[np.ndarray, ...]:
+    """All stretches of ``words`` words: row, first byte and end in the text, hash, and
+    the hash and position of the anchor, the run of a few words in it that hashes lowest."""
+    found = find_words(texts)
+    n = len(found.start) - words + 1
+    if n < 1:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
+    hasher, run = SpanHasher(texts.data), min(ANCHOR_WORDS, words)
+    low = hasher(found.start[: len(found.start) - run + 1], found.end[run - 1 :])
+    first = np.flatnonzero(found.row[:n] == found.row[words - 1 :])
+    at = first + np.lib.stride_tricks.sliding_window_view(low, words - run + 1).argmin(1)[first]
+    row, start, end = found.row[first], found.start[first], found.end[first + words - 1]
+    return row, start - texts.bounds[row], end - texts.bounds[row], hasher(start, end), low[at], at
+
+
+def repeated_word_spans(keyed: DataFrame, words: int) -> DataFrame:
+    """``key, start, end`` of stretches of ``words`` words in ``keyed`` (``key, text``) that
+    occur elsewhere too, with the same bytes between the words.
+
+    Equal stretches have equal anchors, so only those whose anchor occurs again are
+    exchanged. A map of fixed size tells which; where it errs, one more is compared."""
+    spark = keyed.sparkSession
+    shift = np.uint64(64 - MAP_BITS)
+
+    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in slices(batches, limit=1 << 20):
+            *_, seed, at = _word_stretches(texts, words)
+            seed = seed[np.flatnonzero(np.diff(at, prepend=-1))]
+            yield pa.record_batch([pa.array((seed >> shift).astype(np.int64))], names=["place"])
+
+    again = keyed.select("text").mapInArrow(anchor, "place long").groupBy("place").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    place = F.col("place") + 1
+    marked = again.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((1 << MAP_BITS) // 8, np.uint8)
+    for r in marked.toLocalIterator():
+        marks[(r["part"] - 1) * 4096 : r["part"] * 4096] = np.frombuffer(r["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(marks)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in slices(batches, limit=1 << 20):
+            row, start, end, stretch, seed, _ = _word_stretches(texts, words)
+            bit = (seed >> shift).astype(np.int64)
+            use = np.flatnonzero(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            columns = [batch.column(0).take(pa.array(row[use])), *(pa.array(x[use].astype(np.int32)) for x in (start, end)), pa.array(stretch[use].view(np.int64))]
+            yield pa.record_batch(columns, names=["key", "start", "end", "stretch"])
+
+    found = materialize(spark, keyed.select("key", "text").mapInArrow(find, "key long, start int, end int, stretch long"), "stretches")
+    twice = found.groupBy("stretch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("stretch")
+    return found.join(twice, "stretch", "left_semi").select("key", "start", "end")
+
+
 def _runs(held: list[tuple]) -> pa.RecordBatch:
     """One sorted, front-coded run for each bucket."""
     held.sort(key=lambda x: (x[0], x[1]))
@@ -256,9 +310,10 @@ def _runs(held: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, pa.int64() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names=names)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (), block: int = BLOCK, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (), block: int = BLOCK, group_suffixes: int = GROUP_SUFFIXES, words: int | None = None) -> DataFrame:
     """Remove every byte that lies in a stretch of ``length`` bytes which also
-    starts anywhere else, in the same text or another.
+    starts anywhere else, in the same text or another. With ``words``, stretches of so
+    many whole words count instead, however long they are.
 
     Returns the id, the columns named in ``keep``, ``n_bytes``, ``spans`` (the removed runs as start and end in
     bytes, in order) and ``kept`` (the remaining bytes). Texts are judged as given, so all
@@ -267,7 +322,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     text = F.coalesce(F.col(text_col), F.lit(""))
     others = F.struct(*(F.col(c) for c in keep), F.lit(0).alias("_"))
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("key"), text.alias("text"), others.alias("others"))
-    spans = repeated_spans(keyed, length, block, group_suffixes).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    repeated = repeated_word_spans(keyed, words) if words else repeated_spans(keyed, length, block, group_suffixes)
+    spans = repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     schema = f"id {keyed.schema['id'].dataType.simpleString()}, others {keyed.schema['others'].dataType.simpleString()}"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

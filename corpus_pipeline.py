@@ -36,10 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur in several places from the texts.
+    """Cut passages of over 50 words that occur in several places from the texts.
     A character of which only a part would be left goes too. Every document stays."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = remove_repeats(docs, keep=others).withColumn("text", F.col("kept").cast("string"))
+    cut = remove_repeats(docs, keep=others, words=51).withColumn("text", F.col("kept").cast("string"))
     whole = F.translate(F.make_valid_utf8("text"), "\ufffd", "")
     cut = cut.withColumn("text", F.when(F.is_valid_utf8("text"), F.col("text")).otherwise(whole))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)

@@ -217,3 +217,16 @@ def test_rows_that_came_twice_stay_once(spark):
     assert left == sorted([(1, a[:200]), (2, b[:200]), (3, c[:200]), (3, d[:200]), (5, "")])
     cut = corpus_pipeline.cut_repeated_passages(spark, single, "")
     assert {r.text for r in cut.where("doc_id = 1").collect()} == {a}
+
+
+def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
+    """Made-up texts that share passages of 50 and 51 short words, and lines in another order."""
+    rng = random.Random(8)
+    short, long, one, two = (_words(rng, n) for n in (50, 51, 30, 30))
+    shared = [short, long, f"{one}\n{two}", None]
+    rows = [(2 * i + k, f"{_words(rng, 40)}\n{s}\n{_words(rng, 40)}") for i, s in enumerate(shared) for k in range(2)]
+    rows[5] = (5, rows[5][1].replace(f"{one}\n{two}", f"{two}\n{one}"))
+    rows += [(20, "a " * 60), (21, None), (22, "")]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars int").repartition(3)
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {i: (t or "").replace(long, "") if i < 20 else " " if i == 20 else "" for i, t in rows}
