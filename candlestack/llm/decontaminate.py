@@ -190,12 +190,12 @@ def find_leaks(
     types = [df.schema[c].dataType.simpleString() for df, c in ((rows, "id"), (wanted, "item"))]
     schema = f"id {types[0]}, item {types[1]}, cosine double, overlap double"
     weight = word_weights(rows.select("text"))
+    space = latent_space(wanted, weight)
     # Items are searched for in turns, so what a task is sent has a bound.
     turns = int(wanted.count() // items_at_once + 1)
     found = []
     for turn in range(turns):
         part = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(turns)) == turn)
-        space = latent_space(part, weight)
         search = _search(part.toPandas(), weight, space, cosine, overlap)
         pairs = rows.mapInArrow(search, schema).groupBy("id", "item").agg(F.max("cosine").alias("cosine"), F.max("overlap").alias("overlap"))
         found.append(materialize(spark, pairs, "leaks") if turns > 1 else pairs)

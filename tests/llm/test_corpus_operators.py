@@ -148,6 +148,16 @@ def test_finds_short_benchmark_items_at_every_place(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i // 100) for i, _ in rows]
 
 
+def test_benchmark_items_are_judged_alike_in_turns(spark):
+    """Made-up items, of which documents hold two thirds."""
+    rng = random.Random(12)
+    items = [(i, _words(rng, 30)) for i in range(12)]
+    rows = [(i, " ".join([_words(rng, 30), *(w if k % 3 else "other" for k, w in enumerate(t.split())), _words(rng, 30)])) for i, t in items]
+    docs, wanted = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    once, turns = ({(r.doc_id, r.item_id): r.cosine for r in find_leaks(docs, wanted, items_at_once=n).collect()} for n in (100, 5))
+    assert once.keys() == turns.keys() == {(i, i) for i, _ in items} and turns == pytest.approx(once, abs=1e-3)
+
+
 def test_labels_find_their_texts_without_an_exchange_of_texts(spark, docs):
     labels = spark.createDataFrame([(0, 1), (1, 0), (8, None), (9, 1), (9, 1), (999, 1), (None, 0)], "doc_id long, toxic int")
     got = labelled_texts(docs, labels, 100)
