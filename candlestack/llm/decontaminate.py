@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.llm.samples import bounded_sample
 from candlestack.llm.text import SpanHasher, Texts, find_words, row_slices, slices
 from candlestack.sources.store import materialize
 
@@ -30,7 +29,6 @@ RANK = 128
 COSINE = 0.5
 OVERLAP = 0.6
 BITS = 16
-SAMPLE_DOCS = 5_000  # documents that word frequencies are taken from, about
 ITEMS = 20_000  # benchmark items searched for at once; more are taken in turns
 
 _MARKS = np.zeros(256, bool)
@@ -98,8 +96,8 @@ def _bucket(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def word_weights(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
-    """Inverse document frequency of each word bucket over a sample of ``text``."""
+def word_weights(docs: DataFrame) -> np.ndarray:
+    """Inverse document frequency of each word bucket over all rows of ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(1 << BITS, np.int64), 0
@@ -111,7 +109,7 @@ def word_weights(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.record_batch([pa.array(np.append(at, -1)), pa.array(np.append(total[at], n))], names=["bucket", "n"])
 
-    found = bounded_sample(docs, sample_docs).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     df = np.zeros((1 << BITS) + 1)
     df[found["bucket"].to_numpy()] = found["n"]
     return np.log((df[-1] + 2) / (df[:-1] + 1)).astype(np.float32)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from candlestack.llm.decontaminate import common_subsequence, find_leaks
+from candlestack.llm.decontaminate import common_subsequence, find_leaks, word_weights
 from candlestack.llm.lm_score import score_texts, sequence_scores
 from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import fill_windows
@@ -158,6 +158,11 @@ def test_benchmark_items_are_judged_alike_in_turns(spark):
     assert once.keys() == turns.keys() == {(i, i) for i, _ in items} and turns == pytest.approx(once, abs=1e-3)
 
 
+def test_word_weights_count_all_documents(spark):
+    weight = word_weights(spark.range(12_000).selectExpr("if(id % 4 = 0, 'often', '') as text"))
+    assert sorted(set(weight.tolist())) == pytest.approx([np.log(12_002 / 3_001), np.log(12_002)])
+
+
 def test_labels_find_their_texts_without_an_exchange_of_texts(spark, docs):
     labels = spark.createDataFrame([(0, 1), (1, 0), (8, None), (9, 1), (9, 1), (999, 1), (None, 0)], "doc_id long, toxic int")
     got = labelled_texts(docs, labels, 100)
