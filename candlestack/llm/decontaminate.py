@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.llm.text import SpanHasher, Texts, find_words, row_slices, slices
+from candlestack.llm.text import SpanHasher, Texts, distinct, find_words, row_slices, slices
 from candlestack.sources.store import materialize
 
 PASSAGE = 32
@@ -103,7 +103,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
         total, n = np.zeros(1 << BITS, np.int64), 0
         for _, texts in slices(batches):
             keys, bounds = word_keys(texts)
-            pair = np.unique((np.repeat(np.arange(len(texts)), np.diff(bounds)) << BITS) | _bucket(keys))
+            pair, _ = distinct((np.repeat(np.arange(len(texts)), np.diff(bounds)) << BITS) | _bucket(keys))
             total += np.bincount(pair & ((1 << BITS) - 1), minlength=1 << BITS)
             n += len(texts)
         at = np.flatnonzero(total)
@@ -265,7 +265,8 @@ def _search(items, weight: np.ndarray, space: Space, cosine: float, overlap: flo
     middle = (np.arange(len(keys)) - bounds[item] - PASSAGE // 4) // (PASSAGE // 2)
     passage = (np.cumsum(count) - count)[item] + np.clip(middle, 0, count[item] - 1)
     words = [keys[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
-    distinct = [set(w) for w in words]
+    word_sets = [set(w) for w in words]
+    n_words = np.diff(bounds)
     answer_keys, answer_bounds = word_keys(_text_array(items["answer"].tolist()))
     answers = [answer_keys[a:b].tolist() for a, b in zip(answer_bounds[:-1], answer_bounds[1:])]
     names = items["item"].tolist()
@@ -280,23 +281,22 @@ def _search(items, weight: np.ndarray, space: Space, cosine: float, overlap: flo
             place = np.stack([row, passage[at], word - at + start[passage[at]]])
             place = place[:, np.lexsort(place)]
             place = place[:, np.append(True, (place[:, 1:] != place[:, :-1]).any(0))[: place.shape[1]]]
+            row, q, first = place
+            last, item = first + end[q] - start[q], owner[q]
+            a = np.maximum(bounds[row], np.minimum(first, last - PASSAGE) - n_words[item])
+            b = np.minimum(bounds[row + 1], np.maximum(last, first + PASSAGE) + n_words[item])
+            # Where too many of the item's words are missing, no vector is needed.
+            enough = [n - len(word_sets[i].difference(keys[x:y].tolist())) >= overlap * n for i, n, x, y in zip(item.tolist(), n_words[item].tolist(), a.tolist(), b.tolist())]
+            row, q, first, last, item, a, b = (x[np.array(enough, bool)] for x in (row, q, first, last, item, a, b))
+            v = _vectors(buckets, np.maximum(first, bounds[row]), np.minimum(last, bounds[row + 1]), weight, space)
+            alike = (v * latent[q]).sum(1) / np.maximum(np.linalg.norm(v, axis=1), 1e-9)
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for i in range(0, place.shape[1], 4000):
-                row, q, first = place[:, i : i + 4000]
-                last = first + end[q] - start[q]
-                v = _vectors(buckets, np.maximum(first, bounds[row]), np.minimum(last, bounds[row + 1]), weight, space)
-                alike = (v * latent[q]).sum(1) / np.maximum(np.linalg.norm(v, axis=1), 1e-9)
-                for p in np.flatnonzero(alike >= cosine).tolist():
-                    r, item = int(row[p]), int(owner[q[p]])
-                    want = words[item]
-                    a = max(int(bounds[r]), min(int(first[p]), int(last[p]) - PASSAGE) - len(want))
-                    near = keys[a : min(int(bounds[r + 1]), max(int(last[p]), int(first[p]) + PASSAGE) + len(want))].tolist()
-                    if len(want) - len(distinct[item].difference(near)) < overlap * len(want):
-                        continue  # More words are missing than may be.
-                    share = common_subsequence(want, near) / len(want)
-                    if share >= overlap and set(answers[item]) <= set(near):
-                        old = best.get((r, item), (0.0, 0.0))
-                        best[r, item] = (max(old[0], float(alike[p])), max(old[1], share))
+            for p in np.flatnonzero(alike >= cosine).tolist():
+                i, near = int(item[p]), keys[a[p] : b[p]].tolist()
+                share = common_subsequence(words[i], near) / len(words[i])
+                if share >= overlap and set(answers[i]) <= set(near):
+                    old = best.get((int(row[p]), i), (0.0, 0.0))
+                    best[int(row[p]), i] = (max(old[0], float(alike[p])), max(old[1], share))
             ids = batch.column(0).take(pa.array([r for r, _ in best], pa.int64()))
             items_found = pa.array([names[i] for _, i in best], item_type)
             yield pa.record_batch(
