@@ -30,7 +30,7 @@ from candlestack.llm.text import SpanHasher, Texts, find_words, mix, powers, row
 from candlestack.sources.store import materialize
 
 COORDINATES = 64
-# At a similarity of 0.8, 64 coordinates agree in fewer than 40 once in 8,000 pairs.
+# At a similarity of 0.8, 64 coordinates agree in fewer than 40 once in 2,850 pairs.
 MATCHES = 40
 BLOCK = 4096
 
@@ -199,7 +199,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     Ids must be whole numbers; rows that repeat an id count as copies. Texts without words, and
     null texts, have no shingles and are linked with nothing. A pair at the threshold
-    is missed with a probability of about 1 in 8,000, far less above it."""
+    is missed with a probability of about 1 in 2,850, far less above it."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(spark, _signed(rows, width), "signatures")
