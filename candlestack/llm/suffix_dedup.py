@@ -13,7 +13,8 @@ The merged order gives every suffix its longest match, and with it the
 stretches that may repeat; hashes of whole stretches then settle which do.
 
 Anchors amid equal bytes, as in whole copies of a text, are settled by a hash of
-those bytes, and one of them is sorted for all. A seed with more than ``BLOCK`` suffixes is cut into blocks, and each pair of
+those bytes, and one of them is sorted for all. Where stretches are counted in words,
+a seed is a run of ``ANCHOR_WORDS`` words instead. A seed with more than ``BLOCK`` suffixes is cut into blocks, and each pair of
 blocks is merged on its own, so a passage found everywhere has no task to itself.
 """
 
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.llm.text import SpanHasher, Texts, find_words, mix, slices, texts_of
+from candlestack.llm.text import SpanHasher, Texts, Words, find_words, mix, slices, texts_of
 from candlestack.sources.store import materialize
 
 SEED = 48
@@ -34,9 +35,8 @@ BLOCK = 20_000
 # Suffixes merged in one group, and bytes of suffixes a task gathers into one run.
 GROUP_SUFFIXES = 20_000
 RUN_BYTES = 32 << 20
-# Words of an anchor where passages are measured in words, and bits of the map of repeated anchors.
+# Words of a seed where stretches are measured in words.
 ANCHOR_WORDS = 8
-MAP_BITS = 27
 
 _PLACE = np.uint64((1 << 31) - 1)
 _RUN = "bucket long, keys binary, places binary, shared binary, tails binary, lefts binary"
@@ -44,7 +44,7 @@ _RUN = "bucket long, keys binary, places binary, shared binary, tails binary, le
 
 def anchors(texts: Texts, length: int, seed: int = SEED) -> tuple[np.ndarray, ...]:
     """The anchors of all stretches of ``length`` bytes: the row of each, its
-    position, the first and last start of the stretches it stands for (positions
+    position, where the stretches it stands for begin and end (positions
     within the text), the hash of its seed, and that of all the bytes it stands for.
     Shorter texts have none."""
     none = (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
@@ -68,7 +68,31 @@ def anchors(texts: Texts, length: int, seed: int = SEED) -> tuple[np.ndarray, ..
     last = np.append(new[1:], len(at)) - 1
     base = texts.bounds[row[new]]
     around = mix(hasher(start[new], start[last] + length) + (at[new] - start[new]).astype(np.uint64))
-    return row[new], at[new] - base, start[new] - base, start[last] - base, hashes[at[new]], around
+    return row[new], at[new] - base, start[new] - base, start[last] + length - base, hashes[at[new]], around
+
+
+def word_stretches(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray, Words]:
+    """The first and last word of all stretches of ``words`` words, and the words."""
+    found = find_words(texts)
+    first = np.arange(max(0, len(found.start) - words + 1))
+    first = first[found.row[first] == found.row[first + words - 1]]
+    return first, first + words - 1, found
+
+
+def word_anchors(texts: Texts, words: int) -> tuple[np.ndarray, ...]:
+    """As ``anchors``, for stretches of ``words`` whole words."""
+    first, last, found = word_stretches(texts, words)
+    if not len(first):
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
+    hasher, run = SpanHasher(texts.data), min(ANCHOR_WORDS, words)
+    seeds = hasher(found.start[: len(found.start) - run + 1], found.end[run - 1 :])
+    at = first + np.lib.stride_tricks.sliding_window_view(seeds, words - run + 1).argmin(1)[first]
+    row = found.row[first]
+    new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (row[1:] != row[:-1])]))
+    begin, end, place = found.start[first[new]], found.end[last[np.append(new[1:], len(at)) - 1]], found.start[at[new]]
+    base = texts.bounds[row[new]]
+    around = mix(hasher(begin, end) + (place - begin).astype(np.uint64))
+    return row[new], place - base, begin - base, end - base, seeds[at[new]], around
 
 
 def agreement(a: bytes, b: bytes, known: int) -> int:
@@ -149,20 +173,21 @@ def front_decode(shared: list[int], tails: bytes, sizes: list[int]) -> list[byte
     return out
 
 
-def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
-    """``key, start, end`` of stretches of ``keyed`` (``id, key, text``) that occur elsewhere too."""
+def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suffixes: int = GROUP_SUFFIXES, words: int | None = None) -> DataFrame:
+    """``key, start, end`` of stretches of ``keyed`` (``id, key, text``) that occur elsewhere
+    too: of ``length`` bytes, or of ``words`` words with the same bytes between them."""
     spark = keyed.sparkSession
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, limit=1 << 20):
-            row, *places, seed, around = anchors(texts, length)
+            row, *places, seed, around = word_anchors(texts, words) if words else anchors(texts, length)
             columns = [batch.column(0).take(pa.array(row)), *(pa.array(x.astype(np.int32)) for x in places), *(pa.array(x.view(np.int64)) for x in (seed, around))]
-            yield pa.record_batch(columns, names=["key", "at", "first", "last", "seed", "around"])
+            yield pa.record_batch(columns, names=["key", "at", "first", "end", "seed", "around"])
 
-    found = materialize(spark, keyed.select("key", "text").mapInArrow(find, "key long, at int, first int, last int, seed long, around long"), "anchors")
+    found = materialize(spark, keyed.select("key", "text").mapInArrow(find, "key long, at int, first int, end int, seed long, around long"), "anchors")
     # Anchors amid equal bytes repeat each other whole; one of them is sorted for all.
-    kinds = materialize(spark, found.groupBy("seed", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "at", "first", "last")).alias("one")), "kinds")
-    copied = found.join(kinds.where("copies > 1").select("seed", "around"), ["seed", "around"]).select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    kinds = materialize(spark, found.groupBy("seed", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "at", "first", "end")).alias("one")), "kinds")
+    copied = found.join(kinds.where("copies > 1").select("seed", "around"), ["seed", "around"]).select("key", F.col("first").alias("start"), "end")
     again = kinds.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     total = again.agg(F.sum("n")).first()[0] or 0
     buckets = int(total // group_suffixes + 1)
@@ -170,7 +195,7 @@ def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suff
         kinds.select("seed", "one.*")
         .join(again, "seed")
         .groupBy("key")
-        .agg(*(F.collect_list(c).alias(c) for c in ("at", "first", "last", "seed", "n")))
+        .agg(*(F.collect_list(c).alias(c) for c in ("at", "first", "end", "seed", "n")))
     )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,12 +204,12 @@ def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suff
         for batch in batches:
             texts = texts_of(batch.column(batch.schema.get_field_index("text")))
             keys = batch.column(batch.schema.get_field_index("key")).to_pylist()
-            lists = [batch.column(batch.schema.get_field_index(c)) for c in ("at", "first", "last", "seed", "n")]
+            lists = [batch.column(batch.schema.get_field_index(c)) for c in ("at", "first", "end", "seed", "n")]
             for r, key in enumerate(keys):
                 text = texts.one(r)
                 places = dict.fromkeys(zip(*(x[r].values.to_pylist() for x in lists)))
-                for at, first, last, seed, n in places:
-                    tail, left = text[at : last + length], text[first:at]
+                for at, first, end, seed, n in places:
+                    tail, left = text[at:end], text[first:at]
                     blocks = -(-n // block)
                     own = (key ^ at) % blocks
                     for other in range(blocks):
@@ -211,88 +236,45 @@ def repeated_spans(keyed: DataFrame, length: int, block: int = BLOCK, group_suff
         run, index, shared = (np.array(x, np.int64) for x in zip(*order))
         # The longest match of a suffix is with a neighbour; eight bytes of it name the block pair.
         longest = np.maximum(shared, np.append(shared[1:], 0)) - 8
-        use = np.flatnonzero(longest >= SEED)
+        use = np.flatnonzero(longest >= (1 if words else SEED))
         if not len(use):
             return pa.table({"key": pa.array([], pa.int64()), "start": pa.array([], pa.int32()), "end": pa.array([], pa.int32())})
         near, far = [lefts[r][i] for r, i, _ in (order[u] for u in use.tolist())], [runs[r][0][i] for r, i, _ in (order[u] for u in use.tolist())]
         n_left, n_tail = np.fromiter(map(len, near), np.int64, len(near)), np.fromiter(map(len, far), np.int64, len(far)) - 8
         data = np.frombuffer(b"".join(x for a, b in zip(near, far) for x in (a, b[8:])), np.uint8)
-        base = np.cumsum(n_left + n_tail) - (n_left + n_tail)
-        # A stretch that starts d bytes before the anchor needs a match of length - d bytes from there.
-        count = np.clip(np.minimum(n_left + n_tail - length, n_left + longest[use] - length) + 1, 0, None)
-        item = np.repeat(np.arange(len(use)), count)
-        start = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+        bounds = np.append(0, np.cumsum(n_left + n_tail))
+        # A stretch around the anchor can only repeat if it ends within the match.
+        reach = n_left + longest[use]
+        if words:
+            first, last, found = word_stretches(Texts(data, bounds), words)
+            item = found.row[first]
+            start, end = found.start[first] - bounds[item], found.end[last] - bounds[item]
+            within = end <= reach[item]
+            item, start, end = item[within], start[within], end[within]
+        else:
+            count = np.clip(np.minimum(n_left + n_tail, reach) - length + 1, 0, None)
+            item = np.repeat(np.arange(len(use)), count)
+            start = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+            end = start + length
         pair = np.array([int.from_bytes(b[:8], "big") for b in far], np.uint64)
-        at = base[item] + start
-        stretch = SpanHasher(data)(at, at + length) ^ mix(pair)[item]
+        stretch = SpanHasher(data)(bounds[item] + start, bounds[item] + end) ^ mix(pair)[item]
         ordered = np.argsort(stretch, kind="stable")
         same = stretch[ordered][1:] == stretch[ordered][:-1]
         twice = np.zeros(len(item), bool)
         twice[ordered[1:][same]] = twice[ordered[:-1][same]] = True
-        item, start = item[twice], start[twice]
+        item, start, end = item[twice], start[twice], end[twice]
         new = np.flatnonzero(np.diff(item, prepend=-1))
         last = np.append(new[1:], len(item)) - 1
         who = use[item[new]]
         key = np.array([keys[r][i] for r, i in zip(run[who].tolist(), index[who].tolist())], np.int64)
         base = np.array([firsts[r][i] for r, i in zip(run[who].tolist(), index[who].tolist())], np.int64)
-        # An anchor's stretches start fewer than ``length`` bytes apart, so what they cover is one span.
-        return pa.table({"key": key, "start": (base + start[new]).astype(np.int32), "end": (base + start[last] + length).astype(np.int32)})
+        # An anchor's stretches all hold its seed, so what they cover is one span.
+        return pa.table({"key": key, "start": (base + start[new]).astype(np.int32), "end": (base + end[last]).astype(np.int32)})
 
-    sent = keyed.join(wanted, "key").select("key", "text", "at", "first", "last", "seed", "n").mapInArrow(send, _RUN)
+    sent = keyed.join(wanted, "key").select("key", "text", "at", "first", "end", "seed", "n").mapInArrow(send, _RUN)
     return sent.groupBy("bucket").applyInArrow(merge, "key long, start int, end int").unionByName(copied)
 
 
-def _word_stretches(texts: Texts, words: int) -> tuple[np.ndarray, ...]:
-    """All stretches of ``words`` words: row, first byte and end in the text, hash, and
-    the hash and position of the anchor, the run of a few words in it that hashes lowest."""
-    found = find_words(texts)
-    n = len(found.start) - words + 1
-    if n < 1:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
-    hasher, run = SpanHasher(texts.data), min(ANCHOR_WORDS, words)
-    low = hasher(found.start[: len(found.start) - run + 1], found.end[run - 1 :])
-    first = np.flatnonzero(found.row[:n] == found.row[words - 1 :])
-    at = first + np.lib.stride_tricks.sliding_window_view(low, words - run + 1).argmin(1)[first]
-    row, start, end = found.row[first], found.start[first], found.end[first + words - 1]
-    return row, start - texts.bounds[row], end - texts.bounds[row], hasher(start, end), low[at], at
-
-
-def repeated_word_spans(keyed: DataFrame, words: int) -> DataFrame:
-    """``key, start, end`` of stretches of ``words`` words in ``keyed`` (``key, text``) that
-    occur elsewhere too, with the same bytes between the words.
-
-    Equal stretches have equal anchors, so only those whose anchor occurs again are
-    exchanged. A map of fixed size tells which; where it errs, one more is compared."""
-    spark = keyed.sparkSession
-    shift = np.uint64(64 - MAP_BITS)
-
-    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches, limit=1 << 20):
-            *_, seed, at = _word_stretches(texts, words)
-            seed = seed[np.flatnonzero(np.diff(at, prepend=-1))]
-            yield pa.record_batch([pa.array((seed >> shift).astype(np.int64))], names=["place"])
-
-    again = keyed.select("text").mapInArrow(anchor, "place long").groupBy("place").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    place = F.col("place") + 1
-    marked = again.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    marks = np.zeros((1 << MAP_BITS) // 8, np.uint8)
-    for r in marked.toLocalIterator():
-        marks[(r["part"] - 1) * 4096 : r["part"] * 4096] = np.frombuffer(r["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(marks)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, limit=1 << 20):
-            row, start, end, stretch, seed, _ = _word_stretches(texts, words)
-            bit = (seed >> shift).astype(np.int64)
-            use = np.flatnonzero(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-            columns = [batch.column(0).take(pa.array(row[use])), *(pa.array(x[use].astype(np.int32)) for x in (start, end)), pa.array(stretch[use].view(np.int64))]
-            yield pa.record_batch(columns, names=["key", "start", "end", "stretch"])
-
-    found = materialize(spark, keyed.select("key", "text").mapInArrow(find, "key long, start int, end int, stretch long"), "stretches")
-    twice = found.groupBy("stretch").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("stretch")
-    return found.join(twice, "stretch", "left_semi").select("key", "start", "end")
-
-
 def _runs(held: list[tuple]) -> pa.RecordBatch:
     """One sorted, front-coded run for each bucket."""
     held.sort(key=lambda x: (x[0], x[1]))
@@ -322,7 +304,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     text = F.coalesce(F.col(text_col), F.lit(""))
     others = F.struct(*(F.col(c) for c in keep), F.lit(0).alias("_"))
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("key"), text.alias("text"), others.alias("others"))
-    repeated = repeated_word_spans(keyed, words) if words else repeated_spans(keyed, length, block, group_suffixes)
+    repeated = repeated_spans(keyed, length, block, group_suffixes, words)
     spans = repeated.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     schema = f"id {keyed.schema['id'].dataType.simpleString()}, others {keyed.schema['others'].dataType.simpleString()}"
 

@@ -108,6 +108,8 @@ _powers: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i < n; up to a slice's length they are kept."""
+    if not n:
+        return np.zeros(0, np.uint64)
     if len(_powers.get(base, ())) < n:
         out = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         out[0] = 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from candlestack.llm import text
 from candlestack.llm.decontaminate import common_subsequence, find_leaks, word_weights
 from candlestack.llm.lm_score import score_texts, sequence_scores
 from candlestack.llm.near_dup import near_duplicates
@@ -51,6 +53,28 @@ def test_removes_exactly_the_repeated_bytes(docs):
             assert got[k] == bytes(c for c, g in zip(t, gone) if not g)
 
 
+@pytest.mark.parametrize("block", [20_000, 2])
+def test_removes_exactly_the_repeated_words(docs, block):
+    """Made-up texts of few words, so that stretches of 12 words often repeat in part."""
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    spans = {k: [m.span() for m in re.finditer(r"[^ \t-\r]+", t)] for k, t in texts.items()}
+    found = [(t[w[i][0] : w[i + 11][1]], k, w[i][0], w[i + 11][1]) for k, t in texts.items() for w in [spans[k]] for i in range(len(w) - 11)]
+    seen = Counter(f[0] for f in found)
+    gone = {k: set() for k in texts}
+    for t, k, start, end in found:
+        if seen[t] > 1:
+            gone[k].update(range(start, end))
+    got = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(docs, words=12, block=block, group_suffixes=40).collect()}
+    assert got == {k: "".join(c for i, c in enumerate(t) if i not in gone[k]) for k, t in texts.items()}
+
+
+def test_texts_without_bytes_have_hashes(monkeypatch):
+    """As in a new worker, which has no powers in store yet."""
+    monkeypatch.setattr(text, "_powers", {})
+    none = np.zeros(0, np.int64)
+    assert len(text.SpanHasher(np.zeros(0, np.uint8))(none, none)) == 0
+
+
 def test_loser_tree_merges_runs_and_knows_shared_prefixes():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randrange(9))) for _ in range(rng.randrange(9))) for _ in range(7)]
