@@ -37,12 +37,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of over 50 words that occur in several places from the texts.
-    A character of which only a part would be left goes too. Every document stays."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = remove_repeats(docs, keep=others, words=51).withColumn("text", F.col("kept").cast("string"))
-    whole = F.translate(F.make_valid_utf8("text"), "\ufffd", "")
-    cut = cut.withColumn("text", F.when(F.is_valid_utf8("text"), F.col("text")).otherwise(whole))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    A character of which only a part would be left goes too. Every document stays,
+    one without a text with an empty one; other columns are kept, whatever their names."""
+    row = F.struct(*(F.col(c) for c in docs.columns))
+    cut = remove_repeats(docs.select("doc_id", "text", row.alias("row")), keep=["row"], words=51)
+    left = F.col("kept").cast("string")
+    whole = F.translate(F.make_valid_utf8(left), "\ufffd", "")
+    cut = cut.select("row", F.when(F.is_valid_utf8(left), left).otherwise(whole).alias("left"))
+    new = {"text": F.col("left")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("left").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
