@@ -4,6 +4,7 @@ the operator to all of them and derives the digest columns of its result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,11 @@ from candlestack.llm.quality import EXAMPLES, fit_quality, score_quality
 from candlestack.llm.rule_cascade import apply_rules
 from candlestack.llm.samples import labelled_texts
 from candlestack.llm.sharding import interleave_shards
+from candlestack.llm.spelling import TYPO_RATE, count_words, spelling_forms
 from candlestack.llm.suffix_dedup import remove_repeats
 from candlestack.llm.token_store import read_token_store, with_ids_crc32, write_token_store
 from candlestack.llm.toxicity import LABELLED, fit_toxicity, score_toxicity
+from candlestack.llm.web_archive import read_archive, record_type, refers_to, write_archive
 from candlestack.session import new_run_dir
 from candlestack.sources.tables import table_path
 
@@ -132,3 +135,25 @@ def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """All pairs of documents and benchmark items that they hold."""
     return find_leaks(read_corpus(spark, root), read_corpus(spark, root, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The usual form of every repeated word of seven letters or more in all documents,
+    some of which lose a letter first so that variants with known forms exist."""
+    counts = count_words(read_corpus(spark, root), typo_rate=TYPO_RATE).where("n >= 2")
+    return spelling_forms(counts, times=10)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all web pages, each distinct payload once, and describe the records that
+    the archive gives back."""
+    path = new_run_dir(spark, "web-archive")
+    pages = read_corpus(spark, root, "pages")
+    write_archive(pages, path, captured=dt.datetime.now(dt.timezone.utc))
+    return read_archive(spark, path).select(
+        F.col("id").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        record_type().alias("record_type"),
+        refers_to().cast(pages.schema["page_id"].dataType).alias("refers_to"),
+    )
