@@ -18,6 +18,7 @@ from candlestack.llm.quality import EXAMPLES, fit_quality, score_quality
 from candlestack.llm.rule_cascade import apply_rules
 from candlestack.llm.samples import labelled_texts
 from candlestack.llm.sharding import interleave_shards
+from candlestack.llm.source_audit import audit_sources
 from candlestack.llm.spelling import TYPO_RATE, count_words, spelling_forms
 from candlestack.llm.suffix_dedup import remove_repeats
 from candlestack.llm.token_store import read_token_store, with_ids_crc32, write_token_store
@@ -157,3 +158,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         record_type().alias("record_type"),
         refers_to().cast(pages.schema["page_id"].dataType).alias("refers_to"),
     )
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of all documents differ in their words, by language, and the
+    terms that set each source apart."""
+    return audit_sources(read_corpus(spark, root), least_docs=10, top=10)
