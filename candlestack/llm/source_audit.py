@@ -30,7 +30,7 @@ BLOCK = 1 << 17
 AT_ONCE = 1 << 25
 COUNTED = 1 << 19
 # Cells of terms and sources compared at once.
-CELLS = 1 << 20
+CELLS = 1 << 17
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Letters, and every byte of other characters.
