@@ -146,26 +146,28 @@ def affected_keys(
     new_backtests: DataFrame,
     backtest_ids: DataFrame,
     algorithm_ids: DataFrame,
+    owners: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Algorithm and owner keys whose candidates a batch may have changed: the
-    old and new algorithm and owner of every backtest the batch touched, every
-    algorithm the batch touched, and the owners of those algorithms' backtests
-    before and after the batch (visibility flips, deletes and cascades)."""
-    algo_ids = algorithm_ids.select("algo")
-    touched = [
-        t.join(backtest_ids.select("id"), "id", "left_semi").select("algo", "owner")
-        for t in (old_backtests, new_backtests)
-    ] + [t.join(algo_ids, "algo", "left_semi").select("algo", "owner") for t in (old_backtests, new_backtests)]
+    old and new algorithm and owner of every backtest that the batch touched, that ran
+    one of ``algorithm_ids`` (column ``algo``; those that came, went or changed
+    visibility), or that belongs to one of ``owners`` (deleted accounts)."""
+    keys = [(backtest_ids.select("id"), "id"), (algorithm_ids.select("algo"), "algo")]
+    if owners is not None:
+        keys.append((owners.select("owner"), "owner"))
+    touched = [t.join(ids, key, "left_semi").select("algo", "owner") for t in (old_backtests, new_backtests) for ids, key in keys]
     rows = touched[0]
     for t in touched[1:]:
         rows = rows.unionByName(t)
     algo_keys = (
         rows.select(F.col("algo").alias("algo_id"))
-        .unionByName(algo_ids.select(F.col("algo").alias("algo_id")))
+        .unionByName(algorithm_ids.select(F.col("algo").alias("algo_id")))
         .where(F.col("algo_id").isNotNull())
         .distinct()
     )
     owner_keys = rows.select("owner").where(F.col("owner").isNotNull()).distinct()
+    if owners is not None:
+        owner_keys = owner_keys.unionByName(owners.select("owner")).distinct()
     return algo_keys, owner_keys
 
 

@@ -1,39 +1,41 @@
-"""Change feeds of backtests and algorithms.
+"""Change feeds of accounts, algorithms, backtests and competitions.
 
-A feed row is ``(seq, op, changed_at, before, after)``; ``op`` is insert,
-update or delete, and one increasing ``seq`` orders both feeds. Redelivered
-rows are identical copies and are dropped with ``distinct``.
+A feed row is ``(seq, op, changed_at, before, after)``; ``op`` is insert, update or
+delete, and one increasing ``seq`` orders all feeds. Rows with the same ``seq`` are copies.
 
-Applying a feed is expressed as a compaction rather than a replay:
+Tables are brought up to date by resolving all changes at once, not by replaying them:
 
-* every row id keeps only its latest event by ``seq`` (an upsert carries the
-  ``after`` values, a delete leaves a tombstone), merged with the snapshot row,
-  which ranks below any event;
-* an algorithm delete removes the backtests whose algorithm it was *at that
-  point*: a backtest is gone when its algorithm's latest delete has a higher
-  ``seq`` than the backtest's own latest event (a snapshot row has none).
+* every row id keeps only its latest event by ``seq`` (an upsert carries the ``after``
+  values, a delete leaves a tombstone); the snapshot row ranks below any event;
+* what is deleted along with another row is found from the ``seq`` of that delete. An
+  algorithm delete removes the backtests whose latest event is older. An account delete
+  removes older backtests and algorithms of that owner, and the backtests of every
+  algorithm that was theirs *at that moment*, whoever owned it before or after;
+* a competition loses its owner when the last account with that name goes, unless a later
+  event names an owner again.
 
-Both rules are maxima, so the result does not depend on the order in which
-events arrive, on how the feed is split into batches, or on replays.
+All of these are maxima or minima over sets of events, so the result depends neither on
+the order in which events arrive, nor on how feeds are split into batches, nor on replays.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlestack.functions.frames import broadcast_if_small, latest_per_key
-from candlestack.schemas import ALGORITHMS, BACKTESTS
+from candlestack.schemas import ALGORITHMS, BACKTESTS, COMPETITIONS
 
 BACKTEST_COLUMNS = tuple(BACKTESTS.fieldNames())
 ALGORITHM_COLUMNS = tuple(ALGORITHMS.fieldNames())
+COMPETITION_COLUMNS = tuple(COMPETITIONS.fieldNames())
 
 
 def distinct_changes(feed: DataFrame) -> DataFrame:
     """Each change once: rows that share ``seq`` are copies."""
-    return feed.distinct()
+    return feed.dropDuplicates(["seq"])
 
 
 def event_key() -> Column:
@@ -44,7 +46,7 @@ def event_key() -> Column:
 def _log_rows(feed: DataFrame, columns: tuple[str, ...], stamp_updates: bool) -> DataFrame:
     """Feed rows as log rows: the row's columns (null for a delete), ``last_seq``
     and a ``deleted`` flag. With ``stamp_updates`` an update's ``edited_at`` is
-    its ``changed_at``, as the site stamps it."""
+    its ``changed_at``, as the site stamps it. Copies stay; they never change a maximum."""
     is_delete = F.col("op") == "delete"
     values = []
     for name in columns:
@@ -56,8 +58,7 @@ def _log_rows(feed: DataFrame, columns: tuple[str, ...], stamp_updates: bool) ->
             value = F.when(F.col("op") == "update", F.col("changed_at")).otherwise(value)
         values.append(F.when(is_delete, F.lit(None)).otherwise(value).alias(name))
     return (
-        distinct_changes(feed)
-        .where(event_key().isNotNull())
+        feed.where(event_key().isNotNull())
         .select(*values, F.col("seq").alias("last_seq"), (F.col("op") == "delete").alias("deleted"))
     )
 
@@ -93,62 +94,124 @@ def fold(log: DataFrame, events: DataFrame) -> DataFrame:
     return untouched.unionByName(compact(contested))
 
 
-def algorithm_deletes(feed: DataFrame) -> DataFrame:
-    """The latest delete ``seq`` per algorithm id."""
-    return (
-        distinct_changes(feed)
-        .where((F.col("op") == "delete") & F.col("before.id").isNotNull())
-        .groupBy(F.col("before.id").alias("algo"))
-        .agg(F.max("seq").alias("del_seq"))
-    )
+def _deletes(feed: DataFrame, key: str) -> DataFrame:
+    """The delete events of a feed: the deleted id as ``key``, ``del_seq`` and ``del_at``."""
+    gone = feed.where((F.col("op") == "delete") & F.col("before.id").isNotNull())
+    return gone.select(F.col("before.id").alias(key), F.col("seq").alias("del_seq"), F.col("changed_at").alias("del_at"))
+
+
+def _outlived(rows: DataFrame, deletes: DataFrame, key: str) -> DataFrame:
+    """Rows (with ``last_seq``) whose latest event is later than every delete of their ``key``."""
+    latest = deletes.groupBy(key).agg(F.max("del_seq").alias("del_seq"))
+    joined = rows.join(latest, key, "left")
+    return joined.where(F.col("del_seq").isNull() | (F.col("last_seq") > F.col("del_seq"))).drop("del_seq")
 
 
 @dataclass
 class SiteState:
-    """Compacted state of the backtest and algorithm tables under change feeds."""
+    """Snapshot tables and the changes since, each by table name. Tables and feeds that a
+    job has no use for can be left out."""
 
-    backtest_log: DataFrame
-    algorithm_log: DataFrame
-    algo_deletes: DataFrame
+    tables: dict[str, DataFrame]
+    changes: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def from_snapshot(cls, backtests: DataFrame, algorithms: DataFrame) -> "SiteState":
-        spark = backtests.sparkSession
-        empty = spark.range(0).select(
-            F.lit(None).cast("long").alias("algo"), F.lit(None).cast("long").alias("del_seq")
-        )
-        return cls(
-            snapshot_log(backtests, BACKTEST_COLUMNS),
-            snapshot_log(algorithms, ALGORITHM_COLUMNS),
-            empty,
-        )
-
-    def merge(self, backtest_changes: DataFrame | None, algorithm_changes: DataFrame | None) -> "SiteState":
-        """Fold a batch of feed rows into the state (commutative and idempotent)."""
-        bt_log, algo_log, dels = self.backtest_log, self.algorithm_log, self.algo_deletes
-        if backtest_changes is not None:
-            bt_log = fold(bt_log, backtest_log_rows(backtest_changes))
-        if algorithm_changes is not None:
-            algo_log = fold(algo_log, algorithm_log_rows(algorithm_changes))
-            dels = (
-                dels.unionByName(algorithm_deletes(algorithm_changes))
-                .groupBy("algo")
-                .agg(F.max("del_seq").alias("del_seq"))
-            )
-        return SiteState(bt_log, algo_log, dels)
-
-    def backtests(self) -> DataFrame:
-        """Current backtests: not deleted and not removed with their algorithm."""
-        live = self.backtest_log.where(~F.col("deleted"))
-        kept = live.join(self.algo_deletes, "algo", "left").where(
-            F.col("del_seq").isNull()
-            | (F.col("last_seq").isNotNull() & (F.col("last_seq") > F.col("del_seq")))
-        )
-        return kept.select(*BACKTEST_COLUMNS)
+    def from_snapshot(cls, backtests: DataFrame, algorithms: DataFrame, accounts: DataFrame | None = None, competitions: DataFrame | None = None) -> "SiteState":
+        tables = {"backtests": backtests, "algorithms": algorithms, "accounts": accounts, "competitions": competitions}
+        return cls({k: v for k, v in tables.items() if v is not None})
+
+    def merge(
+        self,
+        backtest_changes: DataFrame | None = None,
+        algorithm_changes: DataFrame | None = None,
+        account_changes: DataFrame | None = None,
+        competition_changes: DataFrame | None = None,
+    ) -> "SiteState":
+        """The state with more feed rows, which may be older than those it has."""
+        new = {"backtests": backtest_changes, "algorithms": algorithm_changes, "accounts": account_changes, "competitions": competition_changes}
+        changes = dict(self.changes)
+        for name, feed in new.items():
+            if feed is not None:
+                changes[name] = changes[name].unionByName(feed) if name in changes else feed
+        return SiteState(self.tables, changes)
+
+    def _latest(self, name: str, columns: tuple[str, ...], stamp_updates: bool) -> DataFrame:
+        """The latest row per id that isn't deleted, with the ``last_seq`` of its event."""
+        log = snapshot_log(self.tables[name], columns)
+        if name in self.changes:
+            log = fold(log, _log_rows(self.changes[name], columns, stamp_updates))
+        return log.where(~F.col("deleted")).drop("deleted")
+
+    def _account_deletes(self, key: str = "owner") -> DataFrame | None:
+        return _deletes(self.changes["accounts"], key) if "accounts" in self.changes else None
+
+    def accounts(self) -> DataFrame:
+        """Accounts that no change deletes; requests to rename them are not applied."""
+        gone = self._account_deletes("id")
+        return self.tables["accounts"] if gone is None else self.tables["accounts"].join(gone.select("id").distinct(), "id", "left_anti").select(self.tables["accounts"].columns)
 
     def algorithms(self) -> DataFrame:
         """Current algorithms."""
-        return self.algorithm_log.where(~F.col("deleted")).select(*ALGORITHM_COLUMNS)
+        rows, gone = self._latest("algorithms", ALGORITHM_COLUMNS, stamp_updates=True), self._account_deletes()
+        return (rows if gone is None else _outlived(rows, gone, "owner")).select(*ALGORITHM_COLUMNS)
+
+    def _algorithm_removals(self) -> DataFrame | None:
+        """``algo, del_seq``: when algorithms were deleted, by themselves or with their owner."""
+        removed = []
+        if "algorithms" in self.changes:
+            removed.append(_deletes(self.changes["algorithms"], "algo").select("algo", "del_seq"))
+        owners = self._account_deletes()
+        if owners is not None:
+            held = self.tables["algorithms"].select("id", "owner", F.lit(-1).cast("long").alias("since"), F.lit(None).cast("long").alias("until"))
+            if "algorithms" in self.changes:
+                events = _log_rows(self.changes["algorithms"], ("id", "owner"), stamp_updates=False).select("id", "owner", F.col("last_seq").alias("since"))
+                touched = events.select("id").distinct()
+                following = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
+                moved = held.drop("until").join(touched, "id", "left_semi").unionByName(events).withColumn("until", following)
+                held = held.join(touched, "id", "left_anti").unionByName(moved)
+            while_held = (F.col("del_seq") > F.col("since")) & (F.col("until").isNull() | (F.col("del_seq") < F.col("until")))
+            # Only the first delete meets the algorithm; a later one finds it gone.
+            first = held.join(owners, "owner").where(while_held).groupBy("id", "since").agg(F.min("del_seq").alias("del_seq"))
+            removed.append(first.select(F.col("id").alias("algo"), "del_seq"))
+        if not removed:
+            return None
+        return removed[0] if len(removed) == 1 else removed[0].unionByName(removed[1])
+
+    def backtests(self) -> DataFrame:
+        """Current backtests: not deleted, and not removed with their algorithm or owner."""
+        rows = self._latest("backtests", BACKTEST_COLUMNS, stamp_updates=False)
+        for gone, key in ((self._algorithm_removals(), "algo"), (self._account_deletes(), "owner")):
+            if gone is not None:
+                rows = _outlived(rows, gone, key)
+        return rows.select(*BACKTEST_COLUMNS)
+
+    def gone_names(self) -> DataFrame:
+        """``owner, del_seq, del_at``: usernames that no account holds any more, and the delete
+        that took the last one."""
+        accounts, gone = self.tables["accounts"], self._account_deletes("id")
+        if gone is None:
+            return accounts.select(F.col("username").alias("owner"), F.lit(None).cast("long").alias("del_seq"), F.lit(None).cast("timestamp_ntz").alias("del_at")).limit(0)
+        first = gone.groupBy("id").agg(F.min(F.struct("del_seq", "del_at")).alias("gone"))
+        lost = accounts.join(first, "id", "left_semi").select("username").distinct()
+        holders = accounts.select("id", "username").join(lost, "username", "left_semi").join(first, "id", "left")
+        names = holders.groupBy(F.col("username").alias("owner")).agg(F.count(F.lit(1)).alias("_n"), F.count("gone").alias("_lost"), F.max("gone").alias("gone"))
+        return names.where("_n = _lost").select("owner", "gone.del_seq", "gone.del_at")
+
+    def competitions(self) -> DataFrame:
+        """Current competitions; one whose owner went has no owner and the time of that delete
+        as ``edited_at``."""
+        rows = self._latest("competitions", COMPETITION_COLUMNS, stamp_updates=True)
+        if "accounts" not in self.changes:
+            return rows.select(*COMPETITION_COLUMNS)
+        cleared = F.col("del_seq").isNotNull() & (F.col("last_seq").isNull() | (F.col("last_seq") < F.col("del_seq")))
+        new = {"owner": F.when(~cleared, F.col("owner")), "edited_at": F.when(cleared, F.col("del_at")).otherwise(F.col("edited_at"))}
+        return rows.join(self.gone_names(), "owner", "left").select(*(new.get(c, F.col(c)).alias(c) for c in COMPETITION_COLUMNS))
+
+    def deleted_competitions(self) -> DataFrame:
+        """``comp_id`` of every competition that was ever deleted."""
+        if "competitions" not in self.changes:
+            return self.tables["competitions"].select(F.col("id").alias("comp_id")).limit(0)
+        return _deletes(self.changes["competitions"], "comp_id").select("comp_id").distinct()
 
 
 def apply_algorithm_changes(algorithms: DataFrame, changes: DataFrame) -> DataFrame:

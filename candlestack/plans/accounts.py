@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestack.functions.columns import ntz
-from candlestack.operators import competitions as E
-from candlestack.operators import rankings as R
+from candlestack.plans.changes import apply_change_batch, open_site_store, site_state
 from candlestack.plans.competitions import BUILD_COMPETITION_ENTRIES_SQL
-from candlestack.session import new_run_dir
-from candlestack.sources.store import VersionedStore, materialize
 from candlestack.sources.tables import read_table
 
 DELETE_USERS_CASCADE_SQL = f"""
@@ -33,65 +27,31 @@ UNION SELECT 'competitions', 'cleared', id, NULL FROM competitions WHERE owner I
 """
 
 
-def delete_users_cascade(spark: SparkSession, root: str, store: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+def delete_users_cascade(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Delete the accounts that the account feed asks to delete, with their
     algorithms, backtests, best rows and entries; their competitions stay, without
     an owner and with ``edited_at`` stamped.
 
-    All changed tables are published together. Returns each removed or cleared row
-    as (table_name, action, id, owner). A username that another account still
-    holds keeps its entries and competitions."""
-    st = VersionedStore(spark, store or new_run_dir(spark, "site-store"))
-    accounts, algorithms, backtests, competitions, submissions = (
-        read_table(spark, root, t) for t in ("accounts", "algorithms", "backtests", "competitions", "submissions")
-    )
-    feed = spark.read.parquet(f"{root.rstrip('/')}/account_changes.parquet")
-    gone = materialize(
-        spark, feed.where("op = 'delete' and before.id is not null").select(F.col("before.id").alias("id")).distinct(), "deleted-accounts"
-    )
-    left = accounts.join(gone, "id", "left_anti").select(accounts.columns)
-    names = (
-        accounts.join(gone, "id", "left_semi").select(F.col("username").alias("owner")).distinct()
-        .join(left.select(F.col("username").alias("owner")), "owner", "left_anti")
-    )
-    lost_algorithms = algorithms.join(gone.withColumnRenamed("id", "owner"), "owner", "left_semi").select("id")
-    lost_backtests = (
-        backtests.join(gone.withColumnRenamed("id", "owner"), "owner", "left_semi").select("id")
-        .unionByName(backtests.join(lost_algorithms.withColumnRenamed("id", "algo"), "algo", "left_semi").select("id"))
-        .distinct()
-    )
-    entries = materialize(spark, E.build_entries(submissions, competitions, backtests, accounts), "entries")
-    orphaned = names.withColumn("_gone", F.lit(True))
-    new_algorithms = algorithms.join(lost_algorithms, "id", "left_anti").select(algorithms.columns)
-    new_backtests = backtests.join(lost_backtests, "id", "left_anti").select(backtests.columns)
-    stamp = ntz(now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    new_competitions = competitions.join(orphaned, "owner", "left").select(
-        *(
-            F.when(F.col("_gone"), stamp if c == "edited_at" else F.lit(None)).otherwise(F.col(c)).alias(c) if c in ("owner", "edited_at") else F.col(c)
-            for c in competitions.columns
-        )
-    )
-    st.write_and_publish(
-        {
-            "accounts": left,
-            "algorithms": new_algorithms,
-            "backtests": new_backtests,
-            "competitions": new_competitions,
-            "competition_entry": E.clear_links(entries.join(names, "owner", "left_anti"), new_backtests, new_algorithms),
-            "best_algo": R.best_algo_backtest(new_backtests, new_algorithms),
-            "best_user": R.best_user_backtest(new_backtests, new_algorithms, left),
-        }
-    )
+    The deletes go into the site store like any other change, so later batches keep to
+    them. Returns each removed or cleared row as (table_name, action, id, owner). A username
+    that another account still holds keeps its entries and competitions."""
+    st = open_site_store(spark, root, store)
+    old, old_entries = site_state(st), st.read("competition_entry").select("comp_id", "owner")
+    apply_change_batch(st, account_changes=read_table(spark, root, "account_changes").where("op = 'delete'"))
+    new = site_state(st)
 
     def report(table: str, action: str, rows: DataFrame, id_col: str = "id", owner: str | None = None) -> DataFrame:
         who = F.col(owner) if owner else F.lit(None).cast("string")
         return rows.select(F.lit(table).alias("table_name"), F.lit(action).alias("action"), F.col(id_col).alias("id"), who.alias("owner"))
 
+    removed = lambda name: report(name, "removed", getattr(old, name)().where("id is not null").join(getattr(new, name)().select("id"), "id", "left_anti"))
+    ownerless = new.competitions().where("owner is null").select("id")
+    entries = st.read("competition_entry").select("comp_id", "owner")
     return (
-        report("accounts", "removed", accounts.join(gone, "id", "left_semi"))
-        .unionByName(report("algorithms", "removed", lost_algorithms))
-        .unionByName(report("backtests", "removed", lost_backtests))
-        .unionByName(report("competition_entries", "removed", entries.join(names, "owner", "left_semi"), "comp_id", "owner"))
-        .unionByName(report("competitions", "cleared", competitions.join(names, "owner", "left_semi")))
+        removed("accounts")
+        .unionByName(removed("algorithms"))
+        .unionByName(removed("backtests"))
+        .unionByName(report("competition_entries", "removed", old_entries.join(entries, ["comp_id", "owner"], "left_anti"), "comp_id", "owner"))
+        .unionByName(report("competitions", "cleared", old.competitions().where("owner is not null").join(ownerless, "id", "left_semi")))
         .distinct()
     )

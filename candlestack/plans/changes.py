@@ -2,11 +2,11 @@
 tables and keeping the best-backtest tables, the leaderboard and competition
 entry links current.
 
-The site store keeps, per version, the compacted logs of backtests and
-algorithms (the state a later batch needs, deletes included), both best
-tables and the competition entries. A batch writes a complete new version and
-publishes it in one step, so readers never see base and derived tables out
-of step.
+The site store keeps the tables it began with, every batch of changes since as
+a part of its own, both best tables and the competition entries. A batch adds
+its changes and publishes them together with the derived tables, so readers never
+see base and derived tables out of step. Now and then a batch folds all changes
+into new tables.
 """
 
 from __future__ import annotations
@@ -202,144 +202,164 @@ SELECT comp_id, owner,
 FROM e
 """
 
-STATE_TABLES = ("backtest_log", "algorithm_log", "algo_deletes", "best_algo", "best_user", "competition_entry")
+APPLY_COMPETITION_CHANGES_SQL = """
+WITH last AS (
+  SELECT CASE WHEN op = 'delete' THEN before.id ELSE after.id END AS key, * FROM competition_changes
+  WHERE (CASE WHEN op = 'delete' THEN before.id ELSE after.id END) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)
+SELECT * FROM competitions WHERE id NOT IN (SELECT key FROM last)
+UNION ALL
+SELECT after.id, after.title, after.description, after.owner, after.created,
+       CASE WHEN op = 'update' THEN changed_at ELSE after.edited_at END,
+       after.end_time, after.test_start, after.test_end
+FROM last WHERE op <> 'delete'
+"""
 
+# Tables as they were taken over, and the feeds of changes since.
+FEEDS = {"backtests": "backtest_changes", "algorithms": "algorithm_changes", "accounts": "account_changes", "competitions": "competition_changes"}
 
-def _state(store: VersionedStore) -> X.SiteState:
-    return X.SiteState(
-        store.read("backtest_log"), store.read("algorithm_log"), store.read("algo_deletes")
-    )
+
+def site_state(store: VersionedStore) -> X.SiteState:
+    """The site tables of a store: the snapshot it began with and all changes since."""
+    tables = {name: store.read(f"base_{name}") for name in FEEDS}
+    return X.SiteState(tables, {name: store.read(feed) for name, feed in FEEDS.items() if store.has(feed)})
 
 
 def open_site_store(spark: SparkSession, root: str, store: str | None = None) -> VersionedStore:
     """The site store under ``store``; a new store starts from the snapshot tables."""
     st = VersionedStore(spark, store or new_run_dir(spark, "site-store"))
-    if st.has("backtest_log"):
+    if st.has("base_backtests"):
         return st
-    backtests = read_table(spark, root, "backtests")
-    algorithms = read_table(spark, root, "algorithms")
-    accounts = read_table(spark, root, "accounts")
-    state = X.SiteState.from_snapshot(backtests, algorithms)
-    entries = E.build_entries(
-        read_table(spark, root, "submissions"),
-        read_table(spark, root, "competitions"),
-        backtests,
-        accounts,
-    )
-    st.write_and_publish(
-        {
-            "backtest_log": state.backtest_log,
-            "algorithm_log": state.algorithm_log,
-            "algo_deletes": state.algo_deletes,
-            "best_algo": R.best_algo_backtest(backtests, algorithms),
-            "best_user": R.best_user_backtest(backtests, algorithms, accounts),
-            "competition_entry": entries,
-        },
-        props={"last_seq": None},
-    )
+    tables = {name: read_table(spark, root, name) for name in FEEDS}
+    backtests, algorithms, accounts = tables["backtests"], tables["algorithms"], tables["accounts"]
+    entries = E.build_entries(read_table(spark, root, "submissions"), tables["competitions"], backtests, accounts)
+    version = new_version()
+    paths = {f"base_{name}": st.write(f"base_{name}", table, version) for name, table in tables.items()}
+    paths["base_entries"] = paths["competition_entry"] = st.write("base_entries", entries, version)
+    paths["best_algo"] = st.write("best_algo", R.best_algo_backtest(backtests, algorithms), version)
+    paths["best_user"] = st.write("best_user", R.best_user_backtest(backtests, algorithms, accounts), version)
+    st.publish(version, paths, props={"last_seq": None, "folded_seq": None})
     return st
 
 
+def _affected(old: X.SiteState, new: X.SiteState, batch: X.SiteState) -> tuple[DataFrame, DataFrame]:
+    """The algorithms and owners whose best backtest a batch may change."""
+    spark = new.tables["backtests"].sparkSession
+    none = spark.range(0).select(F.col("id").cast("long").alias("id"))
+    ids = {name: feed.select(X.event_key().alias("id")).where("id is not null").distinct() for name, feed in batch.changes.items()}
+    users = ids.get("accounts", none).withColumnRenamed("id", "owner")
+    touched = ids.get("algorithms", none)
+    if "accounts" in ids:
+        touched = touched.unionByName(old.algorithms().join(users, "owner", "left_semi").select("id")).distinct()
+    # An algorithm counts only if it came, went, or turned public or private.
+    before, after = (s.algorithms().join(touched, "id", "left_semi").select("id", F.col("public").alias(name)) for s, name in ((old, "was"), (new, "is")))
+    flipped = before.join(after, "id", "full").where("not (was <=> is)").select(F.col("id").alias("algo"))
+    return B.affected_keys(old.backtests(), new.backtests(), ids.get("backtests", none), flipped, users)
+
+
+def current_entries(entries: DataFrame, state: X.SiteState) -> DataFrame:
+    """Competition entries without those of deleted competitions and of names that went, and
+    with links only to what still exists."""
+    left = entries.join(state.deleted_competitions(), "comp_id", "left_anti").join(state.gone_names().select("owner"), "owner", "left_anti")
+    return left.select(entries.columns)
+
+
 def apply_change_batch(
     store: VersionedStore,
-    accounts: DataFrame,
-    backtest_changes: DataFrame | None,
-    algorithm_changes: DataFrame | None,
+    backtest_changes: DataFrame | None = None,
+    algorithm_changes: DataFrame | None = None,
+    account_changes: DataFrame | None = None,
+    competition_changes: DataFrame | None = None,
     props: dict | None = None,
+    fold: bool = False,
 ) -> str:
-    """Fold one batch of feed rows into the store and publish the new version:
-    new logs, both best tables with only the affected keys recomputed, and
-    entry links cleared for removed backtests and algorithms."""
-    spark = store.spark
-    # One small aggregate per feed: its size, last seq and whether it deletes.
-    summary = {}
-    for name, feed in (("backtest", backtest_changes), ("algorithm", algorithm_changes)):
-        if feed is not None:
-            summary[name] = feed.agg(
-                F.count(F.lit(1)).alias("n"),
-                F.max("seq").alias("last_seq"),
-            ).first()
-    if backtest_changes is not None and summary["backtest"].n == 0:
-        backtest_changes = None
-    if algorithm_changes is not None and summary["algorithm"].n == 0:
-        algorithm_changes = None
-    old = _state(store)
-    if backtest_changes is None and algorithm_changes is None:
-        entries = E.clear_links(store.read("competition_entry"), old.backtests(), old.algorithms())
-        kept = {k: v for k, v in store.props("backtest_log").items() if k == "last_seq"}
-        return store.write_and_publish({"competition_entry": entries}, props={**kept, **(props or {})})
-    merged = old.merge(backtest_changes, algorithm_changes)
+    """Add one batch of feed rows to the store and publish, all at once, the new changes,
+    both best tables with only the affected keys recomputed, and the entries.
+
+    Only the batch itself is written, not the tables it changes; readers combine them.
+    ``fold`` says that the feeds are complete up to the last ``seq`` here: the tables are
+    then written whole, and rows up to that ``seq`` are skipped if they come again."""
+    old = site_state(store)
+    folded = store.props("base_backtests").get("folded_seq")
+    given = dict(zip(FEEDS, (backtest_changes, algorithm_changes, account_changes, competition_changes)))
+    fresh = {name: feed if folded is None else feed.where(F.col("seq") > folded) for name, feed in given.items() if feed is not None}
+    last = {name: feed.agg(F.max("seq")).first()[0] for name, feed in fresh.items()}
     version = new_version()
-    # New logs are written once, into the new version, and derived tables read
-    # those files. A table the batch cannot change keeps its current files: the
-    # new version's manifest points at them.
-    paths = {"backtest_log": store.current_entry("backtest_log")["path"]}
-    if backtest_changes is not None:
-        paths["backtest_log"] = store.write("backtest_log", merged.backtest_log, version)
-    for name, table in (("algorithm_log", merged.algorithm_log), ("algo_deletes", merged.algo_deletes)):
-        if algorithm_changes is not None:
-            paths[name] = store.write(name, table, version)
-        else:
-            paths[name] = store.current_entry(name)["path"]
-    new = X.SiteState(
-        spark.read.parquet(paths["backtest_log"]),
-        spark.read.parquet(paths["algorithm_log"]),
-        spark.read.parquet(paths["algo_deletes"]),
-    )
-
-    empty_ids = spark.range(0).select(F.col("id").cast("long").alias("id"))
-    bt_ids = (
-        X.backtest_log_rows(backtest_changes).select("id").distinct()
-        if backtest_changes is not None
-        else empty_ids
-    )
-    algo_ids = (
-        X.algorithm_log_rows(algorithm_changes).select(F.col("id").alias("algo")).distinct()
-        if algorithm_changes is not None
-        else empty_ids.select(F.col("id").alias("algo"))
-    )
-    new_backtests, new_algorithms = new.backtests(), new.algorithms()
-    algo_keys, owner_keys = B.affected_keys(old.backtests(), new_backtests, bt_ids, algo_ids)
-    best_algo, best_user = B.refresh_best(
-        store.read("best_algo"),
-        store.read("best_user"),
-        new_backtests,
-        new_algorithms,
-        accounts,
-        algo_keys,
-        owner_keys,
-    )
-    # A batch may be older than what was applied before; the record never goes back.
-    seqs = [row.last_seq for row in summary.values()] + [store.props("backtest_log").get("last_seq")]
+    tables = [f"base_{name}" for name in (*FEEDS, "entries")] + [feed for feed in FEEDS.values() if store.has(feed)]
+    paths = {name: store.current_entry(name)["path"] for name in [*tables, "best_algo", "best_user"]}
+    changed = {name: feed for name, feed in fresh.items() if last[name] is not None}
+    for name, feed in changed.items():
+        paths[FEEDS[name]] = store.add(FEEDS[name], feed, version)
+    read = lambda name: store.spark.read.parquet(*paths[name].split("\n"))
+    new = X.SiteState(old.tables, {name: read(feed) for name, feed in FEEDS.items() if feed in paths})
+    if changed:
+        algo_keys, owner_keys = _affected(old, new, X.SiteState({}, changed))
+        best = B.refresh_best(store.read("best_algo"), store.read("best_user"), new.backtests(), new.algorithms(), new.accounts(), algo_keys, owner_keys)
+        paths["best_algo"], paths["best_user"] = (store.write(name, table, version) for name, table in zip(("best_algo", "best_user"), best))
+    entries = current_entries(store.read("base_entries"), new)
+    seqs = [store.props("base_backtests").get("last_seq"), *last.values()]
     last_seq = max((int(s) for s in seqs if s is not None), default=None)
-    paths["best_algo"] = store.write("best_algo", best_algo, version)
-    paths["best_user"] = store.write("best_user", best_user, version)
-    # Links may point nowhere without any delete in the batch, so they are always checked.
-    entries = E.clear_links(store.read("competition_entry"), new_backtests, new_algorithms)
-    paths["competition_entry"] = store.write("competition_entry", entries, version)
-    store.publish(version, paths, props={"last_seq": last_seq, **(props or {})})
+    if fold:
+        paths = {name: path for name, path in paths.items() if name not in FEEDS.values()}
+        for name in FEEDS:
+            paths[f"base_{name}"] = store.write(f"base_{name}", getattr(new, name)(), version)
+        paths["base_entries"] = store.write("base_entries", entries, version)
+        new = X.SiteState({name: read(f"base_{name}") for name in FEEDS})
+        entries = read("base_entries")
+        folded = last_seq
+    paths["competition_entry"] = store.write("competition_entry", E.clear_links(entries, new.backtests(), new.algorithms()), version)
+    gone = [feed for feed in FEEDS.values() if feed not in paths and store.has(feed)]
+    store.publish(version, paths, props={"last_seq": last_seq, "folded_seq": folded, **(props or {})}, dropped=gone)
     return version
 
 
 def _applied_store(spark: SparkSession, root: str, store: str | None = None) -> VersionedStore:
     st = open_site_store(spark, root, store)
-    apply_change_batch(
-        st,
-        read_table(spark, root, "accounts"),
-        read_table(spark, root, "backtest_changes"),
-        read_table(spark, root, "algorithm_changes"),
-    )
+    apply_change_batch(st, read_table(spark, root, "backtest_changes"), read_table(spark, root, "algorithm_changes"))
     return st
 
 
+def apply_site_changes(spark: SparkSession, root: str, store: str | None = None, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Apply the account, algorithm, backtest and competition feeds in one order, with all
+    that goes or changes along, and publish the new tables together. Of the accounts' feed
+    only deletes apply. ``first`` and ``last`` bound the ``seq`` of a batch; batches must come
+    in order. Returns what is left as (table_name, id, owner, edited_at)."""
+    st = open_site_store(spark, root, store)
+    within = F.coalesce(F.col("seq") >= first if first is not None else F.lit(True), F.lit(False))
+    within = within & (F.col("seq") <= last if last is not None else F.lit(True))
+    apply_change_batch(st, **{feed: read_table(spark, root, feed).where(within) for feed in FEEDS.values()}, fold=True)
+    return site_rows(site_state(st))
+
+
+def site_rows(state: X.SiteState) -> DataFrame:
+    """All rows of the four site tables as (table_name, id, owner, edited_at)."""
+    none = F.lit(None).cast("timestamp_ntz")
+    columns = {
+        "accounts": (state.accounts(), "username", none),
+        "algorithms": (state.algorithms(), "owner", F.col("edited_at")),
+        "backtests": (state.backtests(), "owner", none),
+        "competitions": (state.competitions(), "owner", F.col("edited_at")),
+    }
+    parts = [t.select(F.lit(name).alias("table_name"), "id", F.col(owner).cast("string").alias("owner"), at.alias("edited_at")) for name, (t, owner, at) in columns.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
+def apply_competition_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The current competitions after their feed, ``edited_at`` stamped at each update; the
+    entries of deleted competitions go with them."""
+    st = open_site_store(spark, root, store)
+    apply_change_batch(st, competition_changes=read_table(spark, root, "competition_changes"))
+    return site_state(st).competitions()
+
+
 def apply_backtest_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The current backtests after both change feeds, cascades included."""
-    return _state(_applied_store(spark, root, store)).backtests()
+    return site_state(_applied_store(spark, root, store)).backtests()
 
 
 def apply_algorithm_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The current algorithms after the feed, ``edited_at`` stamped at each update."""
-    return _state(_applied_store(spark, root, store)).algorithms()
+    return site_state(_applied_store(spark, root, store)).algorithms()
 
 
 def refresh_best_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -367,11 +387,11 @@ def delete_algorithms_cascade(spark: SparkSession, root: str, store: str | None
     """Apply only the algorithm deletes of the feed to the snapshot, publish the
     new tables, and report every removed algorithm and backtest row."""
     st = open_site_store(spark, root, store)
-    before = _state(st)
+    before = site_state(st)
     old_algos, old_backtests = before.algorithms(), before.backtests()
     deletes = read_table(spark, root, "algorithm_changes").where(F.col("op") == "delete")
-    apply_change_batch(st, read_table(spark, root, "accounts"), None, deletes)
-    after = _state(st)
+    apply_change_batch(st, algorithm_changes=deletes)
+    after = site_state(st)
     removed_algos = old_algos.select("id").join(after.algorithms().select("id"), "id", "left_anti")
     removed_backtests = old_backtests.select("id").join(after.backtests().select("id"), "id", "left_anti")
     return removed_algos.select(F.lit("algorithms").alias("table_name"), "id").unionByName(

@@ -56,7 +56,6 @@ def stream_best_backtests(spark: SparkSession, root: str, store: str | None = No
         table_path(root, "backtest_changes"),
         table_path(root, "algorithm_changes"),
         st,
-        read_table(spark, root, "accounts"),
         checkpoint=f"{st.root}/_checkpoints/changes",
     )
     query.awaitTermination()

@@ -134,6 +134,9 @@ SUBMISSIONS = _struct(
     ("submitted_at", _TS),
 )
 
+ACCOUNT_CHANGES = _change_feed(ACCOUNTS)
+COMPETITION_CHANGES = _change_feed(COMPETITIONS)
+
 COMPETITION_ENTRY = _struct(
     ("comp_id", _L),
     ("owner", _S),
@@ -166,6 +169,8 @@ SOURCE_TABLES: dict[str, T.StructType] = {
     "algorithm_changes": ALGORITHM_CHANGES,
     "competitions": COMPETITIONS,
     "submissions": SUBMISSIONS,
+    "account_changes": ACCOUNT_CHANGES,
+    "competition_changes": COMPETITION_CHANGES,
 }
 
 

@@ -20,7 +20,7 @@ import datetime as dt
 import json
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -158,11 +158,19 @@ class VersionedStore:
             df.write.mode("errorifexists").parquet(path)
         return path
 
+    def add(self, name: str, df: DataFrame, version: str) -> str:
+        """Write ``df`` as one more part of a table. The returned path, once published,
+        stands for the parts that were current and the new one; old files stay as they are."""
+        parts = [self.current_entry(name)["path"]] if self.has(name) else []
+        return "\n".join([*parts, self.write(name, df, version)])
+
     def publish(
-        self, version: str, tables: Mapping[str, str], props: Mapping[str, object] | None = None
+        self, version: str, tables: Mapping[str, str], props: Mapping[str, object] | None = None, dropped: Sequence[str] = ()
     ) -> None:
         """Make the given tables (name -> written path) current, all at once: the
-        manifest of one version is a single file written by one job."""
+        manifest of one version is a single file written by one job. ``dropped`` names
+        tables that the store has no more from then on; their files stay."""
+        tables = {**tables, **dict.fromkeys(dropped)}
         stamp = dt.datetime.now(dt.timezone.utc).isoformat()
         payload = json.dumps(dict(props or {}), sort_keys=True, default=str)
         rows = [(version, name, path, stamp, payload) for name, path in tables.items()]
@@ -205,7 +213,8 @@ class VersionedStore:
         """Whether a table was published. Only a missing manifest folder means that
         none was; any other failure is raised, so state is never taken for absent."""
         try:
-            return self.current_entry(name) is not None
+            entry = self.current_entry(name)
+            return entry is not None and entry["path"] is not None
         except AnalysisException as e:
             if e.getCondition() == "PATH_NOT_FOUND":
                 return False
@@ -214,12 +223,15 @@ class VersionedStore:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current published version of a table."""
         entry = self.current_entry(name)
-        if entry is None:
+        if entry is None or entry["path"] is None:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
-        reader = self.spark.read.option("basePath", entry["path"])
+        parts = entry["path"].split("\n")
+        reader = self.spark.read
+        if len(parts) == 1:
+            reader = reader.option("basePath", parts[0])
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(entry["path"])
+        return reader.parquet(*parts)
 
     def props(self, name: str) -> dict:
         entry = self.current_entry(name)

@@ -1,7 +1,7 @@
 """Change-feed stream: both feeds read as streams and folded, micro-batch by
-micro-batch, into the site store (compacted logs, best tables, entry links).
+micro-batch, into the site store (changes, best tables, entry links).
 
-The fold is a compaction by ``seq`` (see ``candlestack.operators.changes``), so
+Changes are resolved by ``seq`` (see ``candlestack.operators.changes``), so
 the published tables do not depend on how rows are split into micro-batches,
 on the order rows arrive in, or on a batch being replayed after a restart.
 The base tables are the state: a delete needs the runners-up, which only the
@@ -52,7 +52,6 @@ def start_change_stream(
     backtest_feed_path: str,
     algorithm_feed_path: str,
     store: VersionedStore,
-    accounts: DataFrame,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -69,7 +68,7 @@ def start_change_stream(
         batch.persist()
         try:
             bt_rows, algo_rows = split_feeds(batch)
-            apply_change_batch(store, accounts, bt_rows, algo_rows, props={"batch_id": batch_id})
+            apply_change_batch(store, bt_rows, algo_rows, props={"batch_id": batch_id})
         finally:
             batch.unpersist()
 

@@ -7,6 +7,7 @@ import os
 import pytest
 from oracle import assert_same_rows
 
+from candlestack.operators import rankings
 from candlestack.operators.quote_store import QuoteStore
 from candlestack.plans import accounts, candles, changes, loading, streams
 from candlestack.sources.store import VersionedStore
@@ -36,7 +37,7 @@ def test_quote_stream_runs_again_on_its_store(spark, sf_small, scratch):
 
 def test_links_are_cleared_without_any_delete(spark, sf_small, scratch):
     st = changes.open_site_store(spark, sf_small, scratch)
-    changes.apply_change_batch(st, changes.read_table(spark, sf_small, "accounts"), None, None)
+    changes.apply_change_batch(st)
     entries = st.read("competition_entry").where("backtest_algo is not null")
     known = changes.read_table(spark, sf_small, "algorithms").selectExpr("id as backtest_algo")
     assert entries.join(known, "backtest_algo", "left_anti").count() == 0
@@ -45,10 +46,30 @@ def test_links_are_cleared_without_any_delete(spark, sf_small, scratch):
 def test_delete_users_cascade(spark, sf_small, scratch):
     report = accounts.delete_users_cascade(spark, sf_small, scratch)
     assert_same_rows(report, sf_small, accounts.DELETE_USERS_CASCADE_SQL)
-    st = VersionedStore(spark, scratch)
-    gone = report.where("table_name = 'accounts'").selectExpr("id as owner")
-    assert st.read("algorithms").join(gone, "owner", "left_semi").count() == 0
-    assert st.read("best_user").join(gone, "owner", "left_semi").count() == 0
+    # Later changes don't bring deleted users back: all changes give the same site in any order.
+    changes.refresh_best_tables(spark, sf_small, scratch)
+    later = changes.apply_site_changes(spark, sf_small, scratch)
+    once = changes.apply_site_changes(spark, sf_small, f"{scratch}-fresh")
+    assert sorted(map(str, later.collect())) == sorted(map(str, once.collect()))
+    derived = [(st.read("best_algo"), st.read("best_user"), st.read("competition_entry")) for st in (VersionedStore(spark, scratch), VersionedStore(spark, f"{scratch}-fresh"))]
+    for left, right in zip(*derived):
+        assert sorted(map(str, left.collect())) == sorted(map(str, right.select(left.columns).collect()))
+
+
+def test_batches_of_all_feeds_give_the_same_site(spark, sf_small, scratch):
+    once = changes.apply_site_changes(spark, sf_small, f"{scratch}/once")
+    seqs = changes.read_table(spark, sf_small, "account_changes").approxQuantile("seq", [0.3, 0.7], 0)
+    cuts = [None, *map(int, seqs), None]
+    for first, last in zip(cuts, cuts[1:]):
+        first = None if first is None else first + 1
+        parts = changes.apply_site_changes(spark, sf_small, f"{scratch}/parts", first, last)
+    # What was applied is skipped when it comes again.
+    again = changes.apply_site_changes(spark, sf_small, f"{scratch}/parts", None, cuts[1])
+    assert sorted(map(str, once.collect())) == sorted(map(str, parts.collect())) == sorted(map(str, again.collect()))
+    best = [VersionedStore(spark, f"{scratch}/{name}").read("best_user") for name in ("once", "parts")]
+    state = changes.site_state(VersionedStore(spark, f"{scratch}/once"))
+    want = rankings.best_user_backtest(state.backtests(), state.algorithms(), state.accounts())
+    assert len({str(sorted(map(tuple, t.select(want.columns).collect()))) for t in (*best, want)}) == 1
 
 
 def test_a_replayed_batch_sets_its_refused_rows_aside_once(spark, sf_small, scratch):

@@ -76,7 +76,7 @@ def test_change_stream_equals_batch(spark, sf_small, scratch):
     store = open_site_store(spark, sf_small, os.path.join(scratch, "site"))
     accounts = read_table(spark, sf_small, "accounts")
     query = start_change_stream(
-        spark, bt_dir, algo_dir, store, accounts, os.path.join(scratch, "ck"), max_files_per_trigger=1
+        spark, bt_dir, algo_dir, store, os.path.join(scratch, "ck"), max_files_per_trigger=1
     )
     query.awaitTermination()
     state = X.SiteState.from_snapshot(
