@@ -1,12 +1,15 @@
-"""Removing users and everything that depends on them."""
+"""Removing users and everything that depends on them, and renaming users."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlestack.operators.renames import judge_renames, renamed
 from candlestack.plans.changes import apply_change_batch, open_site_store, site_state
 from candlestack.plans.competitions import BUILD_COMPETITION_ENTRIES_SQL
+from candlestack.session import new_run_dir
+from candlestack.sources.store import VersionedStore, materialize
 from candlestack.sources.tables import read_table
 
 DELETE_USERS_CASCADE_SQL = f"""
@@ -55,3 +58,15 @@ def delete_users_cascade(spark: SparkSession, root: str, store: str | None = Non
         .unionByName(report("competitions", "cleared", old.competitions().where("owner is not null").join(ownerless, "id", "left_semi")))
         .distinct()
     )
+
+
+def rename_usernames(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply the account feed's requests for another username, in order, refusing those whose
+    old name competitions or submissions refer to and those for a name that is held. Writes
+    the new accounts and, as ``refused_renames``, the refused requests with the reason."""
+    st = VersionedStore(spark, store or new_run_dir(spark, "site-store"))
+    accounts = read_table(spark, root, "accounts")
+    used = read_table(spark, root, "competitions").select("owner").unionByName(read_table(spark, root, "submissions").select("owner"))
+    judged = materialize(spark, judge_renames(accounts, read_table(spark, root, "account_changes"), used.withColumnRenamed("owner", "username")), "renames")
+    st.write_and_publish({"accounts": renamed(accounts, judged), "refused_renames": judged.where("reason is not null")})
+    return st.read("accounts")

@@ -12,6 +12,7 @@ from candlestack.functions.frames import empty_frame, literal_rows
 from candlestack.operators import candles as C
 from candlestack.operators import loading as L
 from candlestack.operators import quotes as Q
+from candlestack.operators.quote_csv import load_files, read_lines
 from candlestack.operators.integrity import IntegrityError, assign_ids
 from candlestack.schemas import ACCOUNTS, QUOTE, TICKERS
 from candlestack.session import new_run_dir
@@ -149,18 +150,16 @@ def store_quotes(
     st: VersionedStore, rows: DataFrame, tickers: DataFrame, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Validate quote rows, refuse the batch in strict mode if any row is
-    rejected, skip keys already stored, and publish the new quote table (old
-    and new rows, split by week) with the quarantined rows."""
+    rejected, skip keys already stored, and publish the new quotes (split by week, as one
+    more part of the quote table) with the quarantined rows."""
     spark = st.spark
     stored = st.read("quote", QUOTE).select(*Q.QUOTE_COLUMNS) if st.has("quote") else None
     tagged = materialize(spark, L.classify_quotes(rows, tickers), "quotes-classified")
     accepted, rejected = L.load_quotes(rows, tickers, stored, tagged)
     if strict and rejected.limit(1).count() > 0:
         raise IntegrityError("quote batch refused: it holds rejected rows")
-    table = accepted if stored is None else stored.unionByName(accepted)
-    st.write_and_publish(
-        {"quote": table, "quarantine_quote": rejected}, week_split={"quote": "time"}
-    )
+    version = new_version()
+    st.publish(version, {"quote": st.add("quote", accepted, version, "time"), "quarantine_quote": st.write("quarantine_quote", rejected, version)})
     return st.read("quote", QUOTE), rejected
 
 
@@ -178,20 +177,30 @@ def load_quote_files(
     return quotes.select(*Q.QUOTE_COLUMNS)
 
 
+def load_quote_csv(spark: SparkSession, root: str, store: str | None = None, files: str | None = None) -> DataFrame:
+    """Load quote CSV files into the quote store, each whole or not at all, as if one after
+    another in the order of their names. Refused files are reported in ``refused_files`` with
+    the reason. ``files`` names a folder to load in place of the quote_lines table.
+    Returns every quote loaded so, with its file; loading the same files again adds none."""
+    st = _store(spark, store, "site-store")
+    lines = read_lines(spark, files) if files else read_table(spark, root, "quote_lines")
+    stored = st.read("quote", QUOTE) if st.has("quote") else None
+    quotes, refused = load_files(lines, read_table(spark, root, "tickers"), stored)
+    version = new_version()
+    st.publish(version, {"quote": st.add("quote", quotes, version, "time"), "refused_files": st.write("refused_files", refused, version)})
+    named = T.StructType([T.StructField("source_file", T.StringType()), *QUOTE.fields])
+    return st.read("quote", named).where("source_file is not null").select(named.fieldNames())
+
+
 def initialize_site_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Bootstrap the store in key order: create the tables empty, load symbols,
+    """Bootstrap the store in key order: create missing tables empty, load symbols,
     then quotes checked against the symbols just loaded, then users, and report
     rows read, stored and refused per table."""
     st = _store(spark, store, "site-store")
-    st.write_and_publish(
-        {
-            "tickers": empty_frame(spark, TICKERS),
-            "quote": empty_frame(spark, QUOTE),
-            "accounts": empty_frame(spark, ACCOUNTS),
-        },
-        week_split={"quote": "time"},
-        props={"last_id": _last_id(st)},
-    )
+    empty = {"tickers": TICKERS, "quote": QUOTE, "accounts": ACCOUNTS}
+    missing = {name: empty_frame(spark, schema) for name, schema in empty.items() if not st.has(name)}
+    if missing:
+        st.write_and_publish(missing, week_split={"quote": "time"} if "quote" in missing else {}, props={"last_id": _last_id(st)})
     raw_tickers = read_table(spark, root, "tickers")
     tickers = load_tickers(spark, root, st.root)
     ticker_rejects = st.read("quarantine_tickers")

@@ -134,6 +134,9 @@ SUBMISSIONS = _struct(
     ("submitted_at", _TS),
 )
 
+# Text files line by line; lines are numbered from 1.
+QUOTE_LINES = _struct(("source_file", _S), ("line_no", _L), ("line", _S))
+
 ACCOUNT_CHANGES = _change_feed(ACCOUNTS)
 COMPETITION_CHANGES = _change_feed(COMPETITIONS)
 
@@ -171,6 +174,7 @@ SOURCE_TABLES: dict[str, T.StructType] = {
     "submissions": SUBMISSIONS,
     "account_changes": ACCOUNT_CHANGES,
     "competition_changes": COMPETITION_CHANGES,
+    "quote_lines": QUOTE_LINES,
 }
 
 

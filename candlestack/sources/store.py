@@ -158,11 +158,11 @@ class VersionedStore:
             df.write.mode("errorifexists").parquet(path)
         return path
 
-    def add(self, name: str, df: DataFrame, version: str) -> str:
+    def add(self, name: str, df: DataFrame, version: str, week_split_on: str | None = None) -> str:
         """Write ``df`` as one more part of a table. The returned path, once published,
         stands for the parts that were current and the new one; old files stay as they are."""
         parts = [self.current_entry(name)["path"]] if self.has(name) else []
-        return "\n".join([*parts, self.write(name, df, version)])
+        return "\n".join([*parts, self.write(name, df, version, week_split_on)])
 
     def publish(
         self, version: str, tables: Mapping[str, str], props: Mapping[str, object] | None = None, dropped: Sequence[str] = ()
