@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlestack.operators import best_tables as B
 from candlestack.operators.candles import CANDLE_COLUMNS, ROLLUP_CHAIN
+from candlestack.operators.quote_log import QuoteLog
 from candlestack.operators.quote_store import STORED_QUOTE_COLUMNS, QuoteStore, configured_split
 from candlestack.plans.changes import open_site_store
 from candlestack.session import new_run_dir
@@ -48,6 +49,14 @@ def stream_ingest_quotes(spark: SparkSession, root: str, store: str | None = Non
     return _ingest(spark, root, widths, store).quotes().select(*STORED_QUOTE_COLUMNS)
 
 
+def stream_materialized_candles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Candles of all seven widths kept current while the quote feed streams in. Each batch
+    emits the candles it changed (``QuoteLog.updates``), once each."""
+    log = QuoteLog(spark, store or new_run_dir(spark, "quote-log"))
+    run_quote_ingest(spark, table_path(root, "quote_feed"), read_table(spark, root, "tickers"), log, checkpoint=f"{log.root}/_checkpoints/quote_ingest")
+    return log.candles()
+
+
 def stream_best_backtests(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Both best-backtest tables after the change feeds are read as streams."""
     st = open_site_store(spark, root, store)

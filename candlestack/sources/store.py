@@ -226,12 +226,12 @@ class VersionedStore:
         if entry is None or entry["path"] is None:
             raise KeyError(f"table {name!r} has not been published under {self.root}")
         parts = entry["path"].split("\n")
-        reader = self.spark.read
-        if len(parts) == 1:
-            reader = reader.option("basePath", parts[0])
+        # Several parts are read from the table's folder on, which adds their version as a column.
+        reader = self.spark.read.option("basePath", parts[0] if len(parts) == 1 else f"{self.root}/{name}")
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*parts)
+        rows = reader.parquet(*parts)
+        return rows if len(parts) == 1 else rows.drop("v")
 
     def props(self, name: str) -> dict:
         entry = self.current_entry(name)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from candlestack.operators.quote_log import QuoteLog
 from candlestack.operators.quote_store import QuoteStore
 from candlestack.schemas import QUOTE_FEED
 from candlestack.streaming.sources import read_parquet_stream
@@ -25,7 +26,7 @@ def start_quote_ingest(
     spark: SparkSession,
     feed_path: str,
     tickers: DataFrame,
-    store: QuoteStore,
+    store: QuoteStore | QuoteLog,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -49,7 +50,7 @@ def run_quote_ingest(
     spark: SparkSession,
     feed_path: str,
     tickers: DataFrame,
-    store: QuoteStore,
+    store: QuoteStore | QuoteLog,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:

@@ -39,3 +39,13 @@ def test_week_split_round_trip(spark, scratch):
         ("2024-01-01", 1.0),
         ("2024-01-08", 2.0),
     ]
+
+
+def test_parts_of_a_week_split_table_are_read_together(spark, scratch):
+    store = VersionedStore(spark, scratch)
+    for day in ("2024-01-01", "2024-01-09"):
+        version = new_version()
+        rows = spark.sql(f"select timestamp_ntz'{day} 00:00:00' as time, 'AAA' as symbol")
+        store.publish(version, {"quote": store.add("quote", rows, version, "time")})
+    got = store.read("quote")
+    assert got.columns == ["time", "symbol", "week"] and [str(r.week) for r in got.orderBy("time").collect()] == ["2024-01-01", "2024-01-08"]
