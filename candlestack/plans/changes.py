@@ -242,19 +242,23 @@ def open_site_store(spark: SparkSession, root: str, store: str | None = None) ->
     return st
 
 
-def _affected(old: X.SiteState, new: X.SiteState, batch: X.SiteState) -> tuple[DataFrame, DataFrame]:
+def _ranked(spark: SparkSession, state: X.SiteState) -> tuple[DataFrame, DataFrame]:
+    """The few short columns of backtests and algorithms that decide which is best, written
+    once, as several joins read them."""
+    has_result = F.when(F.col("result").isNotNull(), F.lit("")).alias("result")
+    backtests = state.backtests().select("id", "algo", "owner", "score", has_result, "created")
+    return materialize(spark, backtests, "backtests"), materialize(spark, state.algorithms().select("id", "owner", "public"), "algorithms")
+
+
+def _affected(old: tuple[DataFrame, DataFrame], new: tuple[DataFrame, DataFrame], changed: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """The algorithms and owners whose best backtest a batch may change."""
-    spark = new.tables["backtests"].sparkSession
-    none = spark.range(0).select(F.col("id").cast("long").alias("id"))
-    ids = {name: feed.select(X.event_key().alias("id")).where("id is not null").distinct() for name, feed in batch.changes.items()}
-    users = ids.get("accounts", none).withColumnRenamed("id", "owner")
-    touched = ids.get("algorithms", none)
-    if "accounts" in ids:
-        touched = touched.unionByName(old.algorithms().join(users, "owner", "left_semi").select("id")).distinct()
+    none = new[0].select("id").limit(0)
+    ids = {name: feed.select(X.event_key().alias("id")).where("id is not null").distinct() for name, feed in changed.items()}
     # An algorithm counts only if it came, went, or turned public or private.
-    before, after = (s.algorithms().join(touched, "id", "left_semi").select("id", F.col("public").alias(name)) for s, name in ((old, "was"), (new, "is")))
-    flipped = before.join(after, "id", "full").where("not (was <=> is)").select(F.col("id").alias("algo"))
-    return B.affected_keys(old.backtests(), new.backtests(), ids.get("backtests", none), flipped, users)
+    before, after = old[1].select("id", F.col("public").alias("was"), F.lit(1).alias("old")), new[1].select("id", F.col("public").alias("is"), F.lit(1).alias("new"))
+    flipped = before.join(after, "id", "full").where("not (was <=> is and old <=> new)").select(F.col("id").alias("algo"))
+    users = ids["accounts"].withColumnRenamed("id", "owner") if "accounts" in ids else None
+    return B.affected_keys(old[0], new[0], ids.get("backtests", none), flipped, users)
 
 
 def current_entries(entries: DataFrame, state: X.SiteState) -> DataFrame:
@@ -293,8 +297,9 @@ def apply_change_batch(
     read = lambda name: store.spark.read.parquet(*paths[name].split("\n"))
     new = X.SiteState(old.tables, {name: read(feed) for name, feed in FEEDS.items() if feed in paths})
     if changed:
-        algo_keys, owner_keys = _affected(old, new, X.SiteState({}, changed))
-        best = B.refresh_best(store.read("best_algo"), store.read("best_user"), new.backtests(), new.algorithms(), new.accounts(), algo_keys, owner_keys)
+        ranked = _ranked(store.spark, new)
+        keys = [materialize(store.spark, k, "affected") for k in _affected(_ranked(store.spark, old), ranked, changed)]
+        best = B.refresh_best(store.read("best_algo"), store.read("best_user"), *ranked, new.accounts(), *keys)
         paths["best_algo"], paths["best_user"] = (store.write(name, table, version) for name, table in zip(("best_algo", "best_user"), best))
     entries = current_entries(store.read("base_entries"), new)
     seqs = [store.props("base_backtests").get("last_seq"), *last.values()]
@@ -307,7 +312,8 @@ def apply_change_batch(
         new = X.SiteState({name: read(f"base_{name}") for name in FEEDS})
         entries = read("base_entries")
         folded = last_seq
-    paths["competition_entry"] = store.write("competition_entry", E.clear_links(entries, new.backtests(), new.algorithms()), version)
+    left = ranked if changed else (new.backtests(), new.algorithms())
+    paths["competition_entry"] = store.write("competition_entry", E.clear_links(entries, *left), version)
     gone = [feed for feed in FEEDS.values() if feed not in paths and store.has(feed)]
     store.publish(version, paths, props={"last_seq": last_seq, "folded_seq": folded, **(props or {})}, dropped=gone)
     return version
