@@ -1,97 +1,153 @@
-"""Quotes and candles of all widths that only ever grow by what a batch changed.
+"""Quotes and candles that only ever grow by what a change brought.
 
-Each batch adds one part with the quotes that became current and one with the candles
-that changed, and both become visible with one manifest file. Nothing stored is replaced,
-so a stop at any point loses nothing, and a batch writes in proportion to its own size.
-Readers take the latest row per key; ``compact`` joins the parts now and then.
+Each change adds one part with the quotes that became current or were deleted and one with
+the candles that changed, and both become visible with one manifest file. Nothing stored is
+replaced, so a stop at any point loses nothing, and a change writes in proportion to its own
+size. Readers take the latest row per key; ``compact`` joins the parts now and then.
+
+A deleted quote or candle is a row marked ``deleted``. The mark keeps the ``received_at`` and
+``msg_id`` of the quote it stands for, so a redelivery doesn't bring the quote back, while a
+correction received later does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlestack.functions.columns import bucket_start, week_of
-from candlestack.functions.frames import latest_per_key
-from candlestack.operators.candles import CANDLE_COLUMNS, ROLLUP_CHAIN, ohlc
-from candlestack.operators.quote_store import STORED_QUOTE_COLUMNS, split_feed
-from candlestack.operators.quotes import current_rows
+from candlestack.functions.columns import WIDTHS, bucket_start, ntz, week_of
+from candlestack.functions.frames import empty_frame, latest_per_key
+from candlestack.operators.candles import CANDLE_COLUMNS, ohlc
+from candlestack.operators.quotes import STORED_QUOTE_COLUMNS, current_rows, split_feed
 from candlestack.schemas import CANDLE, PRICES, QUOTE_FEED
 from candlestack.sources.store import VersionedStore, materialize, new_version
 
+# ``change`` numbers all changes; ``batch_id`` is set for those that a stream brought.
+_MARKS = [T.StructField("deleted", T.BooleanType()), T.StructField("change", T.LongType())]
 _WEEK = T.StructField("week", T.DateType())
-_QUOTES = T.StructType([*(QUOTE_FEED[c] for c in STORED_QUOTE_COLUMNS), _WEEK])
-_CANDLES = T.StructType([T.StructField("width", T.StringType()), *CANDLE.fields, T.StructField("batch_id", T.LongType()), _WEEK])
+_QUOTES = T.StructType([*(QUOTE_FEED[c] for c in STORED_QUOTE_COLUMNS), *_MARKS, _WEEK])
+_CANDLES = T.StructType([T.StructField("width", T.StringType()), *CANDLE.fields, *_MARKS, T.StructField("batch_id", T.LongType()), _WEEK])
+
+
+def _same_days(time_col: str, first: dt.datetime, last: dt.datetime) -> Column:
+    """Rows from the day of ``first`` to that of ``last``, as bounds that reach the files."""
+    start, end = (dt.datetime.combine(t.date(), dt.time()) for t in (first, last))
+    return (F.col(time_col) >= ntz(start)) & (F.col(time_col) < ntz(end + dt.timedelta(days=1)))
 
 
 class QuoteLog:
-    """Quotes and their candles under one folder, kept current batch by batch."""
+    """Quotes and their candles of the given widths under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, widths: Sequence[str] = tuple(WIDTHS)):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.widths = [w for w in WIDTHS if w in widths]
         self.store = VersionedStore(spark, self.root)
 
     def _read(self, name: str, schema: T.StructType, weeks: list | None = None) -> DataFrame:
-        rows = self.store.read(name, schema) if self.store.has(name) else self.spark.createDataFrame([], schema)
+        rows = self.store.read(name, schema) if self.store.has(name) else empty_frame(self.spark, schema)
         return rows if weeks is None else rows.where(F.col("week").isin(weeks))
 
+    def _props(self) -> dict:
+        return self.store.props("quotes") if self.store.has("quotes") else {}
+
+    def _latest_quotes(self, weeks: list | None = None) -> DataFrame:
+        return latest_per_key(self._read("quotes", _QUOTES, weeks), ["symbol", "time"], [F.desc("change")])
+
     def quotes(self, weeks: list | None = None) -> DataFrame:
         """The current quotes, of the given weeks or all."""
-        return current_rows(self._read("quotes", _QUOTES, weeks)).select(*STORED_QUOTE_COLUMNS)
+        return self._latest_quotes(weeks).where("not deleted").select(*STORED_QUOTE_COLUMNS)
 
     def candles(self, width: str | None = None, weeks: list | None = None) -> DataFrame:
         """The current candles of one width or all, as ``width`` and the candle's columns."""
         rows = self.updates(weeks) if width is None else self.updates(weeks).where(F.col("width") == width)
-        return latest_per_key(rows, ["width", "symbol", "candle"], [F.desc("batch_id")]).select("width", *CANDLE_COLUMNS)
+        return latest_per_key(rows, ["width", "symbol", "candle"], [F.desc("change")]).where("not deleted").select("width", *CANDLE_COLUMNS)
 
     def updates(self, weeks: list | None = None) -> DataFrame:
-        """Every change of a candle, with the ``batch_id`` that made it."""
+        """Every change of a candle, with the ``change`` and ``batch_id`` that made it."""
         return self._read("candles", _CANDLES, weeks)
 
-    def merge(self, batch: DataFrame, tickers: DataFrame, batch_id: int) -> None:
-        """Take in a batch of feed rows, however late. Batches are numbered upwards; one that
-        was published before is skipped. A quote that changes nothing stores nothing."""
-        done = self.store.props("quotes").get("batch_id") if self.store.has("quotes") else None
-        if done is not None and batch_id <= done:
+    def merge(self, batch: DataFrame, tickers: DataFrame, batch_id: int | None = None) -> None:
+        """Take in a batch of feed rows, however late. A stream numbers its batches upwards;
+        one that was published before is skipped. A quote that changes nothing stores nothing."""
+        done = self._props().get("batch_id")
+        if None not in (done, batch_id) and batch_id <= done:
             return
         accepted, rejected = split_feed(batch, tickers)
         given = materialize(self.spark, current_rows(accepted).select(*STORED_QUOTE_COLUMNS), "quote-batch")
-        # Bounded by the calendar.
-        weeks = [r[0] for r in given.select(week_of("time")).distinct().collect()]
         rank = F.struct("received_at", "msg_id")
-        known = self.quotes(weeks).select("symbol", "time", rank.alias("known"))
+        known = self._latest_quotes(_weeks(given)).select("symbol", "time", rank.alias("known"))
         newer = given.join(known, ["symbol", "time"], "left").where(F.col("known").isNull() | (rank > F.col("known")))
-        new = materialize(self.spark, newer.select(*STORED_QUOTE_COLUMNS), "quote-new")
+        self._apply(newer.select(*STORED_QUOTE_COLUMNS, F.lit(False).alias("deleted")), {"rejected": rejected}, batch_id)
 
-        changed: list[DataFrame] = []
-        before, fresh, at = self.quotes(weeks).select("time", "symbol", *PRICES), new.select("time", "symbol", *PRICES), "time"
-        for width, _ in ROLLUP_CHAIN:
+    def replace_days(self, quotes: DataFrame, rejected: DataFrame | None = None) -> None:
+        """Hold exactly ``quotes`` (one per symbol and time) for each symbol and day that they
+        cover, deleting what else is stored there. Doing it again changes nothing. ``rejected``
+        rows are set aside in ``rejected_days`` along with it."""
+        day = F.to_date("time").alias("day")
+        given = quotes.select("symbol", "time", F.struct(*PRICES).alias("given"))
+        stored = self._latest_quotes(_weeks(quotes)).withColumn("day", day).join(quotes.select("symbol", day).distinct(), ["symbol", "day"], "left_semi")
+        held = stored.select("symbol", "time", "received_at", "msg_id", F.when(~F.col("deleted"), F.struct(*PRICES)).alias("held"))
+        changed = held.join(given, ["symbol", "time"], "full").where(~F.col("held").eqNullSafe(F.col("given")))
+        rows = changed.select("*", "given.*", F.col("given").isNull().alias("deleted"))
+        self._apply(rows.select(*STORED_QUOTE_COLUMNS, "deleted"), {} if rejected is None else {"rejected_days": rejected})
+
+    def _apply(self, quotes: DataFrame, refused: dict[str, DataFrame], batch_id: int | None = None) -> None:
+        """Store changed and deleted quotes with the candles that change by them."""
+        props = self._props()
+        number = props.get("change", 0) + 1
+        marks = F.lit(number).cast("long").alias("change")
+        new = materialize(self.spark, quotes.select("*", marks), "quote-new")
+        version = new_version()
+        tables = {"quotes": self.store.add("quotes", new, version, "time")}
+        first, last = new.agg(F.min("time"), F.max("time")).first()
+        if first is not None or not self.store.has("candles"):
+            candles = self._changed_candles(new, first, last).select("*", marks, F.lit(batch_id).cast("long").alias("batch_id"))
+            tables["candles"] = self.store.add("candles", candles, version, "candle")
+        tables |= {name: self.store.add(name, rows, version) for name, rows in refused.items()}
+        self.store.publish(version, tables, {"change": number, "batch_id": props.get("batch_id") if batch_id is None else batch_id})
+
+    def _changed_candles(self, new: DataFrame, first: dt.datetime | None, last: dt.datetime | None) -> DataFrame:
+        """The candles of all widths that differ from the stored ones once ``new`` quotes are
+        in. Each width is made from the one before it, and only where that one changed."""
+        changed = [empty_frame(self.spark, T.StructType([*_CANDLES.fields[:-3]]))]
+        if first is None:
+            return changed[0]
+        weeks = _weeks(new)
+        before, fresh, at = self.quotes(weeks), new, "time"
+        for width in self.widths:
+            near = [F.lit(True) if width == "1w" else _same_days(c, first, last) for c in (at, "candle")]
+            touched = fresh.select("symbol", bucket_start(at, width).alias("candle")).distinct()
+            stored = self.candles(width, weeks)
             # A bucket's rows are the stored ones, with the new ones in their place.
-            bucket = ["symbol", "bucket"]
-            touched = fresh.select("symbol", bucket_start(at, width).alias("bucket")).distinct()
-            inside = before.withColumn("bucket", bucket_start(at, width)).join(touched, bucket, "left_semi").drop("bucket")
-            rows = inside.join(fresh.select("symbol", at), ["symbol", at], "left_anti").select(fresh.columns).unionByName(fresh)
-            stored = self.candles(width, weeks).drop("width")
-            old = stored.select("symbol", "candle", F.struct(*PRICES).alias("old"))
-            differs = F.col("old").isNull() | ~F.struct(*PRICES).eqNullSafe(F.col("old"))
-            fresh = materialize(self.spark, ohlc(rows, width, at).join(old, ["symbol", "candle"], "left").where(differs).select(*CANDLE_COLUMNS), f"candles-{width}")
-            changed.append(fresh.select(F.lit(width).alias("width"), *CANDLE_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id")))
+            inside = before.where(near[0]).withColumn("candle_", bucket_start(at, width)).join(touched.withColumnRenamed("candle", "candle_"), ["symbol", "candle_"], "left_semi")
+            columns = ["symbol", at, *PRICES]
+            rows = inside.join(fresh, ["symbol", at], "left_anti").select(columns).unionByName(fresh.where("not deleted").select(columns))
+            now = ohlc(rows, width, at).select("symbol", "candle", F.struct(*PRICES).alias("now"))
+            old = stored.where(near[1]).join(touched, ["symbol", "candle"], "left_semi").select("symbol", "candle", F.struct(*PRICES).alias("old"))
+            differs = old.join(now, ["symbol", "candle"], "full").where(~F.col("old").eqNullSafe(F.col("now")))
+            fresh = differs.select("symbol", "candle", "now.*", F.col("now").isNull().alias("deleted"))
+            fresh = materialize(self.spark, fresh.select(F.lit(width).alias("width"), *CANDLE_COLUMNS, "deleted"), f"candles-{width}")
+            changed.append(fresh)
             before, at = stored, "candle"
-        candles = changed[0]
+        out = changed[0]
         for more in changed[1:]:
-            candles = candles.unionByName(more)
-        version = new_version()
-        paths = {
-            "quotes": self.store.add("quotes", new, version, "time"),
-            "candles": self.store.add("candles", candles, version, "candle"),
-            "rejected": self.store.add("rejected", rejected, version),
-        }
-        self.store.publish(version, paths, props={"batch_id": batch_id})
+            out = out.unionByName(more)
+        return out
 
     def compact(self) -> None:
-        """Write the current quotes and candles as one part each; old files stay as they are."""
-        last = F.lit(self.store.props("quotes").get("batch_id")).cast("long")
-        tables = {"quotes": self.quotes(), "candles": self.candles().withColumn("batch_id", last)}
-        self.store.write_and_publish(tables, {"quotes": "time", "candles": "candle"}, self.store.props("quotes"))
+        """Write the latest quotes and candles as one part each; old files stay as they are.
+        Marks of deleted quotes are kept, since a redelivery may still come."""
+        props = self._props()
+        marks = [F.lit(False).alias("deleted"), F.lit(props["change"]).cast("long").alias("change"), F.lit(props["batch_id"]).cast("long").alias("batch_id")]
+        tables = {"quotes": self._latest_quotes().drop("week"), "candles": self.candles().select("*", *marks)}
+        self.store.write_and_publish(tables, {"quotes": "time", "candles": "candle"}, props)
+
+
+def _weeks(quotes: DataFrame) -> list[dt.date]:
+    """The weeks of some quotes; bounded by the calendar."""
+    return [r[0] for r in quotes.select(week_of("time")).distinct().collect()]

@@ -13,6 +13,8 @@ from candlestack.functions.frames import broadcast_if_small, latest_per_key
 from candlestack.schemas import PRICES
 
 QUOTE_COLUMNS = ("time", "symbol", *PRICES)
+# With what made a quote the current one.
+STORED_QUOTE_COLUMNS = (*QUOTE_COLUMNS, "received_at", "msg_id")
 
 
 def known_symbol_quotes(feed: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -22,6 +24,15 @@ def known_symbol_quotes(feed: DataFrame, tickers: DataFrame) -> DataFrame:
     return feed.where(F.col("time").isNotNull()).join(listed, "symbol", "left_semi")
 
 
+def split_feed(batch: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted feed rows, and refused ones with the ``reason``: a null time or a
+    symbol that isn't listed."""
+    listed = broadcast_if_small(tickers.where(F.col("symbol").isNotNull()).select("symbol").distinct()).withColumn("_listed", F.lit(True))
+    reason = F.when(F.col("time").isNull(), F.lit("null_time")).when(F.col("_listed").isNull(), F.lit("unknown_symbol"))
+    tagged = batch.join(listed, "symbol", "left").withColumn("reason", reason).drop("_listed")
+    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+
+
 def current_rows(quotes: DataFrame) -> DataFrame:
     """Per (symbol, time), the row with the latest ``received_at``, then the
     highest ``msg_id``. Redelivered messages are identical rows and collapse

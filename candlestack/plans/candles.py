@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from candlestack.functions.columns import ntz
 from candlestack.operators import candles as C
 from candlestack.operators import quotes as Q
-from candlestack.operators.quote_store import QuoteStore, configured_split
+from candlestack.operators.quote_log import QuoteLog
 from candlestack.plans.quotes import CURRENT_QUOTES_SQL, RANGE_END, RANGE_START, first_symbols
 from candlestack.session import new_run_dir
-from candlestack.sources.store import VersionedStore, new_version, path_exists, read_week_split
+from candlestack.sources.store import VersionedStore, new_version, read_week_split
 from candlestack.sources.tables import read_table
 
 # Candles in SQL over the current quotes. Open and close keep a null price of the
@@ -172,17 +172,10 @@ def refresh_candles_1h(
     merge the rows received from ``cutoff`` on as one change batch, recomputing
     only the buckets the batch touches, and return the refreshed table. On a store
     that an earlier run filled, only the merge is done."""
-    qs = QuoteStore(
-        spark,
-        store or new_run_dir(spark, "quote-store"),
-        widths=("1h",),
-        split=configured_split(spark),
-        keep_untouched=True,
-    )
-    feed = read_table(spark, root, "quote_feed")
-    tickers = read_table(spark, root, "tickers")
+    log = QuoteLog(spark, store or new_run_dir(spark, "quote-log"), ["1h"])
+    feed, tickers = read_table(spark, root, "quote_feed"), read_table(spark, root, "tickers")
     limit = ntz(cutoff)
-    if not path_exists(spark, qs.candle_path("1h")):
-        qs.initialize(feed.where(F.col("received_at") < limit), tickers)
-    qs.merge(feed.where(F.col("received_at") >= limit), tickers)
-    return qs.candles("1h").select(*C.CANDLE_COLUMNS)
+    if not log.store.has("quotes"):
+        log.merge(feed.where(F.col("received_at") < limit), tickers)
+    log.merge(feed.where(F.col("received_at") >= limit), tickers)
+    return log.candles("1h").select(*C.CANDLE_COLUMNS)

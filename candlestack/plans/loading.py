@@ -13,7 +13,10 @@ from candlestack.operators import candles as C
 from candlestack.operators import loading as L
 from candlestack.operators import quotes as Q
 from candlestack.operators.quote_csv import load_files, read_lines
+from candlestack.operators.quote_log import QuoteLog
 from candlestack.operators.integrity import IntegrityError, assign_ids
+from candlestack.plans.candles import MATERIALIZED_CANDLES_SQL
+from candlestack.plans.quotes import CURRENT_QUOTES_SQL
 from candlestack.schemas import ACCOUNTS, QUOTE, TICKERS
 from candlestack.session import new_run_dir
 from candlestack.sources.csv_files import load_quotes_csv, load_symbols_csv, load_users_csv, read_clean_csv, write_clean_csv
@@ -49,6 +52,13 @@ FROM q GROUP BY 1, 2
 """
 
 
+BACKFILL_VENDOR_DAYS_SQL = MATERIALIZED_CANDLES_SQL.replace(CURRENT_QUOTES_SQL, f"""
+WITH live AS ({CURRENT_QUOTES_SQL}), vendor AS ({LOADED_QUOTES_SQL})
+SELECT time, symbol, price_open, price_high, price_low, price_close FROM live
+WHERE (symbol, time::DATE) NOT IN (SELECT (symbol, time::DATE) FROM vendor)
+UNION ALL SELECT time, symbol, price_open, price_high, price_low, price_close FROM vendor
+""")
+
 LOAD_ACCOUNTS_ACCEPTED_SQL = """
 SELECT * FROM accounts
 WHERE username IS NOT NULL AND email IS NOT NULL AND hashed_password IS NOT NULL
@@ -240,3 +250,19 @@ def bars_to_daily_candles(spark: SparkSession, root: str, store: str | None = No
     daily = C.ohlc(quotes.select(*Q.QUOTE_COLUMNS), "1d")
     st.write_and_publish({"candles_1d": daily}, week_split={"candles_1d": "candle"})
     return read_week_split(spark, st.current_entry("candles_1d")["path"]).select(*C.CANDLE_COLUMNS)
+
+
+def backfill_vendor_days(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Replace the live quotes of every symbol and day that the vendor's bars cover by those
+    bars, and return the stored candles of all widths afterwards. Bars that the quote loader
+    refuses are set aside with the reason and cover nothing. The live feed is stored first
+    where the store holds no quotes."""
+    log = QuoteLog(spark, store or new_run_dir(spark, "quote-log"))
+    tickers = read_table(spark, root, "tickers")
+    if not log.store.has("quotes"):
+        log.merge(read_table(spark, root, "quote_feed"), tickers)
+    bars = _vendor_quotes(spark, root)
+    tagged = materialize(spark, L.classify_quotes(bars, tickers), "bars-classified")
+    accepted, rejected = L.load_quotes(bars, tickers, tagged=tagged)
+    log.replace_days(accepted, rejected)
+    return log.candles()

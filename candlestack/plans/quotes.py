@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from candlestack.functions.columns import symbol_from_source_file
 from candlestack.operators import quotes as Q
-from candlestack.operators.quote_store import split_feed
 from candlestack.session import new_run_dir
-from candlestack.sources.csv_files import read_clean_csv, write_clean_csv
+from candlestack.sources.csv_files import read_clean_csv, read_raw_bars, write_clean_csv
 from candlestack.sources.store import VersionedStore, read_week_split
 from candlestack.sources.tables import read_table
 
@@ -123,7 +122,7 @@ def write_quotes_partitioned(spark: SparkSession, root: str, store: str | None =
 def quote_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """How many feed messages (and delivered rows) are set aside per symbol and
     reason: no event time, or a symbol that is not exactly a listed ticker."""
-    _, rejected = split_feed(read_table(spark, root, "quote_feed"), read_table(spark, root, "tickers"))
+    _, rejected = Q.split_feed(read_table(spark, root, "quote_feed"), read_table(spark, root, "tickers"))
     return rejected.groupBy("symbol", "reason").agg(
         F.count_distinct("msg_id").alias("n_messages"), F.count(F.lit(1)).alias("n_rows")
     )
@@ -139,10 +138,12 @@ def quote_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return Q.quote_key_conflicts(normalize_bars(spark, root))
 
 
-def clean_bar_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def clean_bar_files(spark: SparkSession, root: str, out: str | None = None, files: str | None = None) -> DataFrame:
     """Write one six-column clean CSV file (header ``date,symbol,open,high,low,close``)
-    per vendor file and return the rows read back from the written files."""
-    bars = read_table(spark, root, "minute_bars")
+    per vendor file and return the rows read back from the written files. ``files`` names
+    a folder of vendor CSV files (nine columns, with a header) to clean in place of the
+    minute_bars table; the symbol comes from each file's name."""
+    bars = read_raw_bars(spark, files) if files else read_table(spark, root, "minute_bars")
     target = out or new_run_dir(spark, "clean-bars")
     file_name = F.regexp_replace(F.substring_index("source_file", "/", -1), r"\.csv$", "")
     clean = bars.select(

@@ -50,51 +50,6 @@ def add_week(df: DataFrame, time_col: str) -> DataFrame:
     return df if "week" in df.columns else df.withColumn("week", week_of(time_col))
 
 
-def split_value(time_col: str, split: str):
-    """The partition value of a row for a table split by ``split``: ``week``
-    (Monday's date), ``day`` (the date) or ``hour`` (text ``yyyyMMddHH``)."""
-    if split == "week":
-        return week_of(time_col)
-    if split == "day":
-        return F.to_date(F.col(time_col))
-    if split == "hour":
-        return F.date_format(F.col(time_col), "yyyyMMddHH")
-    raise ValueError(f"unknown split {split!r}")
-
-
-SPLIT_TYPES = {"week": T.DateType(), "day": T.DateType(), "hour": T.StringType()}
-
-
-def write_split(
-    df: DataFrame,
-    path: str,
-    time_col: str,
-    split: str,
-    overwrite_parts: bool = False,
-    balance: bool = True,
-) -> None:
-    """Write ``df`` into one folder per ``split`` value, files sorted by symbol
-    and time, rebalanced on the split so a large part is spread over several
-    tasks and small ones are merged. With ``overwrite_parts`` only the parts
-    present in ``df`` are replaced (dynamic partition overwrite). ``balance=False``
-    skips the rebalance, for frames known to be empty or tiny."""
-    data = df if split in df.columns else df.withColumn(split, split_value(time_col, split))
-    if balance:
-        data = data.hint("rebalance", split)
-    writer = data.sortWithinPartitions(split, "symbol", time_col).write.partitionBy(split)
-    if overwrite_parts:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("errorifexists")
-    writer.parquet(path)
-
-
-def read_split(spark: SparkSession, path: str, schema: T.StructType, split: str) -> DataFrame:
-    """Read a split table with its declared schema and its split column."""
-    full = T.StructType([*schema.fields, T.StructField(split, SPLIT_TYPES[split])])
-    return spark.read.option("basePath", path).schema(full).parquet(path)
-
-
 def write_week_split(
     df: DataFrame, path: str, time_col: str, mode: str = "errorifexists"
 ) -> None:
@@ -254,17 +209,6 @@ class VersionedStore:
         return version
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether Spark finds anything at ``path``; failures other than a missing path are raised."""
-    try:
-        spark.read.format("binaryFile").load(path)
-        return True
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-
-
 def materialize(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 

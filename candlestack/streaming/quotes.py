@@ -1,14 +1,12 @@
 """Quote stream ingestion.
 
-Each micro-batch is merged into the week-split quote store by
-``QuoteStore.merge``: rows with no time or an unknown symbol are quarantined,
-every (symbol, time) keeps the row with the latest ``received_at`` then the
-highest ``msg_id`` however late it arrives, and the candles of the touched
-buckets are recomputed and emitted as upserts. There is no watermark: a
-watermark would bound the state by dropping late quotes, whereas here the
-state is the stored table, so any lateness is repaired. Progress is kept in
-the stream checkpoint, and a replayed batch is merged to the same result, so
-a restart neither loses nor double counts rows.
+Each micro-batch is merged into the quote log by ``QuoteLog.merge``: rows with no time
+or an unknown symbol are set aside, every (symbol, time) keeps the row with the latest
+``received_at`` then the highest ``msg_id`` however late it arrives, and the candles that
+change by it are emitted as upserts. There is no watermark: a watermark would bound the
+state by dropping late quotes, whereas here the state is the stored table, so any lateness
+is repaired. Progress is kept in the stream checkpoint, and a batch that was published
+before is skipped, so a restart neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlestack.operators.quote_log import QuoteLog
-from candlestack.operators.quote_store import QuoteStore
 from candlestack.schemas import QUOTE_FEED
 from candlestack.streaming.sources import read_parquet_stream
 
@@ -26,7 +23,7 @@ def start_quote_ingest(
     spark: SparkSession,
     feed_path: str,
     tickers: DataFrame,
-    store: QuoteStore | QuoteLog,
+    store: QuoteLog,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -50,7 +47,7 @@ def run_quote_ingest(
     spark: SparkSession,
     feed_path: str,
     tickers: DataFrame,
-    store: QuoteStore | QuoteLog,
+    store: QuoteLog,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:

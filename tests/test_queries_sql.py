@@ -65,6 +65,7 @@ JOBS = [
     (integrity.restricted_keys, integrity.RESTRICTED_KEYS_SQL),
     (loading.load_tickers, loading.LOAD_TICKERS_SQL),
     (loading.load_quote_files, loading.LOAD_QUOTE_FILES_SQL),
+    (loading.backfill_vendor_days, loading.BACKFILL_VENDOR_DAYS_SQL),
     (loading.initialize_site_store, loading.INITIALIZE_SITE_STORE_SQL),
     (loading.bars_to_daily_candles, loading.BARS_TO_DAILY_CANDLES_SQL),
     (browse.list_backtests_sorted, browse.LIST_BACKTESTS_SORTED_SQL),
@@ -85,7 +86,7 @@ def test_small_scale(spark, sf_small, job, sql):
 
 
 ODD = {"current_quotes", "quote_feed_rejects", "candles_1w", "best_user_backtest", "apply_backtest_changes", "refresh_best_tables",
-       "build_competition_entries", "integrity_report", "load_quote_files", "initialize_site_store"}
+       "build_competition_entries", "integrity_report", "load_quote_files", "backfill_vendor_days", "initialize_site_store"}
 
 
 @pytest.mark.parametrize("job,sql", [j for j in JOBS if j[0].__name__ in ODD], ids=sorted(ODD, key=[j.__name__ for j, _ in JOBS].index))

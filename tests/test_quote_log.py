@@ -8,6 +8,7 @@ from helpers import QUOTE_FEED, TICKERS, ts
 from candlestack.operators.candles import CANDLE_COLUMNS, ROLLUP_CHAIN, ohlc
 from candlestack.operators.quote_log import QuoteLog
 from candlestack.operators.quotes import current_quotes
+from candlestack.schemas import QUOTE
 
 
 def _quote(msg, time, price, received, symbol="AAA"):
@@ -48,3 +49,36 @@ def test_batches_equal_all_quotes_and_survive_a_stop(spark, scratch, monkeypatch
         assert sorted(map(str, log.quotes().collect())) == sorted(map(str, current.select(log.quotes().columns).collect()))
         log.compact()
     assert log.store.read("rejected").count() == 2
+
+
+def test_replaced_days_delete_quotes_and_their_candles(spark, scratch):
+    tickers = spark.createDataFrame([("AAA", "X:AAA"), ("BBB", "X:BBB")], TICKERS)
+    log = QuoteLog(spark, scratch)
+    first = [
+        _quote(1, "2024-01-08 09:00:00", 1.0, "2024-01-08 09:00:01"),
+        _quote(2, "2024-01-08 12:00:00", 2.0, "2024-01-08 12:00:01"),
+        _quote(3, "2024-01-09 12:00:00", 3.0, "2024-01-09 12:00:01"),
+        _quote(4, "2024-01-08 09:00:00", 4.0, "2024-01-08 09:00:01", "BBB"),
+    ]
+    log.merge(spark.createDataFrame(first, QUOTE_FEED), tickers, 0)
+    given = [(ts("2024-01-08 12:00:00"), "AAA", 7.0, 8.0, 6.0, None), (ts("2024-01-08 12:01:00"), "AAA", 9.0, 9.0, 9.0, 9.0)]
+    bars = spark.createDataFrame(given, QUOTE)
+
+    def hours():
+        return sorted((str(r.candle), r.symbol, r.price_open, r.price_close) for r in log.candles("1h").collect())
+
+    want = [("2024-01-08 09:00:00", "BBB", 4.0, 4.0), ("2024-01-08 12:00:00", "AAA", 7.0, 9.0), ("2024-01-09 12:00:00", "AAA", 3.0, 3.0)]
+    log.replace_days(bars)
+    assert hours() == want and log.quotes().count() == 4
+    changes = log.updates().count()
+    log.replace_days(bars)
+    # A redelivery brings no deleted or replaced quote back, also after compaction.
+    for batch in (1, 2):
+        log.merge(spark.createDataFrame(first, QUOTE_FEED), tickers, batch)
+        assert hours() == want and log.quotes().count() == 4
+        if batch == 1:
+            assert log.updates().count() == changes
+            log.compact()
+    # A correction received later does.
+    log.merge(spark.createDataFrame([_quote(9, "2024-01-08 09:00:00", 5.0, "2024-01-10 00:00:00")], QUOTE_FEED), tickers, 3)
+    assert hours() == sorted([*want, ("2024-01-08 09:00:00", "AAA", 5.0, 5.0)])

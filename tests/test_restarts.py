@@ -8,8 +8,8 @@ import pytest
 from oracle import assert_same_rows
 
 from candlestack.operators import rankings
-from candlestack.operators.quote_store import QuoteStore
-from candlestack.plans import accounts, candles, changes, loading, streams
+from candlestack.operators.quote_log import QuoteLog
+from candlestack.plans import accounts, candles, changes, loading, quotes, streams
 from candlestack.sources.store import VersionedStore
 
 
@@ -73,23 +73,33 @@ def test_batches_of_all_feeds_give_the_same_site(spark, sf_small, scratch):
 
 
 def test_a_replayed_batch_sets_its_refused_rows_aside_once(spark, sf_small, scratch):
-    qs = QuoteStore(spark, scratch, widths=("1h",))
-    qs.create_empty()
+    log = QuoteLog(spark, scratch, widths=("1h",))
     feed = changes.read_table(spark, sf_small, "quote_feed").limit(50).selectExpr("* except (symbol)", "'no such symbol' as symbol")
     tickers = changes.read_table(spark, sf_small, "tickers")
     for _ in range(2):
-        qs.merge(feed, tickers, batch_id=4)
-        assert qs.rejected().count() == 50
-    qs.merge(feed, tickers, batch_id=5)
-    assert qs.rejected().count() == 100
+        log.merge(feed, tickers, batch_id=4)
+        assert log.store.read("rejected").count() == 50
+    log.merge(feed, tickers, batch_id=5)
+    assert log.store.read("rejected").count() == 100
 
 
 def test_refresh_and_daily_candles_run_again_on_their_store(spark, sf_small, scratch):
-    for job in (candles.refresh_candles_1h, loading.bars_to_daily_candles):
+    for job in (candles.refresh_candles_1h, loading.bars_to_daily_candles, loading.backfill_vendor_days):
         first = {tuple(r) for r in job(spark, sf_small, store=f"{scratch}/{job.__name__}").collect()}
         assert {tuple(r) for r in job(spark, sf_small, store=f"{scratch}/{job.__name__}").collect()} == first != set()
 
 
+def test_vendor_bars_come_as_files(spark, sf_small, scratch):
+    """Made-up bars in two files; one name is in lower case."""
+    os.makedirs(f"{scratch}/in")
+    for name, line in (("aaa_20240108.csv", "0,2024-01-08 09:30:00,1,,0.5,1.5,10,1.2,3"), ("BBB_20240108.csv", "0,2024-01-08 09:31:00.000001,5,6,4,5.5,10,5.2,3")):
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write(f"row,date,open,high,low,close,volume,average,barCount\n{line}\n{line}\n")
+    clean = quotes.clean_bar_files(spark, sf_small, f"{scratch}/out", f"{scratch}/in")
+    assert sorted((str(r.date), *r[1:]) for r in clean.collect()) == [("2024-01-08 09:30:00", "AAA", 1.0, None, 0.5, 1.5)] * 2 + [("2024-01-08 09:31:00.000001", "BBB", 5.0, 6.0, 4.0, 5.5)] * 2
+    assert len([f for _, _, names in os.walk(f"{scratch}/out") for f in names if f.endswith(".csv")]) == 2
+
+
 def test_jobs_load_csv_files(spark, sf_small, scratch):
     def written(name: str, text: str) -> str:
         with open(f"{scratch}/{name}", "w") as f:

@@ -13,7 +13,7 @@ from candlestack.operators import candles as C
 from candlestack.operators import changes as X
 from candlestack.operators import quotes as Q
 from candlestack.operators import rankings as R
-from candlestack.operators.quote_store import QuoteStore
+from candlestack.operators.quote_log import QuoteLog
 from candlestack.plans.changes import open_site_store
 from candlestack.sources.tables import read_table
 from candlestack.streaming.changes import start_change_stream
@@ -39,8 +39,7 @@ def test_quote_stream_equals_batch_with_restart(spark, sf_small, scratch):
     parts = split_into_files(feed, staging, 4, "msg_id")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    store = QuoteStore(spark, os.path.join(scratch, "store"), widths=("1m", "1h"))
-    store.create_empty()
+    store = QuoteLog(spark, os.path.join(scratch, "store"), widths=("1m", "1h"))
     checkpoint = os.path.join(scratch, "checkpoint")
     for part in parts[:2]:
         os.rename(part, os.path.join(landing, os.path.basename(part)))
@@ -89,9 +88,9 @@ def test_change_stream_equals_batch(spark, sf_small, scratch):
     assert rows(B.scoped(store.read("best_algo"), store.read("best_user"))) == rows(want)
 
 
-def test_every_split_merges_to_batch_result(spark, scratch):
+def test_late_batches_merge_to_the_batch_result(spark, scratch):
     """Two batches over a Sunday/Monday edge, the second with a late correction
-    and a late new quote, merged into stores of each split."""
+    and a late new quote, merged into stores of several sets of widths."""
     from candlestack.schemas import QUOTE_FEED, TICKERS
     from helpers import ts
 
@@ -111,13 +110,12 @@ def test_every_split_merges_to_batch_result(spark, scratch):
     tickers = spark.createDataFrame([("AAA", "X:AAA")], TICKERS)
     feed = spark.createDataFrame(first + second, QUOTE_FEED)
     current = Q.current_quotes(feed, tickers)
-    for split, keep in (("hour", False), ("day", False), ("week", False), ("day", True)):
-        folder = os.path.join(scratch, f"{split}-{keep}")
-        store = QuoteStore(spark, folder, widths=("1m", "1h", "1d", "1w"), split=split, keep_untouched=keep)
-        store.create_empty()
+    for widths in (("1m", "1h", "1d", "1w"), ("5m", "1w"), ("1w",)):
+        store = QuoteLog(spark, os.path.join(scratch, "-".join(widths)), widths)
         store.merge(spark.createDataFrame(first, QUOTE_FEED), tickers, batch_id=0)
         store.merge(spark.createDataFrame(second, QUOTE_FEED), tickers, batch_id=1)
-        assert rows(store.quotes().select(*current.columns)) == rows(current), split
-        for width in ("1m", "1h", "1d", "1w"):
+        assert rows(store.quotes().select(*current.columns)) == rows(current), widths
+        assert {r.width for r in store.candles().select("width").distinct().collect()} == set(widths)
+        for width in widths:
             got = rows(store.candles(width).select(*C.CANDLE_COLUMNS))
-            assert got == rows(C.ohlc(current, width)), (split, width)
+            assert got == rows(C.ohlc(current, width)), (widths, width)
