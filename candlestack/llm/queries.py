@@ -15,7 +15,7 @@ from candlestack.llm.lm_score import score_texts
 from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import pack_documents
 from candlestack.llm.quality import EXAMPLES, fit_quality, score_quality
-from candlestack.llm.rule_cascade import apply_rules
+from candlestack.llm.rule_cascade import TEXT_COUNTS, apply_rules
 from candlestack.llm.samples import labelled_texts
 from candlestack.llm.sharding import interleave_shards
 from candlestack.llm.source_audit import audit_sources
@@ -118,7 +118,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Judge all documents by size, repetition and the rule cascade."""
-    judged = apply_rules(read_corpus(spark, root).select("doc_id", "text"))
+    judged = apply_rules(read_corpus(spark, root).select("doc_id", "text"), counts=TEXT_COUNTS)
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     return judged.select(
         "doc_id",

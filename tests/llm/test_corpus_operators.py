@@ -17,7 +17,7 @@ from candlestack.llm.lm_score import score_texts, sequence_scores
 from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import fill_windows
 from candlestack.llm.quality import fit_quality, score_quality
-from candlestack.llm.rule_cascade import apply_rules, with_text_counts
+from candlestack.llm.rule_cascade import RULES, TEXT_COUNTS, apply_rules, order_rules, with_text_counts
 from candlestack.llm.samples import labelled_texts
 from candlestack.llm.sharding import interleave_shards
 from candlestack.llm.suffix_dedup import front_code, front_decode, merge_runs, remove_repeats
@@ -138,10 +138,35 @@ def test_text_counts_and_rules(docs):
         c = Counter(zip(w, w[1:], w[2:]))
         again = {j for i, g in enumerate(zip(w, w[1:], w[2:])) if c[g] > 1 for j in (i, i + 1, i + 2)}
         assert (got[r.doc_id].n_words, got[r.doc_id].n_repeat_words) == (len(w), len(again))
+        assert got[r.doc_id].word_chars == sum(map(len, w))
+        assert got[r.doc_id].n_symbols == sum(c in "#*$%&|<>" for c in r.text or "")
+        lines = [t for t in (r.text or "").split("\n") if t.strip(" \t\n\x0b\f\r")]
+        assert got[r.doc_id].n_dup_lines == len(lines) - len(set(lines))
     judged = apply_rules(docs, {"long": "n_words > 100", "null": "cast(null as boolean)"})
     assert {r.failed_rule for r in judged.collect()} == {None, "long"} and judged.count() == docs.count()
 
 
+def test_cascade_gives_the_verdict_of_all_rules_in_a_fixed_order(spark, docs):
+    """Made-up texts that break one rule or several, next to clean and odd ones."""
+    rng = random.Random(13)
+    line = _words(rng, 9)
+    bad = ["SHOUT " * 30, "what?! " * 30, "a # b $ " * 20, f"{line}\n" * 8, " ".join("x" * 40 for _ in range(30))]
+    rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(enumerate(bad, 500)), "doc_id long, text string"))
+    clashing = rows.selectExpr("*", "'own' as _words", "1 as n_lines", "2 as failed_rule", "3 as doc")
+    every = with_text_counts(rows)
+    for counts in ((), TEXT_COUNTS):
+        order = order_rules(rows, RULES, given=counts)
+        assert sorted(order) == sorted(RULES) and order == order_rules(rows, RULES, given=counts)
+        got = apply_rules(clashing, counts=counts)
+        assert set(got.columns) == {*clashing.columns, *counts}
+        found = {r.doc_id: r.failed_rule for r in got.where("_words = 'own' and n_lines = 1 and doc = 3").collect()}
+        assert len(found) == every.count() and all(found[i] for i in range(500, 505))
+        for name in RULES:
+            alone = {r.doc_id for r in apply_rules(rows, {name: RULES[name]}).where("failed_rule is not null").collect()}
+            assert {i for i, f in found.items() if f == name} <= alone <= {i for i, f in found.items() if f}
+    assert apply_rules(rows.limit(0)).count() == 0
+
+
 def test_byte_model_is_a_distribution(docs):
     codes = np.array([(97 << 16) | (98 << 8) | s for s in range(256)], np.uint64)
     scores = sequence_scores(codes, np.where(np.arange(256) == 99, 50, 0), depth=2, shortest=2)
