@@ -153,17 +153,16 @@ def test_cascade_gives_the_verdict_of_all_rules_in_a_fixed_order(spark, docs):
     bad = ["SHOUT " * 30, "what?! " * 30, "a # b $ " * 20, f"{line}\n" * 8, " ".join("x" * 40 for _ in range(30))]
     rows = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(enumerate(bad, 500)), "doc_id long, text string"))
     clashing = rows.selectExpr("*", "'own' as _words", "1 as n_lines", "2 as failed_rule", "3 as doc")
-    every = with_text_counts(rows)
+    alone = {name: {r.doc_id for r in apply_rules(rows, {name: RULES[name]}).where("failed_rule is not null").collect()} for name in RULES}
     for counts in ((), TEXT_COUNTS):
         order = order_rules(rows, RULES, given=counts)
         assert sorted(order) == sorted(RULES) and order == order_rules(rows, RULES, given=counts)
         got = apply_rules(clashing, counts=counts)
         assert set(got.columns) == {*clashing.columns, *counts}
         found = {r.doc_id: r.failed_rule for r in got.where("_words = 'own' and n_lines = 1 and doc = 3").collect()}
-        assert len(found) == every.count() and all(found[i] for i in range(500, 505))
+        assert len(found) == rows.count() and all(found[i] for i in range(500, 505))
         for name in RULES:
-            alone = {r.doc_id for r in apply_rules(rows, {name: RULES[name]}).where("failed_rule is not null").collect()}
-            assert {i for i, f in found.items() if f == name} <= alone <= {i for i, f in found.items() if f}
+            assert {i for i, f in found.items() if f == name} <= alone[name] <= {i for i, f in found.items() if f}
     assert apply_rules(rows.limit(0)).count() == 0
 
 
