@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlestack.functions.columns import WIDTHS, bucket_start, ntz, week_of
-from candlestack.functions.frames import empty_frame, latest_per_key
-from candlestack.operators.candles import CANDLE_COLUMNS, ohlc
+from candlestack.functions.columns import WIDTHS, bucket_start, week_of
+from candlestack.functions.frames import broadcast_if_small, empty_frame, latest_per_key
+from candlestack.operators.candles import CANDLE_COLUMNS
 from candlestack.operators.quotes import STORED_QUOTE_COLUMNS, current_rows, split_feed
 from candlestack.schemas import CANDLE, PRICES, QUOTE_FEED
-from candlestack.sources.store import VersionedStore, materialize, new_version
+from candlestack.sources.store import VersionedStore, new_version
 
 # ``change`` numbers all changes; ``batch_id`` is set for those that a stream brought.
 _MARKS = [T.StructField("deleted", T.BooleanType()), T.StructField("change", T.LongType())]
@@ -33,10 +33,13 @@ _QUOTES = T.StructType([*(QUOTE_FEED[c] for c in STORED_QUOTE_COLUMNS), *_MARKS,
 _CANDLES = T.StructType([T.StructField("width", T.StringType()), *CANDLE.fields, *_MARKS, T.StructField("batch_id", T.LongType()), _WEEK])
 
 
-def _same_days(time_col: str, first: dt.datetime, last: dt.datetime) -> Column:
-    """Rows from the day of ``first`` to that of ``last``, as bounds that reach the files."""
-    start, end = (dt.datetime.combine(t.date(), dt.time()) for t in (first, last))
-    return (F.col(time_col) >= ntz(start)) & (F.col(time_col) < ntz(end + dt.timedelta(days=1)))
+def _candle(side: str) -> Column:
+    """The candle of a group's quotes before (``old``) or after (``now``) a change; null without any."""
+    there = ~F.col(f"{side}_deleted")
+    first, high, low, last = (F.col(f"{side}_{c}") for c in PRICES)
+    at = F.when(there, F.col("time"))
+    prices = F.min_by(first, at), F.max(F.when(there, high)), F.min(F.when(there, low)), F.max_by(last, at)
+    return F.when(F.count(at) > 0, F.struct(*[p.alias(c) for p, c in zip(prices, PRICES)])).alias(side)
 
 
 class QuoteLog:
@@ -78,10 +81,11 @@ class QuoteLog:
         if None not in (done, batch_id) and batch_id <= done:
             return
         accepted, rejected = split_feed(batch, tickers)
-        given = materialize(self.spark, current_rows(accepted).select(*STORED_QUOTE_COLUMNS), "quote-batch")
-        rank = F.struct("received_at", "msg_id")
-        known = self._latest_quotes(_weeks(given)).select("symbol", "time", rank.alias("known"))
-        newer = given.join(known, ["symbol", "time"], "left").where(F.col("known").isNull() | (rank > F.col("known")))
+        newer = current_rows(accepted).select(*STORED_QUOTE_COLUMNS)
+        if self.store.has("quotes"):
+            rank = F.struct("received_at", "msg_id")
+            known = self._latest_quotes(_weeks(accepted)).select("symbol", "time", rank.alias("known"))
+            newer = newer.join(known, ["symbol", "time"], "left").where(F.col("known").isNull() | (rank > F.col("known")))
         self._apply(newer.select(*STORED_QUOTE_COLUMNS, F.lit(False).alias("deleted")), {"rejected": rejected}, batch_id)
 
     def replace_days(self, quotes: DataFrame, rejected: DataFrame | None = None) -> None:
@@ -90,7 +94,9 @@ class QuoteLog:
         rows are set aside in ``rejected_days`` along with it."""
         day = F.to_date("time").alias("day")
         given = quotes.select("symbol", "time", F.struct(*PRICES).alias("given"))
-        stored = self._latest_quotes(_weeks(quotes)).withColumn("day", day).join(quotes.select("symbol", day).distinct(), ["symbol", "day"], "left_semi")
+        covered = broadcast_if_small(quotes.select("symbol", day).distinct())
+        near = self._read("quotes", _QUOTES, _weeks(quotes)).withColumn("day", day).join(covered, ["symbol", "day"], "left_semi")
+        stored = latest_per_key(near, ["symbol", "time"], [F.desc("change")])
         held = stored.select("symbol", "time", "received_at", "msg_id", F.when(~F.col("deleted"), F.struct(*PRICES)).alias("held"))
         changed = held.join(given, ["symbol", "time"], "full").where(~F.col("held").eqNullSafe(F.col("given")))
         rows = changed.select("*", "given.*", F.col("given").isNull().alias("deleted"))
@@ -101,43 +107,40 @@ class QuoteLog:
         props = self._props()
         number = props.get("change", 0) + 1
         marks = F.lit(number).cast("long").alias("change")
-        new = materialize(self.spark, quotes.select("*", marks), "quote-new")
         version = new_version()
-        tables = {"quotes": self.store.add("quotes", new, version, "time")}
-        first, last = new.agg(F.min("time"), F.max("time")).first()
-        if first is not None or not self.store.has("candles"):
-            candles = self._changed_candles(new, first, last).select("*", marks, F.lit(batch_id).cast("long").alias("batch_id"))
-            tables["candles"] = self.store.add("candles", candles, version, "candle")
+        tables = {"quotes": self.store.add("quotes", quotes.select("*", marks), version, "time")}
+        new = self.spark.read.schema(_QUOTES).parquet(self.store.table_path("quotes", version))
+        weeks = [r[0] for r in new.select("week").distinct().collect()]
+        if weeks or not self.store.has("candles"):
+            candles = self._changed_candles(new, weeks, number).select("*", marks, F.lit(batch_id).cast("long").alias("batch_id"))
+            tables["candles"] = self.store.add("candles", candles, version, "candle", by_week=True)
         tables |= {name: self.store.add(name, rows, version) for name, rows in refused.items()}
         self.store.publish(version, tables, {"change": number, "batch_id": props.get("batch_id") if batch_id is None else batch_id})
 
-    def _changed_candles(self, new: DataFrame, first: dt.datetime | None, last: dt.datetime | None) -> DataFrame:
-        """The candles of all widths that differ from the stored ones once ``new`` quotes are
-        in. Each width is made from the one before it, and only where that one changed."""
-        changed = [empty_frame(self.spark, T.StructType([*_CANDLES.fields[:-3]]))]
-        if first is None:
-            return changed[0]
-        weeks = _weeks(new)
-        before, fresh, at = self.quotes(weeks), new, "time"
+    def _changed_candles(self, new: DataFrame, weeks: list[dt.date], number: int) -> DataFrame:
+        """The candles of all widths that change by the ``new`` quotes of change ``number``.
+
+        No candle reaches beyond its week, so the quotes of a symbol and week are brought
+        together once, and every width is made there, from the quotes before and after the
+        change. Only days with a new quote are read, or their weeks for weekly candles. The
+        result lies by week, as it is stored."""
+        days = broadcast_if_small(new.groupBy("symbol", "week").agg(F.collect_set(F.to_date("time")).alias("days")))
+        columns = ["week", "symbol", "time", *PRICES, "deleted", "change"]
+        near = F.array_contains("days", F.to_date("time")).alias("near")
+        stored = self._read("quotes", _QUOTES, weeks).join(days, ["symbol", "week"]).select(*columns, near)
+        rows = stored.where(F.lit("1w" in self.widths) | F.col("near")).unionByName(new.select(*columns, F.lit(True).alias("near")))
+        earlier = F.when(F.col("change") < number, F.col("change"))
+        versions = rows.repartitionByRange("week", "symbol").groupBy("week", "symbol", "time").agg(
+            F.max("near").alias("near"),
+            *[F.max_by(c, order).alias(f"{side}_{c}") for side, order in (("now", F.col("change")), ("old", earlier)) for c in (*PRICES, "deleted")],
+        )
         for width in self.widths:
-            near = [F.lit(True) if width == "1w" else _same_days(c, first, last) for c in (at, "candle")]
-            touched = fresh.select("symbol", bucket_start(at, width).alias("candle")).distinct()
-            stored = self.candles(width, weeks)
-            # A bucket's rows are the stored ones, with the new ones in their place.
-            inside = before.where(near[0]).withColumn("candle_", bucket_start(at, width)).join(touched.withColumnRenamed("candle", "candle_"), ["symbol", "candle_"], "left_semi")
-            columns = ["symbol", at, *PRICES]
-            rows = inside.join(fresh, ["symbol", at], "left_anti").select(columns).unionByName(fresh.where("not deleted").select(columns))
-            now = ohlc(rows, width, at).select("symbol", "candle", F.struct(*PRICES).alias("now"))
-            old = stored.where(near[1]).join(touched, ["symbol", "candle"], "left_semi").select("symbol", "candle", F.struct(*PRICES).alias("old"))
-            differs = old.join(now, ["symbol", "candle"], "full").where(~F.col("old").eqNullSafe(F.col("now")))
-            fresh = differs.select("symbol", "candle", "now.*", F.col("now").isNull().alias("deleted"))
-            fresh = materialize(self.spark, fresh.select(F.lit(width).alias("width"), *CANDLE_COLUMNS, "deleted"), f"candles-{width}")
-            changed.append(fresh)
-            before, at = stored, "candle"
-        out = changed[0]
-        for more in changed[1:]:
-            out = out.unionByName(more)
-        return out
+            versions = versions.withColumn(width, bucket_start("time", width))
+        buckets = [F.when(F.col("near") | F.lit(w == "1w"), F.struct(F.lit(w).alias("width"), F.col(w).alias("candle"))) for w in self.widths]
+        placed = versions.withColumn("bucket", F.explode(F.array_compact(F.array(*buckets)))).select("*", "bucket.*")
+        both = placed.groupBy("week", "symbol", "width", "candle").agg(_candle("now"), _candle("old"))
+        changed = both.where(~F.col("now").eqNullSafe(F.col("old")))
+        return changed.select("width", "candle", "symbol", "now.*", F.col("now").isNull().alias("deleted"), "week")
 
     def compact(self) -> None:
         """Write the latest quotes and candles as one part each; old files stay as they are.

@@ -82,3 +82,17 @@ def test_replaced_days_delete_quotes_and_their_candles(spark, scratch):
     # A correction received later does.
     log.merge(spark.createDataFrame([_quote(9, "2024-01-08 09:00:00", 5.0, "2024-01-10 00:00:00")], QUOTE_FEED), tickers, 3)
     assert hours() == sorted([*want, ("2024-01-08 09:00:00", "AAA", 5.0, 5.0)])
+
+
+def test_a_change_writes_only_its_own_parts(spark, scratch, monkeypatch):
+    """Made-up quotes of two weeks; days without a change keep their candles as stored."""
+    tickers = spark.createDataFrame([("AAA", "X:AAA")], TICKERS)
+    log = QuoteLog(spark, scratch)
+    copies = []
+    monkeypatch.setattr("candlestack.session.new_run_dir", lambda spark, label: copies.append(label) or f"{scratch}/copy-{len(copies)}")
+    log.merge(spark.createDataFrame(BATCHES[0] + BATCHES[1], QUOTE_FEED), tickers, 0)
+    log.merge(spark.createDataFrame([_quote(8, "2024-01-01 12:00:30", 20.0, "2024-01-10 00:00:00")], QUOTE_FEED), tickers, 1)
+    log.replace_days(spark.createDataFrame([(ts("2024-01-08 12:00:00"), "AAA", 7.0, 8.0, 6.0, None)], QUOTE))
+    assert not copies
+    changed = log.updates().where("batch_id = 1").select("width", "candle", "price_high").collect()
+    assert sorted(r.width for r in changed) == sorted(log.widths) and {r.price_high for r in changed} == {21.0}
