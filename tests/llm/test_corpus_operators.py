@@ -8,12 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from candlestack.llm import text
 from candlestack.llm.decontaminate import common_subsequence, find_leaks, word_weights
-from candlestack.llm.lm_score import score_texts, sequence_scores
+from candlestack.llm.lm_score import DEPTH, _keys, score_texts, sequence_scores
 from candlestack.llm.near_dup import near_duplicates
 from candlestack.llm.packing import fill_windows
 from candlestack.llm.quality import fit_quality, score_quality
@@ -175,6 +176,20 @@ def test_byte_model_is_a_distribution(docs):
     assert got.n_tokens[0] == 1 and got.n_tokens[4] == 5
 
 
+def test_byte_model_mixes_all_context_lengths(spark):
+    """Made-up texts, one with letters that the model doesn't know."""
+    rng = random.Random(5)
+    rows = [*((i, _words(rng, 40)) for i in range(1, 30)), (0, "\u0436\u0436 e\u0436e"), (30, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, docs.doc_id % 5 != 0, block_bytes=900).collect()}
+    texts = text.texts_of(pa.array([t for _, t in rows])).lower()
+    codes, row = next(_keys(texts, DEPTH))
+    every, at = np.unique(codes, return_inverse=True)
+    learned = np.array([i % 5 != 0 for i, _ in rows])[row]
+    whole = sequence_scores(every, np.bincount(at, learned, len(every)).astype(np.int64), DEPTH, shortest=0)
+    assert got == pytest.approx(dict(zip((i for i, _ in rows), np.bincount(row, whole[at]))), rel=1e-5)
+
+
 def test_finds_reworded_benchmark_items_with_their_answers(spark, docs):
     rng = random.Random(9)
     item = _words(rng, 40).split()
