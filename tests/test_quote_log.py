@@ -96,3 +96,29 @@ def test_a_change_writes_only_its_own_parts(spark, scratch, monkeypatch):
     assert not copies
     changed = log.updates().where("batch_id = 1").select("width", "candle", "price_high").collect()
     assert sorted(r.width for r in changed) == sorted(log.widths) and {r.price_high for r in changed} == {21.0}
+
+
+def test_new_quotes_are_searched_for_their_days_once(spark, scratch, monkeypatch):
+    """Made-up quotes. The first ones have none before them, so their days aren't looked for at all."""
+    tickers = spark.createDataFrame([("AAA", "X:AAA")], TICKERS)
+    log = QuoteLog(spark, scratch)
+    kept = []
+    monkeypatch.setattr("candlestack.operators.quote_log.broadcast_if_small", lambda rows: kept.append(rows.storageLevel.useMemory) or rows)
+    first = spark.createDataFrame(sum(BATCHES, []), QUOTE_FEED)
+    log.merge(first, tickers)
+    assert not kept
+    current = current_quotes(first, tickers)
+    want = sorted(str((w, *r)) for w, _ in ROLLUP_CHAIN for r in ohlc(current, w).select(*CANDLE_COLUMNS).collect())
+    assert sorted(str(tuple(r)) for r in log.candles().collect()) == want
+    log.replace_days(spark.createDataFrame([(ts("2024-01-08 12:00:00"), "AAA", 7.0, 8.0, 6.0, None)], QUOTE))
+    assert kept == [True, True]
+
+
+def test_a_log_can_start_with_replaced_days(spark, scratch):
+    """Made-up quotes; days without any replace nothing, and a null price stays null."""
+    log = QuoteLog(spark, scratch, ["1h", "1w"])
+    log.replace_days(spark.createDataFrame([], QUOTE))
+    assert log.candles().count() == 0
+    for _ in range(2):
+        log.replace_days(spark.createDataFrame([(ts("2024-01-08 12:00:00"), "AAA", None, None, None, 7.0)], QUOTE))
+        assert sorted((r.width, r.price_open, r.price_high, r.price_close) for r in log.candles().collect()) == [("1h", None, None, 7.0), ("1w", None, None, 7.0)]
