@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,13 +80,16 @@ class QuoteLog:
         done = self._props().get("batch_id")
         if None not in (done, batch_id) and batch_id <= done:
             return
-        accepted, rejected = split_feed(batch, tickers)
+        weeks = Observation() if self.store.has("quotes") else None
+        accepted, rejected = split_feed(batch, tickers, weeks)
         newer = current_rows(accepted).select(*STORED_QUOTE_COLUMNS)
-        if self.store.has("quotes"):
+        version = new_version()
+        refused = {"rejected": self.store.add("rejected", rejected, version)}
+        if weeks:
             rank = F.struct("received_at", "msg_id")
-            known = self._latest_quotes(_weeks(accepted)).select("symbol", "time", rank.alias("known"))
+            known = self._latest_quotes(weeks.get["weeks"]).select("symbol", "time", rank.alias("known"))
             newer = newer.join(known, ["symbol", "time"], "left").where(F.col("known").isNull() | (rank > F.col("known")))
-        self._apply(newer.select(*STORED_QUOTE_COLUMNS, F.lit(False).alias("deleted")), {"rejected": rejected}, batch_id)
+        self._apply(newer.select(*STORED_QUOTE_COLUMNS, F.lit(False).alias("deleted")), version, refused, batch_id)
 
     def replace_days(self, quotes: DataFrame, rejected: DataFrame | None = None) -> None:
         """Hold exactly ``quotes`` (one per symbol and time) for each symbol and day that they
@@ -102,15 +105,17 @@ class QuoteLog:
         held = stored.select("symbol", "time", "received_at", "msg_id", F.when(~F.col("deleted"), F.struct(*PRICES)).alias("held"))
         changed = held.join(given, ["symbol", "time"], "full").where(~F.col("held").eqNullSafe(F.col("given")))
         rows = changed.select("*", "given.*", F.col("given").isNull().alias("deleted"))
-        self._apply(rows.select(*STORED_QUOTE_COLUMNS, "deleted"), {} if rejected is None else {"rejected_days": rejected})
+        version = new_version()
+        refused = {} if rejected is None else {"rejected_days": self.store.add("rejected_days", rejected, version)}
+        self._apply(rows.select(*STORED_QUOTE_COLUMNS, "deleted"), version, refused)
         covered.unpersist()
 
-    def _apply(self, quotes: DataFrame, refused: dict[str, DataFrame], batch_id: int | None = None) -> None:
-        """Store changed and deleted quotes with the candles that change by them."""
+    def _apply(self, quotes: DataFrame, version: str, refused: dict[str, str], batch_id: int | None = None) -> None:
+        """Store changed and deleted quotes with the candles that change by them, and publish
+        both with the tables of ``refused`` rows (name -> written path)."""
         props = self._props()
         number = props.get("change", 0) + 1
         marks = F.lit(number).cast("long").alias("change")
-        version = new_version()
         tables = {"quotes": self.store.add("quotes", quotes.select("*", marks), version, "time")}
         new = self.spark.read.schema(_QUOTES).parquet(self.store.table_path("quotes", version))
         days = new.groupBy("symbol", "week").agg(F.collect_set(F.to_date("time")).alias("days")).persist()
@@ -120,8 +125,7 @@ class QuoteLog:
             candles = self._changed_candles(versions).select("*", marks, F.lit(batch_id).cast("long").alias("batch_id"))
             tables["candles"] = self.store.add("candles", candles, version, "candle", by_week=True)
         days.unpersist()
-        tables |= {name: self.store.add(name, rows, version) for name, rows in refused.items()}
-        self.store.publish(version, tables, {"change": number, "batch_id": props.get("batch_id") if batch_id is None else batch_id})
+        self.store.publish(version, tables | refused, {"change": number, "batch_id": props.get("batch_id") if batch_id is None else batch_id})
 
     def _versions(self, new: DataFrame, days: DataFrame, weeks: list[dt.date], number: int) -> DataFrame:
         """The ``new`` quotes of change ``number`` and the stored ones near them, each as it is

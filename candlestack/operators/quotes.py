@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from candlestack.functions.columns import ntz, symbol_from_source_file, week_bounds
+from candlestack.functions.columns import ntz, symbol_from_source_file, week_bounds, week_of
 from candlestack.functions.frames import broadcast_if_small, latest_per_key
 from candlestack.schemas import PRICES
 
@@ -24,13 +24,16 @@ def known_symbol_quotes(feed: DataFrame, tickers: DataFrame) -> DataFrame:
     return feed.where(F.col("time").isNotNull()).join(listed, "symbol", "left_semi")
 
 
-def split_feed(batch: DataFrame, tickers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_feed(batch: DataFrame, tickers: DataFrame, weeks: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted feed rows, and refused ones with the ``reason``: a null time or a
-    symbol that isn't listed."""
+    symbol that isn't listed. Once the refused rows have been written, ``weeks`` (if
+    given) holds the weeks of the accepted ones, found in the same pass."""
     listed = broadcast_if_small(tickers.where(F.col("symbol").isNotNull()).select("symbol").distinct()).withColumn("_listed", F.lit(True))
     reason = F.when(F.col("time").isNull(), F.lit("null_time")).when(F.col("_listed").isNull(), F.lit("unknown_symbol"))
     tagged = batch.join(listed, "symbol", "left").withColumn("reason", reason).drop("_listed")
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    accepted = F.col("reason").isNull()
+    seen = tagged if weeks is None else tagged.observe(weeks, F.collect_set(F.when(accepted, week_of("time"))).alias("weeks"))
+    return tagged.where(accepted).drop("reason"), seen.where(~accepted)
 
 
 def current_rows(quotes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import QUOTE_FEED, TICKERS, ts
 
+from candlestack.operators import quote_log
 from candlestack.operators.candles import CANDLE_COLUMNS, ROLLUP_CHAIN, ohlc
 from candlestack.operators.quote_log import QuoteLog
 from candlestack.operators.quotes import current_quotes
@@ -122,3 +123,21 @@ def test_a_log_can_start_with_replaced_days(spark, scratch):
     for _ in range(2):
         log.replace_days(spark.createDataFrame([(ts("2024-01-08 12:00:00"), "AAA", None, None, None, 7.0)], QUOTE))
         assert sorted((r.width, r.price_open, r.price_high, r.price_close) for r in log.candles().collect()) == [("1h", None, None, 7.0), ("1w", None, None, 7.0)]
+
+
+def test_a_batch_is_not_read_for_its_weeks_alone(spark, scratch, monkeypatch):
+    """Made-up quotes; the pass that sets refused rows aside finds the weeks of the others."""
+    tickers = spark.createDataFrame([("AAA", "X:AAA")], TICKERS)
+    log = QuoteLog(spark, scratch, ["1h"])
+    log.merge(spark.createDataFrame(BATCHES[0], QUOTE_FEED), tickers)
+    searched, read = [], []
+    weeks, latest = quote_log._weeks, log._latest_quotes
+    monkeypatch.setattr(quote_log, "_weeks", lambda rows, *time: searched.append(rows.columns) or weeks(rows, *time))
+    monkeypatch.setattr(log, "_latest_quotes", lambda some=None: read.append(sorted(map(str, some or []))) or latest(some))
+    log.merge(spark.createDataFrame(BATCHES[1], QUOTE_FEED), tickers)
+    refused = [_quote(8, None, 1.0, "2024-01-09 09:00:00"), _quote(9, "2024-03-04 00:00:00", 1.0, "2024-03-04 00:00:01", "BBB")]
+    log.merge(spark.createDataFrame(refused, QUOTE_FEED), tickers)
+    log.merge(spark.createDataFrame([], QUOTE_FEED), tickers)
+    assert not [columns for columns in searched if "msg_id" in columns]
+    assert read == [["2024-01-01", "2024-01-08"], [], []]
+    assert log.store.read("rejected").count() == 4 and log.quotes().count() == 4
