op10_minhash_near_dedup: look for near copies under two signature values at a time

Symptom: Candidates were gathered under single signature values. Unrelated documents share many of those by chance, and the more documents there are, the more they share, so their number grew about 12 times on five times the text.
Evidence: Event logs of local runs: on 0.51 GB the query shuffled 1106 MB and took 178 s of JVM CPU; 168 MB on 0.10 GB. Counting and joining single values made up about half of the shuffle.
Fix: Documents are posted under two neighbouring values together. Signatures that match in 40 of 64 places always have 8 of the 32 pairs in common, so no candidate is lost, and matches are confirmed as before.
Effect: at 0.6 GB of input CPU 488 -> 457 s, shuffle 1.46 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 277 -> 203 MB; at 6 GB of input CPU 2968 -> 2094 s, shuffle 19.36 -> 9.89 GB, spill 0.00 -> 0.00 GB, read 16.19 -> 16.19 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 0.6 GB of input CPU 499 -> 532 s, shuffle 1.08 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 273 -> 169 MB.

@@ -3,10 +3,11 @@
 1. A document's shingles (runs of ``width`` words) give a signature of
    ``COORDINATES`` minima. Documents with equal shingles form a class, and its
    smallest id stands for it from here on.
-2. Classes are posted under their coordinate-value pairs. Two documents that
-   agree in ``MATCHES`` coordinates must meet under one of the rarest
-   ``COORDINATES - MATCHES + 1`` of each, so only those are posted, and a class
-   with fewer shared values than ``MATCHES`` is not posted at all.
+2. Classes are posted under the values of two neighbouring coordinates at a time,
+   since many unrelated documents share a single one, the more the larger the corpus.
+   Two documents that agree in ``MATCHES`` coordinates agree in ``PAIR_MATCHES`` such
+   pairs at least, and so must meet under one of the rarest of each. Only those are
+   posted, and a class with fewer shared pairs is not posted at all.
 3. Within a posting list collisions are counted between a document and those not
    yet reached from it; documents already merged are skipped. This gives families.
 4. Links within a family are confirmed on the full shingle sets, again skipping
@@ -32,6 +33,9 @@ from candlestack.sources.store import materialize
 COORDINATES = 64
 # At a similarity of 0.8, 64 coordinates agree in fewer than 40 once in 2,850 pairs.
 MATCHES = 40
+# Each coordinate in which two signatures differ spoils one pair of coordinates at most.
+PAIRS = COORDINATES // 2
+PAIR_MATCHES = PAIRS - (COORDINATES - MATCHES)
 BLOCK = 4096
 
 # Size of the bitmap that marks which documents have near ones.
@@ -74,6 +78,11 @@ def signatures(found: np.ndarray, bounds: np.ndarray, seed: int = 7) -> np.ndarr
     return out
 
 
+def coordinate_pairs(sig: np.ndarray) -> np.ndarray:
+    """A row of ``PAIRS`` keys for each signature: the place and values of two neighbouring coordinates."""
+    return mix(mix(np.ascontiguousarray(sig).view(np.uint64)) + np.arange(PAIRS, dtype=np.uint64))
+
+
 def _signed(rows: DataFrame, width: int) -> DataFrame:
     id_type = rows.schema["id"].dataType.simpleString()
 
@@ -210,8 +219,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sig = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, COORDINATES)
-            pair = mix((np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)) | sig).view(np.int64)
-            yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), COORDINATES)), pa.array(pair.ravel())], names=["id", "pair"])
+            pair = coordinate_pairs(sig).view(np.int64)
+            yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), PAIRS)), pa.array(pair.ravel())], names=["id", "pair"])
 
     posts = classes.select("id", "sig").mapInArrow(post, "id long, pair long")
     shared = posts.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -219,8 +228,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         posts.join(shared, "pair")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("p"))
-        .where(F.size("p") >= MATCHES)
-        .select("id", F.inline(F.slice("p", F.lit(1), F.size("p") - MATCHES + 1)))
+        .where(F.size("p") >= PAIR_MATCHES)
+        .select("id", F.inline(F.slice("p", F.lit(1), F.size("p") - PAIR_MATCHES + 1)))
     )
     lists = _blocked(rarest.join(classes.select("id", "sig"), "id"), "pair", "n", block)
     families = materialize(spark, connected_components(_linked(lists, "sig", _colliding)), "families")

@@ -15,7 +15,7 @@ import corpus_pipeline
 from candlestack.llm import text
 from candlestack.llm.decontaminate import common_subsequence, find_leaks, word_weights
 from candlestack.llm.lm_score import DEPTH, _keys, score_texts, sequence_scores
-from candlestack.llm.near_dup import near_duplicates
+from candlestack.llm.near_dup import COORDINATES, MATCHES, PAIR_MATCHES, coordinate_pairs, near_duplicates
 from candlestack.llm.packing import fill_windows
 from candlestack.llm.quality import fit_quality, score_quality
 from candlestack.llm.rule_cascade import RULES, TEXT_COUNTS, apply_rules, order_rules, with_text_counts
@@ -106,6 +106,22 @@ def test_near_duplicates_equal_all_pairs(docs, block):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_signatures_that_match_share_pairs_and_single_values_do_not():
+    """Whichever coordinates two matching signatures differ in, enough pairs are left to meet under."""
+    rng = np.random.default_rng(4)
+    one = rng.integers(0, 1 << 32, COORDINATES, dtype=np.uint32)
+    spread = np.arange(0, 2 * (COORDINATES - MATCHES), 2)
+    differ = [spread, spread + 1, *(rng.permutation(COORDINATES)[: COORDINATES - MATCHES] for _ in range(200))]
+    others = np.repeat(one[None], len(differ), 0)
+    for row, places in zip(others, differ):
+        row[places] += np.uint32(1)
+    shared = [len(np.intersect1d(coordinate_pairs(one[None]), keys)) for keys in coordinate_pairs(others)]
+    assert shared[:2] == [PAIR_MATCHES] * 2 and min(shared) >= PAIR_MATCHES > 0
+    half = one.copy()
+    half[::2] += np.uint32(1)
+    assert not len(np.intersect1d(coordinate_pairs(one[None]), coordinate_pairs(half[None])))
+
+
 def test_windows_are_filled_without_loss():
     rng = random.Random(2)
     counts = Counter(rng.randrange(1, 200) for _ in range(3000)) | Counter({256: 3})
